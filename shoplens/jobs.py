@@ -13,5 +13,69 @@ from shoplens.plans import traffic
 from shoplens.sources.tables import shop_tables
 
 
+def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.session_outcomes(shop_tables(spark, data_dir))
+
+
+def session_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.session_channels(shop_tables(spark, data_dir))
+
+
+def monthly_source_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_source_conversion(shop_tables(spark, data_dir))
+
+
+def monthly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_conversion(shop_tables(spark, data_dir))
+
+
+def monthly_campaign_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_campaign_split(shop_tables(spark, data_dir))
+
+
+def monthly_device_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_device_split(shop_tables(spark, data_dir))
+
+
+def monthly_nonbrand_device_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_nonbrand_device_split(shop_tables(spark, data_dir))
+
+
+def monthly_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_channel_sessions(shop_tables(spark, data_dir))
+
+
+def traffic_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.traffic_source_profile(shop_tables(spark, data_dir))
+
+
+def quarterly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.quarterly_volume(shop_tables(spark, data_dir))
+
+
 def quarterly_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.quarterly_efficiency(shop_tables(spark, data_dir))
+
+
+def monthly_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_efficiency(shop_tables(spark, data_dir))
+
+
+def quarterly_volume_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.quarterly_volume_flagged(shop_tables(spark, data_dir))
+
+
+def quarterly_channel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.quarterly_channel_orders(shop_tables(spark, data_dir))
+
+
+def quarterly_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.quarterly_channel_conversion(shop_tables(spark, data_dir))
+
+
+def quarterly_channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.quarterly_channel_scorecard(shop_tables(spark, data_dir))
+
+
+def quarterly_device_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.quarterly_device_conversion(shop_tables(spark, data_dir))
