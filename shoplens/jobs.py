@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import traffic
+from shoplens.plans import experiments, funnels, products, traffic
 from shoplens.sources.tables import shop_tables
 
 
@@ -79,3 +79,143 @@ def quarterly_channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame
 
 def quarterly_device_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.quarterly_device_conversion(shop_tables(spark, data_dir))
+
+
+def monthly_product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.monthly_product_margin(shop_tables(spark, data_dir))
+
+
+def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.monthly_product_sales(shop_tables(spark, data_dir))
+
+
+def quarterly_product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.quarterly_product_margin(shop_tables(spark, data_dir))
+
+
+def product_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_page_views(shop_tables(spark, data_dir))
+
+
+def monthly_product_clickthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.monthly_product_clickthrough(shop_tables(spark, data_dir))
+
+
+def primary_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.primary_product_orders(shop_tables(spark, data_dir))
+
+
+def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.cross_sell_pairs(shop_tables(spark, data_dir))
+
+
+def cross_sell_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.cross_sell_matrix(shop_tables(spark, data_dir))
+
+
+def quarterly_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.quarterly_cross_sell(shop_tables(spark, data_dir))
+
+
+def pageview_step_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.pageview_step_flags(shop_tables(spark, data_dir))
+
+
+def session_step_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.session_step_flags_as_written(shop_tables(spark, data_dir))
+
+
+def funnel_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.funnel_step_counts(shop_tables(spark, data_dir))
+
+
+def funnel_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.funnel_click_rates(shop_tables(spark, data_dir))
+
+
+def funnel_step_counts_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.funnel_step_counts_corrected(shop_tables(spark, data_dir))
+
+
+def funnel_click_rates_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.funnel_click_rates_corrected(shop_tables(spark, data_dir))
+
+
+def session_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.session_funnel_flags(shop_tables(spark, data_dir))
+
+
+def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.landing_pages(shop_tables(spark, data_dir))
+
+
+def landing_page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.landing_page_funnel(shop_tables(spark, data_dir))
+
+
+def landing_page_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.landing_page_funnel_rates(shop_tables(spark, data_dir))
+
+
+def landing_page_monthly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.landing_page_monthly_conversion(shop_tables(spark, data_dir))
+
+
+def monthly_page_clickthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.monthly_page_clickthrough(shop_tables(spark, data_dir))
+
+
+def first_test_pageview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.first_test_pageview(shop_tables(spark, data_dir))
+
+
+def test_first_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.test_first_pageviews(shop_tables(spark, data_dir))
+
+
+def test_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.test_landing_pages(shop_tables(spark, data_dir))
+
+
+def test_session_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.test_session_orders(shop_tables(spark, data_dir))
+
+
+def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.landing_page_conversion(shop_tables(spark, data_dir))
+
+
+def last_control_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.last_control_session(shop_tables(spark, data_dir))
+
+
+def sessions_since_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.sessions_since_test(shop_tables(spark, data_dir))
+
+
+def landing_test_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.landing_test_lift(shop_tables(spark, data_dir))
+
+
+def billing_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.billing_exposures(shop_tables(spark, data_dir))
+
+
+def billing_revenue_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.billing_revenue_per_session(shop_tables(spark, data_dir))
+
+
+def billing_views_past_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.billing_views_past_month(shop_tables(spark, data_dir))
+
+
+def billing_revenue_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.billing_revenue_corrected(shop_tables(spark, data_dir))
+
+
+def billing_test_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.billing_test_lift(shop_tables(spark, data_dir))
+
+
+def billing_version_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.billing_version_monthly(shop_tables(spark, data_dir))

@@ -29,30 +29,6 @@ def fixed_boundary(rows: DataFrame, value: int | None, name: str) -> DataFrame:
     return spark.range(1).select(F.lit(value).cast("bigint").alias(name))
 
 
-def first_pages(
-    pageviews: DataFrame,
-    session_key: str = "website_session_id",
-    order_col: str = "website_pageview_id",
-    url_col: str = "pageview_url",
-    time_col: str = "created_at",
-) -> DataFrame:
-    """Each session's first pageview by id: its id, URL and time.
-
-    One aggregate per session with partial aggregation, so a session holding a large
-    share of all views is reduced inside each map task instead of landing whole on
-    one reducer, as a window over the session would.
-    """
-    return (
-        pageviews.filter(F.col(session_key).isNotNull())
-        .groupBy(session_key)
-        .agg(
-            F.min(order_col).alias("landing_pageview_id"),
-            F.min_by(url_col, order_col).alias("landing_page"),
-            F.min_by(time_col, order_col).alias("landed_at"),
-        )
-    )
-
-
 def variant_performance(
     exposures: DataFrame,
     variant_col: str,

@@ -65,10 +65,10 @@ def funnel_rates(
 
 
 def page_clickthrough(
-    pageviews: DataFrame,
+    seen: DataFrame,
     order_totals: DataFrame,
     grain: str,
-    page: Column | None = None,
+    all_views: DataFrame | None = None,
     session_key: str = "website_session_id",
     id_col: str = "website_pageview_id",
     url_col: str = "pageview_url",
@@ -76,17 +76,26 @@ def page_clickthrough(
 ) -> DataFrame:
     """Per URL and period of the view: sessions that viewed it, those that went on, orders.
 
-    A session went on from a URL in a period when it has any view with a higher id than
-    one of its views of that URL in that period, which is when its highest id exceeds
-    its lowest id there. Both sides are per-session aggregates, so no session's views
-    are ever paired with each other. ``page`` restricts the URLs considered.
+    ``seen`` holds the views of the pages reported; ``all_views`` every view of the
+    sessions (``seen`` itself when omitted). A session went on from a URL in a period
+    when any of its views has a higher id than one of its views of that URL in that
+    period, which is when its highest id exceeds its lowest id there. Both sides are
+    per-session aggregates joined on the session, so no session's views are ever
+    paired with each other and a session with a huge number of views is reduced
+    inside the map tasks before any shuffle. ``order_totals`` has one row per session
+    with its ``orders``.
     """
-    views = pageviews.filter(F.col(session_key).isNotNull())
-    last_view = views.groupBy(session_key).agg(F.max(id_col).alias("last_view_id"))
-    seen = views if page is None else views.filter(page)
+    everything = seen if all_views is None else all_views
+    last_view = (
+        everything.filter(F.col(session_key).isNotNull())
+        .groupBy(session_key)
+        .agg(F.max(id_col).alias("last_view_id"))
+    )
     periods = period_columns(time_col, grain)
-    per_page = seen.groupBy(session_key, F.col(url_col), *periods).agg(
-        F.min(id_col).alias("first_view_id")
+    per_page = (
+        seen.filter(F.col(session_key).isNotNull())
+        .groupBy(session_key, F.col(url_col), *periods)
+        .agg(F.min(id_col).alias("first_view_id"))
     )
     period_keys = [c for c in per_page.columns if c not in (session_key, url_col, "first_view_id")]
     joined = per_page.join(last_view, session_key, "inner").join(

@@ -99,7 +99,7 @@ def attach_rates(
 ) -> DataFrame:
     """Per period, primary product and add-on product: orders, orders with it, attach rate."""
     periods = period_columns(time_col, grain)
-    grouped = orders.select(order_col, group_col, *periods)
+    grouped = orders.select(order_col, *periods, group_col)
     keys = [c for c in grouped.columns if c != order_col]
     totals = grouped.groupBy(*keys).agg(F.count(order_col).alias("primary_orders"))
     with_addon = (
