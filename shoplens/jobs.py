@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import experiments, funnels, products, traffic
+from shoplens.plans import estimates, experiments, funnels, products, summary, traffic
+from shoplens.session import job_root
+from shoplens.sources.store import TableStore
 from shoplens.sources.tables import shop_tables
 
 
@@ -219,3 +221,21 @@ def billing_test_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_version_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.billing_version_monthly(shop_tables(spark, data_dir))
+
+
+def approx_quarterly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_quarterly_volume(shop_tables(spark, data_dir))
+
+
+def approx_monthly_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_monthly_channel_sessions(shop_tables(spark, data_dir))
+
+
+def approx_monthly_page_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_monthly_page_sessions(shop_tables(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the per-session summary, write it to the shared store and return it."""
+    store = TableStore(spark, job_root(spark, "session_summary", data_dir))
+    return summary.write_session_summary(shop_tables(spark, data_dir), store)

@@ -7,6 +7,7 @@ folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -45,3 +46,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return os.path.join(shared_dir(spark), "shoplens", job, uuid.uuid4().hex)
+
+
+def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The stable output folder of a job over one input folder, under the shared folder.
+
+    The same job over the same input always maps to the same folder, so a re-run
+    replaces its tables there (see :class:`shoplens.sources.store.TableStore`).
+    """
+    digest = hashlib.sha1(os.path.normpath(data_dir).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "shoplens", job, digest)

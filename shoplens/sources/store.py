@@ -1,0 +1,92 @@
+"""A folder of versioned Parquet tables with atomic replacement.
+
+Each write of a table goes to a fresh version folder; once the files are complete
+a commit record naming that version is added to the store's commit log. Readers
+take a table's latest committed version, so a write that dies half way (a lost
+executor, a killed job) is never seen, and a re-run replaces a table's contents
+instead of appending to them. Earlier versions are left in place; nothing is ever
+deleted. The commit log is itself a small Parquet table written by Spark, so the
+store works on any file system Spark can write to.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+    ]
+)
+
+
+class TableStore:
+    """Versioned tables under ``root``: ``<root>/<table>/<version>/`` plus a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._seq = 0
+
+    def _log_path(self) -> str:
+        return os.path.join(self.root, "_commits")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_path())
+        except AnalysisException:
+            return None
+
+    def version_path(self, name: str, version: str) -> str:
+        return os.path.join(self.root, name, version)
+
+    def latest_version(self, name: str) -> str | None:
+        """The latest committed version of a table, or None when it was never written."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = (
+            commits.filter(F.col("table_name") == name)
+            .orderBy(F.col("committed_at").desc(), F.col("seq").desc(), F.col("version").desc())
+            .select("version")
+            .first()
+        )
+        return None if row is None else row["version"]
+
+    def exists(self, name: str) -> bool:
+        return self.latest_version(name) is not None
+
+    def read(self, name: str) -> DataFrame:
+        """The latest committed contents of a table."""
+        version = self.latest_version(name)
+        if version is None:
+            raise KeyError(f"table {name!r} has no committed version under {self.root}")
+        return self.spark.read.parquet(self.version_path(name, version))
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write df as the new contents of a table and commit it; returns the version."""
+        version = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(name, version))
+        self._commit(name, version)
+        return version
+
+    def _commit(self, name: str, version: str) -> None:
+        self._seq += 1
+        record = self.spark.createDataFrame(
+            [(name, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self._seq)],
+            COMMIT_SCHEMA,
+        )
+        record.coalesce(1).write.mode("append").parquet(self._log_path())

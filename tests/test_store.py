@@ -1,0 +1,22 @@
+"""Versioned table store: a re-run replaces a table, and an uncommitted write is never read."""
+
+from __future__ import annotations
+
+from shoplens.sources.store import TableStore
+
+
+def test_rewrite_replaces_and_keeps_reading_latest(spark, work_dir):
+    store = TableStore(spark, work_dir)
+    assert not store.exists("t")
+    store.write("t", spark.range(5))
+    assert store.read("t").count() == 5
+    store.write("t", spark.range(3))
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]
+
+
+def test_files_without_commit_are_ignored(spark, work_dir):
+    store = TableStore(spark, work_dir)
+    store.write("t", spark.range(2))
+    # A write that died before its commit: files present, no commit record.
+    spark.range(100).write.parquet(store.version_path("t", "v-99999999T999999999999-dead"))
+    assert store.read("t").count() == 2
