@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import estimates, experiments, funnels, products, summary, traffic
+from shoplens.plans import board, estimates, experiments, funnels, products, summary, traffic
 from shoplens.session import job_root
+from shoplens.sources import load
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import shop_tables
 
@@ -239,3 +240,21 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-session summary, write it to the shared store and return it."""
     store = TableStore(spark, job_root(spark, "session_summary", data_dir))
     return summary.write_session_summary(shop_tables(spark, data_dir), store)
+
+
+def storefront_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables into clean and quarantine tables in the shared store."""
+    store = TableStore(spark, job_root(spark, "storefront_load", data_dir))
+    return load.load_tables(spark, data_dir, store)
+
+
+def mid_course_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every mid-course analysis to the shared store; one row per table."""
+    store = TableStore(spark, job_root(spark, "mid_course_report", data_dir))
+    return board.mid_course_report(shop_tables(spark, data_dir), store)
+
+
+def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every final-report analysis to the shared store; one row per table."""
+    store = TableStore(spark, job_root(spark, "final_report", data_dir))
+    return board.final_report(shop_tables(spark, data_dir), store)

@@ -108,7 +108,12 @@ def landing_page_conversion(
     t: ShopTables, first_pageview_id: int | None = None, before: str = LANDING_TEST_END
 ) -> DataFrame:
     """Sessions, orders and conversion rate per tested landing page."""
-    perf = variant_performance(test_session_orders(t, first_pageview_id, before), "landing_page")
+    return conversion_from_orders(test_session_orders(t, first_pageview_id, before))
+
+
+def conversion_from_orders(session_orders: DataFrame) -> DataFrame:
+    """Sessions, orders and conversion per landing page from (session, page, order) rows."""
+    perf = variant_performance(session_orders, "landing_page")
     return perf.select("landing_page", "sessions", "orders", "conversion_rate")
 
 
@@ -182,7 +187,11 @@ def billing_revenue_per_session(
     Revenue is summed per billing pageview, so a reloaded billing page counts its
     session's orders again; sessions are distinct.
     """
-    rows = billing_exposures(t, start, end)
+    return billing_revenue_from_exposures(billing_exposures(t, start, end))
+
+
+def billing_revenue_from_exposures(rows: DataFrame) -> DataFrame:
+    """Revenue per session per billing version from billing-exposure rows, summed per row."""
     return (
         rows.groupBy("billing_version_seen")
         .agg(F.count_distinct(KEY).alias("sessions"), F.sum("price_usd").cast(MONEY_T).alias("revenue"))

@@ -156,30 +156,34 @@ def _segment() -> Column:
     )
 
 
-def _counts(flags: DataFrame) -> DataFrame:
+def counts_from_flags(flags: DataFrame) -> DataFrame:
+    """Sessions reaching each step per segment, from one row of step flags per session."""
     return funnel_counts(flags, _segment(), STEP_COUNTS)
 
 
+def rates_from_counts(counts: DataFrame) -> DataFrame:
+    """Step-to-step click rates per segment from the step counts."""
+    return funnel_rates(counts, ["segment", "sessions"], CLICK_RATES)
+
+
 def funnel_step_counts(t: ShopTables, start: str = FUNNEL_START, end: str = FUNNEL_END) -> DataFrame:
     """Sessions reaching each step per segment, as the original analysis counts them."""
-    return _counts(_session_flags(t, AS_WRITTEN_STEPS, start, end))
+    return counts_from_flags(_session_flags(t, AS_WRITTEN_STEPS, start, end))
 
 
 def funnel_click_rates(t: ShopTables, start: str = FUNNEL_START, end: str = FUNNEL_END) -> DataFrame:
     """Step-to-step click rates per segment, as the original analysis computes them."""
-    return funnel_rates(funnel_step_counts(t, start, end), ["segment", "sessions"], CLICK_RATES)
+    return rates_from_counts(funnel_step_counts(t, start, end))
 
 
 def funnel_step_counts_corrected(t: ShopTables, start: str = FUNNEL_START, end: str = FUNNEL_END) -> DataFrame:
     """Sessions reaching each step per segment, each step on its own page."""
-    return _counts(_session_flags(t, CORRECTED_STEPS, start, end))
+    return counts_from_flags(_session_flags(t, CORRECTED_STEPS, start, end))
 
 
 def funnel_click_rates_corrected(t: ShopTables, start: str = FUNNEL_START, end: str = FUNNEL_END) -> DataFrame:
     """Step-to-step click rates per segment from the corrected step counts."""
-    return funnel_rates(
-        funnel_step_counts_corrected(t, start, end), ["segment", "sessions"], CLICK_RATES
-    )
+    return rates_from_counts(funnel_step_counts_corrected(t, start, end))
 
 
 def session_funnel_pages() -> dict[str, Column]:
