@@ -1,12 +1,14 @@
 """A folder of versioned Parquet tables with atomic replacement.
 
-Each write of a table goes to a fresh version folder; once the files are complete
-a commit record naming that version is added to the store's commit log. Readers
-take a table's latest committed version, so a write that dies half way (a lost
-executor, a killed job) is never seen, and a re-run replaces a table's contents
-instead of appending to them. Earlier versions are left in place; nothing is ever
-deleted. The commit log is itself a small Parquet table written by Spark, so the
-store works on any file system Spark can write to.
+A table is a set of parts (a whole table is the single part ``""``). Each write of
+a part goes to a fresh version folder; once the files are complete, commit records
+naming the new versions are added to the store's commit log in one append, so
+several parts (even of several tables) change together or not at all. Readers take
+each part's latest committed version: a write that dies half way (a lost executor,
+a killed job) is never seen, and a re-run replaces a part instead of appending to
+it. Earlier versions are left in place; nothing is ever deleted. The commit log is
+itself a small Parquet table written by Spark, so the store works on any file
+system Spark can write to.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +26,18 @@ from pyspark.sql.utils import AnalysisException
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
+        T.StructField("part", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
-        T.StructField("seq", T.LongType()),
     ]
 )
 
+WHOLE = ""
+
+
+def _new_version() -> str:
+    return f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
 
 class TableStore:
     """Versioned tables under ``root``: ``<root>/<table>/<version>/`` plus a commit log."""
@@ -36,7 +45,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._seq = 0
 
     def _log_path(self) -> str:
         return os.path.join(self.root, "_commits")
@@ -50,43 +58,99 @@ class TableStore:
     def version_path(self, name: str, version: str) -> str:
         return os.path.join(self.root, name, version)
 
-    def latest_version(self, name: str) -> str | None:
-        """The latest committed version of a table, or None when it was never written."""
+    def latest_versions(self, name: str) -> dict[str, str]:
+        """Part -> latest committed version of a table; empty when never written.
+
+        The commit log holds one small row per committed part version.
+        """
         commits = self._commits()
         if commits is None:
-            return None
-        row = (
+            return {}
+        latest = (
             commits.filter(F.col("table_name") == name)
-            .orderBy(F.col("committed_at").desc(), F.col("seq").desc(), F.col("version").desc())
-            .select("version")
-            .first()
+            .groupBy("part")
+            .agg(F.max(F.struct("committed_at", "version")).alias("last"))
+            .select("part", "last.version")
         )
-        return None if row is None else row["version"]
+        return {r["part"]: r["version"] for r in latest.collect()}
 
-    def exists(self, name: str) -> bool:
-        return self.latest_version(name) is not None
+    def latest_version(self, name: str) -> str | None:
+        return self.latest_versions(name).get(WHOLE)
 
-    def read(self, name: str) -> DataFrame:
-        """The latest committed contents of a table."""
-        version = self.latest_version(name)
-        if version is None:
-            raise KeyError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, version))
+    def exists(self, name: str) -> bool:
+        return bool(self.latest_versions(name))
+
+    def part_paths(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
+        """Folders of the latest version of each (wanted) part of a table."""
+        versions = self.latest_versions(name)
+        wanted = versions if parts is None else {p: versions[p] for p in parts if p in versions}
+        return [self.part_path(name, v, p) for p, v in sorted(wanted.items())]
+
+    def part_path(self, name: str, version: str, part: str = WHOLE) -> str:
+        """Folder of one part of one version of a table."""
+        base = self.version_path(name, version)
+        return base if part == WHOLE else os.path.join(base, f"part={part}")
+
+    def read(self, name: str, schema: T.StructType | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The latest committed contents of a table, or of some of its parts.
+
+        With a schema, a table or part never written reads as empty instead of failing.
+        """
+        paths = self.part_paths(name, parts)
+        if not paths:
+            if schema is None:
+                raise KeyError(f"table {name!r} has no committed version under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write df as the new contents of a table and commit it; returns the version."""
-        version = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        version = _new_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(name, version))
-        self._commit(name, version)
+        writer.parquet(self.part_path(name, version))
+        self.commit([(name, WHOLE, version)])
         return version
 
-    def _commit(self, name: str, version: str) -> None:
-        self._seq += 1
-        record = self.spark.createDataFrame(
-            [(name, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self._seq)],
-            COMMIT_SCHEMA,
-        )
-        record.coalesce(1).write.mode("append").parquet(self._log_path())
+    def stage_parts(self, name: str, df: DataFrame, part_col: str, parts: Iterable[str]) -> list[tuple[str, str, str]]:
+        """Write new versions of the given parts of a table, without committing them.
+
+        ``df`` holds the full new contents of those parts, its ``part_col`` naming
+        each row's part (the column is not stored). A part with no rows is written
+        empty. Returns the commit records for :meth:`commit`.
+        """
+        version = _new_version()
+        path = self.version_path(name, version)
+        df.withColumnRenamed(part_col, "part").write.mode("errorifexists").partitionBy("part").parquet(path)
+        data_cols = [c for c in df.columns if c != part_col]
+        records = []
+        for part in parts:
+            part_path = self.part_path(name, version, part)
+            if not self._has_files(part_path):
+                self.spark.createDataFrame([], df.select(*data_cols).schema).write.parquet(part_path)
+            records.append((name, part, version))
+        return records
+
+    def stage(self, name: str, df: DataFrame, part: str = WHOLE) -> list[tuple[str, str, str]]:
+        """Write a new version of one part (by default the whole table) without committing it."""
+        version = _new_version()
+        df.write.mode("errorifexists").parquet(self.part_path(name, version, part))
+        return [(name, part, version)]
+
+    def _has_files(self, path: str) -> bool:
+        try:
+            self.spark.read.parquet(path).schema
+            return True
+        except AnalysisException:
+            return False
+
+    def commit(self, records: Iterable[tuple[str, str, str]]) -> None:
+        """Commit part versions together: one file appended to the commit log."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(name, part, version, now) for name, part, version in records]
+        if rows:
+            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self._log_path()
+            )
