@@ -7,13 +7,17 @@ collect or write it.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import board, estimates, experiments, funnels, products, summary, traffic
 from shoplens.session import job_root
 from shoplens.sources import load
 from shoplens.sources.store import TableStore
-from shoplens.sources.tables import shop_tables
+from shoplens.sources.tables import shop_tables, table_path
+from shoplens.streaming import jobs as streams
 
 
 def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,3 +262,17 @@ def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every final-report analysis to the shared store; one row per table."""
     store = TableStore(spark, job_root(spark, "final_report", data_dir))
     return board.final_report(shop_tables(spark, data_dir), store)
+
+
+def streaming_quarterly_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read sessions and orders as streams into fresh state; return the quarterly figures."""
+    root = os.path.join(job_root(spark, "streaming_quarterly_efficiency", data_dir), uuid.uuid4().hex)
+    return streams.streaming_quarterly_efficiency(
+        spark, table_path(data_dir, "website_sessions"), table_path(data_dir, "shop_orders"), root
+    )
+
+
+def streaming_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read pageviews as a stream into fresh state; return monthly views and sessions per page."""
+    root = os.path.join(job_root(spark, "streaming_page_views", data_dir), uuid.uuid4().hex)
+    return streams.streaming_page_views(spark, table_path(data_dir, "website_pageviews"), root)
