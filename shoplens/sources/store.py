@@ -68,6 +68,7 @@ class TableStore:
             return {}
         latest = (
             commits.filter(F.col("table_name") == name)
+            .withColumn("part", F.coalesce(F.col("part"), F.lit(WHOLE)))
             .groupBy("part")
             .agg(F.max(F.struct("committed_at", "version")).alias("last"))
             .select("part", "last.version")
