@@ -9,12 +9,13 @@ whose keys are then unique and never NULL. Values are kept exactly as read.
 Every step is a distributed aggregate or join: copies are collapsed by a hash
 aggregate over all columns (partially aggregated in the map tasks, so a row
 delivered many times costs little), and conflicting keys are found by counting
-distinct rows per key, then removed with a semi or anti join in which the small
-set of conflicting keys is broadcast when its measured size allows.
+distinct rows per key, then marked with a join in which the small set of
+conflicting keys is broadcast when its measured size allows.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,39 +35,63 @@ LOAD_SUMMARY = T.StructType(
 )
 
 
-def split_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with a ``reason``) of one raw table.
+def tag_rows(raw: DataFrame) -> DataFrame:
+    """Each distinct row of a raw table once, with ``copies`` (times read) and ``reason``.
 
-    The first column is the key. Both outputs hold each distinct row once.
+    The first column is the key. ``reason`` is NULL for a clean row, ``null key`` or
+    ``conflicting key`` for a quarantined one.
     """
     key = raw.columns[0]
-    cols = raw.columns
-    distinct = raw.dropDuplicates(cols)
-    null_key = distinct.filter(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     keyed = distinct.filter(F.col(key).isNotNull())
-    conflicting = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(key)
-    conflicting = checked_broadcast(conflicting)
-    clashes = keyed.join(conflicting, key, "left_semi").withColumn("reason", F.lit("conflicting key"))
-    clean = keyed.join(conflicting, key, "left_anti")
-    return clean.select(*cols), null_key.unionByName(clashes)
+    conflicting = (
+        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        .select(key, F.lit("conflicting key").alias("reason"))
+    )
+    tagged = keyed.join(checked_broadcast(conflicting), key, "left")
+    null_key = distinct.filter(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
+    return tagged.unionByName(null_key)
+
+
+def split_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with a ``reason``) of one raw table."""
+    tagged = tag_rows(raw)
+    return _clean(tagged, raw.columns), _quarantined(tagged, raw.columns)
+
+
+def _clean(tagged: DataFrame, cols: list[str]) -> DataFrame:
+    return tagged.filter(F.col("reason").isNull()).select(*cols)
+
+
+def _quarantined(tagged: DataFrame, cols: list[str]) -> DataFrame:
+    return tagged.filter(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
 def load_tables(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """Load every shop table into ``store`` as ``<table>`` and ``<table>_quarantine``.
 
-    Returns one row per table with rows read, repeated, quarantined and loaded,
-    counted from the tables as written.
+    Returns one row per table with rows read, repeated, quarantined and loaded. The
+    tagged distinct rows are kept on executor disk while both tables are written and
+    counted, so the raw table is read and shuffled once; a lost block is recomputed
+    from the raw table.
     """
     summary = []
     for name in SCHEMAS:
         raw = read_table(spark, table_path(data_dir, name), name)
-        clean, quarantined = split_rows(raw)
-        store.write(name, clean)
-        store.write(f"{name}_quarantine", quarantined)
-        rows_read = raw.count()
-        rows_loaded = store.read(name).count()
-        rows_quarantined = store.read(f"{name}_quarantine").count()
+        tagged = tag_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.write(name, _clean(tagged, raw.columns))
+            store.write(f"{name}_quarantine", _quarantined(tagged, raw.columns))
+            totals = tagged.agg(
+                F.sum("copies").alias("read"),
+                F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+                F.count_if(F.col("reason").isNull()).alias("loaded"),
+            ).first()
+        finally:
+            tagged.unpersist()
+        rows_read = totals["read"] or 0
         summary.append(
-            (name, rows_read, rows_read - rows_loaded - rows_quarantined, rows_quarantined, rows_loaded)
+            (name, rows_read, rows_read - totals["loaded"] - totals["quarantined"],
+             totals["quarantined"], totals["loaded"])
         )
     return spark.createDataFrame(summary, LOAD_SUMMARY)

@@ -45,6 +45,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # (table, part) -> (committed_at, version) of the latest commit, read from the
+        # log once and then kept current by this instance's own commits. A store has
+        # one writer at a time.
+        self._latest: dict[tuple[str, str], tuple[dt.datetime, str]] | None = None
 
     def _log_path(self) -> str:
         return os.path.join(self.root, "_commits")
@@ -58,22 +62,29 @@ class TableStore:
     def version_path(self, name: str, version: str) -> str:
         return os.path.join(self.root, name, version)
 
+    def _load_latest(self) -> dict[tuple[str, str], tuple[dt.datetime, str]]:
+        if self._latest is None:
+            latest: dict[tuple[str, str], tuple[dt.datetime, str]] = {}
+            commits = self._commits()
+            if commits is not None:
+                rows = (
+                    commits.withColumn("part", F.coalesce(F.col("part"), F.lit(WHOLE)))
+                    .groupBy("table_name", "part")
+                    .agg(F.max(F.struct("committed_at", "version")).alias("last"))
+                    .select("table_name", "part", "last.committed_at", "last.version")
+                    .collect()
+                )
+                latest = {(r.table_name, r.part): (r.committed_at, r.version) for r in rows}
+            self._latest = latest
+        return self._latest
+
     def latest_versions(self, name: str) -> dict[str, str]:
         """Part -> latest committed version of a table; empty when never written.
 
-        The commit log holds one small row per committed part version.
+        The commit log holds one small row per committed part version; it is read
+        once per store instance.
         """
-        commits = self._commits()
-        if commits is None:
-            return {}
-        latest = (
-            commits.filter(F.col("table_name") == name)
-            .withColumn("part", F.coalesce(F.col("part"), F.lit(WHOLE)))
-            .groupBy("part")
-            .agg(F.max(F.struct("committed_at", "version")).alias("last"))
-            .select("part", "last.version")
-        )
-        return {r["part"]: r["version"] for r in latest.collect()}
+        return {part: v for (table, part), (_, v) in self._load_latest().items() if table == name}
 
     def latest_version(self, name: str) -> str | None:
         return self.latest_versions(name).get(WHOLE)
@@ -152,6 +163,11 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(name, part, version, now) for name, part, version in records]
         if rows:
+            latest = self._load_latest()
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self._log_path()
             )
+            for name, part, version, at in rows:
+                known = latest.get((name, part))
+                if known is None or (at, version) > known:
+                    latest[(name, part)] = (at, version)
