@@ -276,3 +276,7 @@ def streaming_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read pageviews as a stream into fresh state; return monthly views and sessions per page."""
     root = os.path.join(job_root(spark, "streaming_page_views", data_dir), uuid.uuid4().hex)
     return streams.streaming_page_views(spark, table_path(data_dir, "website_pageviews"), root)
+
+
+def monthly_repeat_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_repeat_conversion(shop_tables(spark, data_dir))

@@ -201,3 +201,19 @@ def quarterly_device_conversion(t: ShopTables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("orders"))
         .withColumn("conversion_rate", rate("orders", "sessions"))
     )
+
+
+def monthly_repeat_conversion(t: ShopTables) -> DataFrame:
+    """Monthly sessions, orders, conversion and revenue of new and of repeat visitors.
+
+    Repeat visitors are the sessions flagged as a returning visitor's; both groups come
+    from one conditional aggregate over the per-session fact.
+    """
+    sessions = t.sessions.select("website_session_id", "created_at", "is_repeat_session")
+    segments = {
+        "new": F.col("is_repeat_session") == 0,
+        "repeat": F.col("is_repeat_session") == 1,
+    }
+    return segment_trend(
+        outcomes_of(sessions, t.orders), "month", segments, ("sessions", "orders", "conv_rate", "revenue")
+    ).orderBy("yr", "mth")

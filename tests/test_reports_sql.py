@@ -17,6 +17,7 @@ SORTED_ON_KEY = {
     "quarterly_channel_orders",
     "quarterly_channel_conversion",
     "monthly_product_margin",
+    "monthly_repeat_conversion",
 }
 
 
