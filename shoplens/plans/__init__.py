@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The plain-SQL statement of a report's result, or KeyError when it has none."""
     path = resources.files(__name__).joinpath(f"{name}.sql")
     if not path.is_file():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows, duck
-from shoplens.plans import board, reference_sql, reports_with_sql
+from shoplens.plans import board, report_sql, reports_with_sql
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import shop_tables
 
@@ -36,7 +36,7 @@ def test_mid_course_report(spark, data_root, work_dir, tables):
         stored = store.read(name)
         assert stored.count() == summary[name]
         if name in with_sql:
-            assert_same_rows(stored, con, reference_sql(name))
+            assert_same_rows(stored, con, report_sql(name))
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -51,7 +51,7 @@ def test_final_report_and_rerun(spark, data_root, work_dir, tables):
         stored = store.read(name)
         # A second run replaces each table rather than appending to it.
         assert stored.count() == summary[name]
-        assert_same_rows(stored, con, reference_sql(name), ordered=name in board.SORTED)
+        assert_same_rows(stored, con, report_sql(name), ordered=name in board.SORTED)
 
 
 def test_explicit_boundaries_override(spark, data_root, work_dir):

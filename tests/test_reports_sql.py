@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same_rows, duck
 from shoplens import jobs
-from shoplens.plans import reference_sql, reports_with_sql
+from shoplens.plans import report_sql, reports_with_sql
 
 # Reports whose SQL sorts on a unique key, so row order is compared too.
 SORTED_ON_KEY = {
@@ -26,4 +26,4 @@ SORTED_ON_KEY = {
 def test_report_matches_sql(spark, data_root, name, tables):
     data_dir = f"{data_root}/{tables}"
     df = getattr(jobs, name)(spark, data_dir)
-    assert_same_rows(df, duck(data_dir), reference_sql(name), ordered=name in SORTED_ON_KEY)
+    assert_same_rows(df, duck(data_dir), report_sql(name), ordered=name in SORTED_ON_KEY)
