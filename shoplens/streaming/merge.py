@@ -23,6 +23,7 @@ committed batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,10 +139,18 @@ class SessionOutcomeMerger:
             F.sum("revenue").cast(MONEY_T).alias("revenue"),
         )
 
-        records = []
-        records += self.store.stage_parts("outcomes", outcomes, "bucket", touched)
-        records += self.store.stage_parts("orders", all_orders, "bucket", touched)
-        records += self.store.stage_parts("bucket_months", bucket_months, "bucket", touched)
+        # Each is written once and read again by the next write; a lost block is
+        # recomputed from the stored parts and the batch.
+        all_orders.persist(StorageLevel.MEMORY_AND_DISK)
+        outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records = []
+            records += self.store.stage_parts("outcomes", outcomes, "bucket", touched)
+            records += self.store.stage_parts("orders", all_orders, "bucket", touched)
+            records += self.store.stage_parts("bucket_months", bucket_months, "bucket", touched)
+        finally:
+            outcomes.unpersist()
+            all_orders.unpersist()
         staged = {name: version for name, _, version in records}
         records += self._stage_monthly(touched, staged["bucket_months"])
         records += self._batch_record(batch_id)
