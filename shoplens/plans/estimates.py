@@ -1,11 +1,12 @@
-"""Estimated counts for dashboards: distinct sessions and orders from HyperLogLog++
+"""Estimated counts for dashboards: distinct sessions and orders from HyperLogLog
 sketches instead of exact distinct counts.
 
-A sketch is a fixed-size register array merged map-side, so a distinct count over
-the full history costs one small shuffle of sketches per group rather than a
-shuffle of every distinct id. The relative standard deviation is 1%, which keeps
-each estimate well inside 5% of the exact count; a group with no id estimates 0.
-The set of rows is always exact: only the counts are estimated.
+A sketch (Apache DataSketches HLL, built into Spark) is a bounded register array
+merged map-side, so a distinct count over the full history costs one small shuffle
+of sketches per group rather than a shuffle of every distinct id. With 2^14
+registers the relative standard error is about 0.8%, which keeps each estimate well
+inside 5% of the exact count; small groups are counted exactly and a group with no
+id estimates 0. The set of rows is always exact: only the counts are estimated.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from shoplens.sources.tables import ShopTables
 
 KEY = "website_session_id"
 
-# Relative standard deviation of every sketch.
-RSD = 0.01
+# Base-2 logarithm of the number of registers of every sketch.
+LG_REGISTERS = 14
 
 
-def estimate(c: Column | str, rsd: float = RSD) -> Column:
+def estimate(c: Column | str, lg_registers: int = LG_REGISTERS) -> Column:
     """Estimated number of distinct non-NULL values of c, as a double."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.approx_count_distinct(col, rsd).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_registers)).cast("double")
 
 
 def approx_quarterly_volume(t: ShopTables) -> DataFrame:

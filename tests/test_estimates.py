@@ -58,3 +58,17 @@ def test_page_sessions_estimate(spark, data_root, tables):
     assert est.keys() == exact.keys()
     for k, (x,) in exact.items():
         assert _within(est[k][0], x), (k, est[k], x)
+
+
+def test_estimate_of_no_ids_is_zero_and_small_sets_exact(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans.estimates import estimate
+
+    df = spark.range(0, 5000).withColumn("g", (F.col("id") % 3).cast("int"))
+    rows = df.groupBy("g").agg(
+        estimate(F.when(F.col("id") < 0, F.col("id"))).alias("none"),
+        estimate(F.when(F.col("id") < 300, F.col("id"))).alias("small"),
+    ).collect()
+    assert all(r.none == 0.0 for r in rows)
+    assert sorted(r.small for r in rows) == [100.0, 100.0, 100.0]
