@@ -14,6 +14,7 @@ product-page views and recent orders are stored before the reports built on them
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -40,13 +41,30 @@ SORTED = {
 }
 
 
-def _write(store: TableStore, name: str, df: DataFrame, counts: list[tuple[str, int]]) -> DataFrame:
+# Reports written at the same time within one stage; each is a separate Spark job.
+PARALLEL_WRITES = 4
+
+
+def _write(store: TableStore, name: str, df: DataFrame) -> tuple[DataFrame, int]:
     if name in SORTED:
         df = df.coalesce(1)
     store.write(name, df)
     stored = store.read(name)
-    counts.append((name, stored.count()))
-    return stored
+    return stored, stored.count()
+
+
+def _stage(store: TableStore, builds: dict[str, Callable[[], DataFrame]], counts: dict[str, int]) -> dict[str, DataFrame]:
+    """Build and write independent reports concurrently; their stored tables by name."""
+    def run(name: str) -> tuple[str, DataFrame, int]:
+        stored, rows = _write(store, name, builds[name]())
+        return name, stored, rows
+
+    out: dict[str, DataFrame] = {}
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for name, stored, rows in pool.map(run, builds):
+            out[name] = stored
+            counts[name] = rows
+    return out
 
 
 def _single(df: DataFrame, col: str):
@@ -54,6 +72,28 @@ def _single(df: DataFrame, col: str):
     return None if row is None else row[col]
 
 
+def _summary(t: ShopTables, order: list[str], counts: dict[str, int]) -> DataFrame:
+    return t.spark.createDataFrame([(name, counts[name]) for name in order], REPORT_ROWS)
+
+
+MID_COURSE = [
+    "monthly_source_conversion", "monthly_campaign_split", "monthly_device_split",
+    "monthly_channel_sessions", "monthly_conversion", "first_test_pageview", "test_first_pageviews",
+    "test_landing_pages", "test_session_orders", "landing_page_conversion", "last_control_session",
+    "sessions_since_test", "landing_test_lift", "pageview_step_flags", "session_step_flags",
+    "funnel_step_counts", "funnel_click_rates", "billing_exposures", "billing_revenue_per_session",
+    "billing_views_past_month", "billing_test_lift",
+]
+
+FINAL = [
+    "quarterly_volume", "quarterly_volume_flagged", "quarterly_efficiency", "quarterly_channel_orders",
+    "quarterly_channel_conversion", "monthly_product_margin", "product_page_views",
+    "monthly_product_clickthrough", "primary_product_orders", "cross_sell_pairs", "cross_sell_matrix",
+]
+
+END_COL = "most_recent_gsearch_nonbrand_home_pageview"
+
+
 def mid_course_report(
     t: ShopTables,
     store: TableStore,
@@ -63,116 +103,106 @@ def mid_course_report(
     """Write every analysis of the mid-course report; one row per table written.
 
     The test's first lander view and last control session are derived from the data
-    in this run unless given explicitly.
+    in this run unless given explicitly. Reports run in stages: those in a stage are
+    independent and written concurrently, and later stages read the stored tables
+    of earlier ones.
     """
-    counts: list[tuple[str, int]] = []
-    plain: dict[str, Callable[[ShopTables], DataFrame]] = {
-        "monthly_source_conversion": traffic.monthly_source_conversion,
-        "monthly_campaign_split": traffic.monthly_campaign_split,
-        "monthly_device_split": traffic.monthly_device_split,
-        "monthly_channel_sessions": traffic.monthly_channel_sessions,
-        "monthly_conversion": traffic.monthly_conversion,
-    }
-    for name, build in plain.items():
-        _write(store, name, build(t), counts)
-
-    if first_pageview_id is None:
-        start = experiments.first_test_pageview(t)
-    else:
-        start = fixed_boundary(t.pageviews, first_pageview_id, "first_test_pv")
-    first_id = _single(_write(store, "first_test_pageview", start, counts), "first_test_pv")
+    counts: dict[str, int] = {}
+
+    def start() -> DataFrame:
+        if first_pageview_id is None:
+            return experiments.first_test_pageview(t)
+        return fixed_boundary(t.pageviews, first_pageview_id, "first_test_pv")
+
+    def end() -> DataFrame:
+        if last_session_id is None:
+            return experiments.last_control_session(t)
+        return fixed_boundary(t.sessions, last_session_id, END_COL)
+
+    first = _stage(store, {
+        "monthly_source_conversion": lambda: traffic.monthly_source_conversion(t),
+        "monthly_campaign_split": lambda: traffic.monthly_campaign_split(t),
+        "monthly_device_split": lambda: traffic.monthly_device_split(t),
+        "monthly_channel_sessions": lambda: traffic.monthly_channel_sessions(t),
+        "monthly_conversion": lambda: traffic.monthly_conversion(t),
+        "first_test_pageview": start,
+        "last_control_session": end,
+        "pageview_step_flags": lambda: funnels.pageview_step_flags(t),
+        "session_step_flags": lambda: funnels.session_step_flags_as_written(t),
+        "billing_exposures": lambda: experiments.billing_exposures(t),
+        "billing_views_past_month": lambda: experiments.billing_views_past_month(t),
+        "billing_test_lift": lambda: experiments.billing_test_lift(t),
+    }, counts)
+
+    first_id = _single(first["first_test_pageview"], "first_test_pv")
     if first_id is None:
         # The lander was never viewed: the test has no sessions.
-        no_views = t.pageviews.filter("false")
-        landing = ShopTables(t.sessions, no_views, t.orders, t.items, t.products)
+        landing = ShopTables(t.sessions, t.pageviews.filter("false"), t.orders, t.items, t.products)
         first_id = 0
     else:
         landing = t
-    _write(store, "test_first_pageviews", experiments.test_first_pageviews(landing, first_id), counts)
-    _write(store, "test_landing_pages", experiments.test_landing_pages(landing, first_id), counts)
-    _write(store, "test_session_orders", experiments.test_session_orders(landing, first_id), counts)
-    _write(
-        store,
-        "landing_page_conversion",
-        experiments.conversion_from_orders(store.read("test_session_orders")),
-        counts,
-    )
-
-    end_col = "most_recent_gsearch_nonbrand_home_pageview"
-    if last_session_id is None:
-        end = experiments.last_control_session(t)
-    else:
-        end = fixed_boundary(t.sessions, last_session_id, end_col)
-    last_session_id = _single(_write(store, "last_control_session", end, counts), end_col)
-    if last_session_id is None:
-        # No control session: nothing follows it, so no session counts as since the test.
-        since = t.spark.range(1).selectExpr("CAST(0 AS BIGINT) AS sessions_since_test")
-    else:
-        since = experiments.sessions_since_test(t, int(last_session_id))
-    _write(store, "sessions_since_test", since, counts)
-    _write(
-        store,
-        "landing_test_lift",
-        projected_lift(
-            store.read("landing_page_conversion"),
+    last_id = _single(first["last_control_session"], END_COL)
+
+    def since() -> DataFrame:
+        if last_id is None:
+            # No control session: nothing follows it, so no session counts as since the test.
+            return t.spark.range(1).selectExpr("CAST(0 AS BIGINT) AS sessions_since_test")
+        return experiments.sessions_since_test(t, int(last_id))
+    second = _stage(store, {
+        "test_first_pageviews": lambda: experiments.test_first_pageviews(landing, first_id),
+        "test_landing_pages": lambda: experiments.test_landing_pages(landing, first_id),
+        "test_session_orders": lambda: experiments.test_session_orders(landing, first_id),
+        "sessions_since_test": since,
+        "funnel_step_counts": lambda: funnels.counts_from_flags(first["session_step_flags"]),
+        "billing_revenue_per_session": lambda: experiments.billing_revenue_from_exposures(
+            first["billing_exposures"]
+        ),
+    }, counts)
+    third = _stage(store, {
+        "landing_page_conversion": lambda: experiments.conversion_from_orders(second["test_session_orders"]),
+        "funnel_click_rates": lambda: funnels.rates_from_counts(second["funnel_step_counts"]),
+    }, counts)
+    _stage(store, {
+        "landing_test_lift": lambda: projected_lift(
+            third["landing_page_conversion"],
             "landing_page",
             "conversion_rate",
             CONTROL_PAGE,
             TEST_PAGE,
-            store.read("sessions_since_test"),
+            second["sessions_since_test"],
             "sessions_since_test",
         ),
-        counts,
-    )
-
-    _write(store, "pageview_step_flags", funnels.pageview_step_flags(t), counts)
-    _write(store, "session_step_flags", funnels.session_step_flags_as_written(t), counts)
-    flags = store.read("session_step_flags")
-    _write(store, "funnel_step_counts", funnels.counts_from_flags(flags), counts)
-    _write(store, "funnel_click_rates", funnels.rates_from_counts(store.read("funnel_step_counts")), counts)
-
-    _write(store, "billing_exposures", experiments.billing_exposures(t), counts)
-    _write(
-        store,
-        "billing_revenue_per_session",
-        experiments.billing_revenue_from_exposures(store.read("billing_exposures")),
-        counts,
-    )
-    _write(store, "billing_views_past_month", experiments.billing_views_past_month(t), counts)
-    _write(store, "billing_test_lift", experiments.billing_test_lift(t), counts)
-    return t.spark.createDataFrame(counts, REPORT_ROWS)
+    }, counts)
+    return _summary(t, MID_COURSE, counts)
 
 
 def final_report(t: ShopTables, store: TableStore) -> DataFrame:
     """Write every analysis of the final report; one row per table written."""
     spark = t.spark
-    counts: list[tuple[str, int]] = []
-    plain: dict[str, Callable[[ShopTables], DataFrame]] = {
-        "quarterly_volume": traffic.quarterly_volume,
-        "quarterly_volume_flagged": traffic.quarterly_volume_flagged,
-        "quarterly_efficiency": traffic.quarterly_efficiency,
-        "quarterly_channel_orders": traffic.quarterly_channel_orders,
-        "quarterly_channel_conversion": traffic.quarterly_channel_conversion,
-        "monthly_product_margin": products.monthly_product_margin,
-    }
-    for name, build in plain.items():
-        _write(store, name, build(t), counts)
-
-    views = _write(store, "product_page_views", products.product_page_views(t), counts)
-    views.createOrReplaceTempView("products_pageviews2")
-    _write(
-        store,
-        "monthly_product_clickthrough",
-        products.product_clickthrough_from(spark.table("products_pageviews2"), t),
-        counts,
-    )
-
-    primary = _write(store, "primary_product_orders", products.primary_product_orders(t), counts)
-    primary.createOrReplaceTempView("primary_products")
-    _write(store, "cross_sell_pairs", products.cross_sell_pairs_from(spark.table("primary_products"), t), counts)
-    _write(store, "cross_sell_matrix", products.cross_sell_matrix_from(spark.table("primary_products"), t), counts)
-
-    # Intermediates are named views; dropping one that is not there is not an error.
+    counts: dict[str, int] = {}
+    first = _stage(store, {
+        "quarterly_volume": lambda: traffic.quarterly_volume(t),
+        "quarterly_volume_flagged": lambda: traffic.quarterly_volume_flagged(t),
+        "quarterly_efficiency": lambda: traffic.quarterly_efficiency(t),
+        "quarterly_channel_orders": lambda: traffic.quarterly_channel_orders(t),
+        "quarterly_channel_conversion": lambda: traffic.quarterly_channel_conversion(t),
+        "monthly_product_margin": lambda: products.monthly_product_margin(t),
+        "product_page_views": lambda: products.product_page_views(t),
+        "primary_product_orders": lambda: products.primary_product_orders(t),
+    }, counts)
+
+    # The stored intermediates are read back as named views.
+    first["product_page_views"].createOrReplaceTempView("products_pageviews2")
+    first["primary_product_orders"].createOrReplaceTempView("primary_products")
+    _stage(store, {
+        "monthly_product_clickthrough": lambda: products.product_clickthrough_from(
+            spark.table("products_pageviews2"), t
+        ),
+        "cross_sell_pairs": lambda: products.cross_sell_pairs_from(spark.table("primary_products"), t),
+        "cross_sell_matrix": lambda: products.cross_sell_matrix_from(spark.table("primary_products"), t),
+    }, counts)
+
+    # Dropping an intermediate view that is not there is not an error.
     for view in ("products_pageviews", "products_pageviews1", "products_pageviews2", "primary_products"):
         spark.catalog.dropTempView(view)
-    return spark.createDataFrame(counts, REPORT_ROWS)
+    return _summary(t, FINAL, counts)

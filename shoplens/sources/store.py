@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import uuid
 from collections.abc import Iterable
 
@@ -49,6 +50,9 @@ class TableStore:
         # log once and then kept current by this instance's own commits. A store has
         # one writer at a time.
         self._latest: dict[tuple[str, str], tuple[dt.datetime, str]] | None = None
+        # Writes of different tables may run from several threads; the commit log is
+        # one folder, so appends to it (and the cached view of it) take turns.
+        self._lock = threading.RLock()
 
     def _log_path(self) -> str:
         return os.path.join(self.root, "_commits")
@@ -63,6 +67,10 @@ class TableStore:
         return os.path.join(self.root, name, version)
 
     def _load_latest(self) -> dict[tuple[str, str], tuple[dt.datetime, str]]:
+        with self._lock:
+            return self._read_latest()
+
+    def _read_latest(self) -> dict[tuple[str, str], tuple[dt.datetime, str]]:
         if self._latest is None:
             latest: dict[tuple[str, str], tuple[dt.datetime, str]] = {}
             commits = self._commits()
@@ -84,7 +92,9 @@ class TableStore:
         The commit log holds one small row per committed part version; it is read
         once per store instance.
         """
-        return {part: v for (table, part), (_, v) in self._load_latest().items() if table == name}
+        with self._lock:
+            latest = dict(self._load_latest())
+        return {part: v for (table, part), (_, v) in latest.items() if table == name}
 
     def latest_version(self, name: str) -> str | None:
         return self.latest_versions(name).get(WHOLE)
@@ -163,11 +173,12 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(name, part, version, now) for name, part, version in records]
         if rows:
-            latest = self._load_latest()
-            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self._log_path()
-            )
-            for name, part, version, at in rows:
-                known = latest.get((name, part))
-                if known is None or (at, version) > known:
-                    latest[(name, part)] = (at, version)
+            with self._lock:
+                latest = self._load_latest()
+                self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+                    self._log_path()
+                )
+                for name, part, version, at in rows:
+                    known = latest.get((name, part))
+                    if known is None or (at, version) > known:
+                        latest[(name, part)] = (at, version)

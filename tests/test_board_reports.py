@@ -9,7 +9,8 @@ from shoplens.plans import board, report_sql, reports_with_sql
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import shop_tables
 
-MID = [
+MID = board.MID_COURSE
+MID_LISTED = [
     "monthly_source_conversion", "monthly_campaign_split", "monthly_device_split",
     "monthly_channel_sessions", "monthly_conversion", "first_test_pageview", "test_first_pageviews",
     "test_landing_pages", "test_session_orders", "landing_page_conversion", "last_control_session",
@@ -17,13 +18,18 @@ MID = [
     "funnel_step_counts", "funnel_click_rates", "billing_exposures", "billing_revenue_per_session",
     "billing_views_past_month", "billing_test_lift",
 ]
-FINAL = [
+FINAL = board.FINAL
+FINAL_LISTED = [
     "quarterly_volume", "quarterly_volume_flagged", "quarterly_efficiency", "quarterly_channel_orders",
     "quarterly_channel_conversion", "monthly_product_margin", "product_page_views",
     "monthly_product_clickthrough", "primary_product_orders", "cross_sell_pairs", "cross_sell_matrix",
 ]
 
 
+def test_report_lists():
+    assert MID == MID_LISTED and FINAL == FINAL_LISTED
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_mid_course_report(spark, data_root, work_dir, tables):
     d = f"{data_root}/{tables}"
