@@ -15,6 +15,8 @@ conflicting keys is broadcast when its measured size allows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,31 +69,42 @@ def _quarantined(tagged: DataFrame, cols: list[str]) -> DataFrame:
     return tagged.filter(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
+# Tables loaded at the same time; each load is its own chain of Spark jobs.
+PARALLEL_TABLES = 3
+
+
+def load_table(spark: SparkSession, data_dir: str, store: TableStore, name: str) -> tuple:
+    """Load one table into ``store``; returns its summary row.
+
+    The tagged distinct rows are kept on executors (memory, then disk) while both
+    tables are written and counted, so the raw table is read and shuffled once; a
+    lost block is recomputed from the raw table.
+    """
+    raw = read_table(spark, table_path(data_dir, name), name)
+    tagged = tag_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(name, _clean(tagged, raw.columns))
+        store.write(f"{name}_quarantine", _quarantined(tagged, raw.columns))
+        totals = tagged.agg(
+            F.sum("copies").alias("read"),
+            F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+            F.count_if(F.col("reason").isNull()).alias("loaded"),
+        ).first()
+    finally:
+        tagged.unpersist()
+    rows_read = totals["read"] or 0
+    return (
+        name, rows_read, rows_read - totals["loaded"] - totals["quarantined"],
+        totals["quarantined"], totals["loaded"],
+    )
+
+
 def load_tables(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """Load every shop table into ``store`` as ``<table>`` and ``<table>_quarantine``.
 
     Returns one row per table with rows read, repeated, quarantined and loaded. The
-    tagged distinct rows are kept on executor disk while both tables are written and
-    counted, so the raw table is read and shuffled once; a lost block is recomputed
-    from the raw table.
+    tables are independent and load concurrently.
     """
-    summary = []
-    for name in SCHEMAS:
-        raw = read_table(spark, table_path(data_dir, name), name)
-        tagged = tag_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.write(name, _clean(tagged, raw.columns))
-            store.write(f"{name}_quarantine", _quarantined(tagged, raw.columns))
-            totals = tagged.agg(
-                F.sum("copies").alias("read"),
-                F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
-                F.count_if(F.col("reason").isNull()).alias("loaded"),
-            ).first()
-        finally:
-            tagged.unpersist()
-        rows_read = totals["read"] or 0
-        summary.append(
-            (name, rows_read, rows_read - totals["loaded"] - totals["quarantined"],
-             totals["quarantined"], totals["loaded"])
-        )
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        summary = list(pool.map(lambda name: load_table(spark, data_dir, store, name), SCHEMAS))
     return spark.createDataFrame(summary, LOAD_SUMMARY)

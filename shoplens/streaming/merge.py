@@ -23,6 +23,8 @@ committed batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,10 +146,15 @@ class SessionOutcomeMerger:
         all_orders.persist(StorageLevel.MEMORY_AND_DISK)
         outcomes.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            records = []
-            records += self.store.stage_parts("outcomes", outcomes, "bucket", touched)
-            records += self.store.stage_parts("orders", all_orders, "bucket", touched)
-            records += self.store.stage_parts("bucket_months", bucket_months, "bucket", touched)
+            # The three part writes are independent Spark jobs.
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                staged_parts = list(
+                    pool.map(
+                        lambda job: self.store.stage_parts(job[0], job[1], "bucket", touched),
+                        [("outcomes", outcomes), ("orders", all_orders), ("bucket_months", bucket_months)],
+                    )
+                )
+            records = [r for part in staged_parts for r in part]
         finally:
             outcomes.unpersist()
             all_orders.unpersist()
