@@ -1,9 +1,10 @@
 """A/B-test operators: test boundaries, landing pages, per-arm performance and lift.
 
 A test's start or end is a boundary id found in the data (the first view of a new
-page, the last session of the old one). It stays a one-row DataFrame attached by a
-broadcast cross join, so a report is one lazy plan and nothing passes through the
-driver between steps. An explicit id overrides the derived one.
+page, the last session of the old one). It stays a one-row DataFrame used as a
+scalar subquery, so a report is one lazy plan, the boundary is computed once, and
+nothing passes through the driver between steps. An explicit id overrides the
+derived one.
 """
 
 from __future__ import annotations
@@ -74,12 +75,12 @@ def projected_lift(
         F.max(F.when(F.col(variant_col) == control, F.col(metric))).alias("control"),
         F.max(F.when(F.col(variant_col) == treatment, F.col(metric))).alias("treatment"),
     )
-    vol = volume.select(F.col(volume_col).cast("bigint").alias("volume"))
+    vol = volume.select(F.col(volume_col).cast("bigint")).scalar()
     lift = F.col("treatment") - F.col("control")
-    return arms.crossJoin(F.broadcast(vol)).select(
+    return arms.select(
         "control",
         "treatment",
         lift.alias("lift"),
-        "volume",
-        (lift * F.col("volume").cast("decimal(20,0)")).alias("projected_gain"),
+        vol.alias("volume"),
+        (lift * vol.cast("decimal(20,0)")).alias("projected_gain"),
     )

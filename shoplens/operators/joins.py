@@ -8,7 +8,7 @@ partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows above which a side is never broadcast. Keys plus a few narrow columns, so this
@@ -41,6 +41,11 @@ def keep_keys(
     return rows.join(wanted, key, "left_semi")
 
 
-def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row DataFrame (a global aggregate) to every row."""
-    return df.crossJoin(F.broadcast(one_row))
+def single_value(one_row: DataFrame, col: str | None = None) -> Column:
+    """A column of a one-row DataFrame (a global aggregate) as a scalar subquery.
+
+    Spark computes it once and uses it as a literal in the plan, where it can even
+    be pushed into a Parquet scan; no join is made. NULL when the aggregate is NULL.
+    """
+    source = one_row if col is None else one_row.select(col)
+    return source.scalar()

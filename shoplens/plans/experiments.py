@@ -20,7 +20,7 @@ from shoplens.operators.experiments import (
     projected_lift,
     variant_performance,
 )
-from shoplens.operators.joins import keep_keys, with_one_row
+from shoplens.operators.joins import keep_keys, single_value
 from shoplens.operators.pages import distinct_views
 from shoplens.operators.traffic import order_totals
 from shoplens.plans.defaults import (
@@ -65,9 +65,7 @@ def _first_views_since(t: ShopTables, first_pageview_id: int | None, before: str
     """Per test session: lowest pageview id at or after the test start, and its URL."""
     sessions = _test_sessions(t, before)
     views = keep_keys(t.pageviews.filter(F.col(KEY).isNotNull()), sessions, KEY)
-    since = with_one_row(views, _start(t, first_pageview_id)).filter(
-        F.col(PV_ID) >= F.col("first_test_pv")
-    )
+    since = views.filter(F.col(PV_ID) >= single_value(_start(t, first_pageview_id)))
     return since.groupBy(KEY).agg(
         F.min(PV_ID).alias("min_pageview_id"),
         F.min_by("pageview_url", PV_ID).alias("landing_page"),
@@ -134,8 +132,7 @@ def _end(t: ShopTables, last_session_id: int | None) -> DataFrame:
 
 def sessions_since_test(t: ShopTables, last_session_id: int | None = None, before: str = CUTOFF) -> DataFrame:
     """One row: test-traffic sessions after the last control session and before a date."""
-    sessions = with_one_row(_test_sessions(t, before), _end(t, last_session_id))
-    later = sessions.filter(F.col(KEY) > F.col("most_recent_gsearch_nonbrand_home_pageview"))
+    later = _test_sessions(t, before).filter(F.col(KEY) > single_value(_end(t, last_session_id)))
     return later.agg(F.count_distinct(KEY).alias("sessions_since_test"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import money_ratio, period_columns, rate, ts
-from shoplens.operators.joins import with_one_row
+from shoplens.operators.joins import single_value
 from shoplens.operators.traffic import (
     channel_long_form,
     conversion_trend,
@@ -144,22 +144,16 @@ def monthly_efficiency(t: ShopTables) -> DataFrame:
 def quarterly_volume_flagged(t: ShopTables) -> DataFrame:
     """Quarterly volume, marking the latest quarter partial when the data ends early.
 
-    The data's end is one global maximum, attached to every quarter by a broadcast of
-    that single row.
+    The data's end is one global maximum, computed once as a scalar subquery.
     """
-    end = t.sessions.agg(F.max("created_at").alias("data_end"))
-    quarter_start = F.date_trunc("quarter", F.col("data_end"))
+    data_end = single_value(t.sessions.agg(F.max("created_at")))
+    quarter_start = F.date_trunc("quarter", data_end)
     last_day = F.date_add(F.add_months(quarter_start.cast("date"), 3), -1).cast("timestamp_ntz")
-    end = end.select(
-        F.year("data_end").alias("end_yr"),
-        F.quarter("data_end").alias("end_qtr"),
-        (F.col("data_end") < last_day).alias("ends_early"),
-    )
     is_partial = (
-        (F.col("yr") == F.col("end_yr")) & (F.col("qtr") == F.col("end_qtr")) & F.col("ends_early")
+        (F.col("yr") == F.year(data_end)) & (F.col("qtr") == F.quarter(data_end)) & (data_end < last_day)
     )
     return (
-        with_one_row(quarterly_volume(t), end)
+        quarterly_volume(t)
         .select("yr", "qtr", "sessions", "orders", F.coalesce(is_partial, F.lit(False)).alias("is_partial"))
         .orderBy("yr", "qtr")
     )
