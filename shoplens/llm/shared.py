@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import shared_dir
@@ -44,3 +44,18 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Words in the text, 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """The rows numbered from 0 in the given order, in the further column ``number``.
+
+    Ranges of rows are numbered side by side and shifted by what lies before them, so no task
+    sees all rows. Rows that tie are numbered in any order, which the stored table then keeps.
+    """
+    part = free_name(df, "part")
+    ranged = stored(df.repartitionByRange(*order).withColumn(part, F.spark_partition_id()), "ranges")
+    # One row per range.
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    shift = ranged.groupBy(part).agg(F.count("*").alias("n")).select(part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
+    own = F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
+    return stored(ranged.withColumn("own", own).join(shift, part).select(*df.columns, (F.col("own") + F.col("shift")).alias("number")), "numbered")
