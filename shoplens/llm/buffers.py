@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Numpy steps hold several 8-byte numbers for each byte of text, so batches are cut to this size.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 2_000_000
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
