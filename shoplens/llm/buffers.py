@@ -60,3 +60,20 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed
     place = np.arange(starts[0], len(values)) - np.repeat(starts, gaps)
     factors = random_words(seed, int(place.max()) + 1)
     return mixed(np.add.reduceat(values[starts[0] :] * factors[place], starts - starts[0]) + lengths.astype(np.uint64))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) -> Iterator[pa.Table]:
+    """Sorted batches regrouped into tables of about ``rows`` rows that never split a group of ``keys``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.num_rows for x in held) < rows:
+            continue
+        table = pa.Table.from_batches(held)
+        values = np.column_stack([table[k].to_numpy() for k in keys])
+        done = np.flatnonzero((values != values[-1]).any(axis=1))  # the last group may go on
+        if len(done):
+            yield table.slice(0, done[-1] + 1)
+            held = table.slice(done[-1] + 1).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.buffers import flat_bytes, mixed, random_words, slices
+from shoplens.llm.buffers import flat_bytes, mixed, random_words, slices, whole_groups
 from shoplens.llm.shared import documents, stored
 
 LENGTH, ANCHOR = 400, 32
@@ -158,18 +158,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = pa.array([x if f else None for x, f in zip(passages, first)], pa.binary())
         return pa.RecordBatch.from_arrays([*own, kept, pa.array(spans, kind)], ["doc_id", "place", "anchor", "passage", "spans"])
 
-    held: pa.Table | None = None
-    for batch in batches:
-        held = pa.concat_tables([held, pa.table(batch)]) if held else pa.table(batch)
-        if held.num_rows >= TOGETHER:
-            # The last group may go on.
-            keys = np.column_stack([held[c].to_numpy() for c in ("anchor", "split")])
-            done = np.flatnonzero((keys != keys[-1]).any(axis=1))
-            if len(done):
-                yield judged(held.slice(0, done[-1] + 1))
-                held = held.slice(done[-1] + 1)
-    if held:
-        yield judged(held)
+    for rows in whole_groups(batches, ["anchor", "split"], TOGETHER):
+        yield judged(rows)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
