@@ -32,8 +32,7 @@ STATISTICS = ("words", "word_length", "distinct_words", "capitals", "digits", "s
 def text_statistics(text: Column) -> Column:
     """The ``STATISTICS`` of a whole text as an array; a null text counts as empty.
 
-    Shares are of the text's characters or words. (Spark would compute the fields of a struct
-    anew for every rule that reads them, but not the elements of an array.)
+    Shares are of the text's characters or words.
     """
     text = F.coalesce(text, F.lit(""))
     chars = F.greatest(F.length(text), F.lit(1))
@@ -163,9 +162,9 @@ def quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> R
 
 def with_score(docs: DataFrame, model: RuleModel, name: str = "score") -> DataFrame:
     """All rows with the further column ``score``, from 0 to 1; a null text counts as empty."""
-    statistics = free_name(docs, "statistics")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.withColumn(statistics, text_statistics(F.col("text"))).select(*columns, model.score(F.col(statistics)).alias(name))
+    # The function's argument stands for the statistics, so a filter on the score computes them once too.
+    scores = F.transform(F.array(text_statistics(F.col("text"))), model.score)
+    return docs.select(*[F.col(f"`{c}`") for c in docs.columns], scores[0].alias(name))
 
 
 def keep_good(docs: DataFrame, model: RuleModel, least: float = 0.5) -> DataFrame:
