@@ -180,13 +180,31 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["doc_id", "n_bytes", "removed", "kept"])
 
 
+def _closer_groups(passages: DataFrame, step: int) -> DataFrame:
+    """Passages of crowded anchors, regrouped by more of their text.
+
+    All windows that begin within ``step`` bytes of each other share ``LENGTH - step`` bytes. So
+    passages with an equal window agree in one of these shared parts, and meet there. At a step
+    of 1 only one byte is left to differ, so the groups are certain to shrink.
+    """
+    begins = range(0, BEFORE, step)
+    parts = []
+    for begin in begins:
+        last = min(begin + step, BEFORE)
+        part = F.substring("passage", last + 1, begin + LENGTH - last)
+        parts.append(F.when(F.octet_length("passage") >= begin + LENGTH, F.xxhash64("anchor", F.lit(begin), part)))
+    keyed = passages.select("doc_id", "place", F.explode(F.array_distinct(F.array_compact(F.array(*parts)))).alias("anchor"))
+    shared = keyed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    return passages.drop("anchor").join(keyed.join(shared, "anchor", "left_semi").distinct(), ["doc_id", "place"]).select("doc_id", "place", "anchor", "passage")
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``removed`` (begin and end of each run of
     removed bytes) and ``kept`` (the bytes left, which can begin or end within a character).
 
     A null text is empty. Documents that equal another, of 400 bytes or more, go as a whole; one
     of them is compared with the rest. An anchor shared by very many passages is compared in
-    parts first, and the first passage of each different window goes on to the next comparison.
+    parts first; the first passage of each different window then meets those that share more with it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     long = texts.filter(F.octet_length("text") >= LENGTH)
@@ -205,7 +223,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     span = F.struct(F.greatest(F.col("place") - BEFORE, F.lit(0)).alias("begin"), (F.col("place") + LENGTH).alias("end"))
     sizes = long.select("doc_id", F.octet_length("text").cast("long").alias("size"))
     spans = [passages.filter("passage is null").join(sizes, "doc_id").select("doc_id", F.struct(span["begin"].alias("begin"), F.least(span["end"], "size").alias("end")).alias("span"))]
-    left = passages.filter("passage is not null")
+    left, step = passages.filter("passage is not null"), 46
     while True:
         splits = left.groupBy("anchor").agg(F.ceil(F.count("*") / TOGETHER).alias("splits"))
         most = splits.agg(F.max("splits")).first()[0] or 0
@@ -221,7 +239,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         spans.append(compared.select("doc_id", F.explode("spans").alias("span")))
         if most <= 1:
             break
-        left = compared.filter("passage is not null").join(splits.filter("splits > 1"), "anchor", "left_semi").drop("spans")
+        crowded = compared.filter("passage is not null").join(splits.filter("splits > 1"), "anchor", "left_semi").drop("spans")
+        left = stored(_closer_groups(crowded, step), "passages")
+        step = max(1, step // 10)
 
     every = spans[0]
     for x in spans[1:]:
