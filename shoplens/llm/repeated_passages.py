@@ -31,7 +31,7 @@ BEFORE = LENGTH - ANCHOR
 WIDTH = BEFORE + LENGTH
 ENDED = 0xFF  # never a byte of UTF-8 text
 PLACES = random_words(31, ANCHOR // 8)
-# Passages sorted together; an anchor with more of them is split and brought together later.
+# Passages sorted together; an anchor with more of them has its windows counted instead.
 TOGETHER = 20_000
 
 
@@ -100,16 +100,15 @@ def _passages(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["doc_id", "place", "anchor", "passage"])
 
 
-def repeated_windows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeated_windows(columns: np.ndarray) -> np.ndarray:
     """Which 400-byte windows of aligned texts occur in another of them.
 
     ``columns``: one row for each place, one column for each text. Returns for each window and
-    text whether it is repeated, and for each text whether it holds the first of some window.
+    text whether it is repeated.
     """
     width, count = columns.shape
     order, since = np.arange(count), np.zeros(count + 1, np.int64)
     repeated = np.zeros((width - LENGTH + 1, count), bool)
-    first = np.zeros(count, bool)
     for place in range(width):
         symbols = columns[place][order]
         turn = np.argsort(symbols, kind="stable")
@@ -130,17 +129,16 @@ def repeated_windows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if place >= LENGTH - 1:
             like_last = now <= place + 1 - LENGTH
             repeated[place - LENGTH + 1, order] = like_last | np.append(like_last[1:], False)
-            first[order[~like_last]] = True
-    return repeated, first
+    return repeated
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare passages that arrive sorted by ``anchor`` and ``split``, many groups at a time."""
+    """Compare passages that arrive sorted by ``anchor``, many groups at a time."""
 
     def judged(rows: pa.Table) -> pa.RecordBatch:
         passages = rows["passage"].to_pylist()
         texts = np.frombuffer(b"".join(x.ljust(WIDTH, b"\xff") for x in passages), np.uint8).reshape(-1, WIDTH)
-        repeated, first = repeated_windows(np.ascontiguousarray(texts.T))
+        repeated = repeated_windows(np.ascontiguousarray(texts.T))
         # A window that leaves the document isn't one.
         ended = np.array([len(x) for x in passages])
         begun = (texts == ENDED)[:, :BEFORE].sum(axis=1)
@@ -154,11 +152,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, x, y in zip(row.tolist(), (base + begin).tolist(), (base + end).tolist()):
             spans[k].append({"begin": x, "end": y})
         kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
-        own = [rows[c].combine_chunks() for c in ("doc_id", "place", "anchor")]
-        kept = pa.array([x if f else None for x, f in zip(passages, first)], pa.binary())
-        return pa.RecordBatch.from_arrays([*own, kept, pa.array(spans, kind)], ["doc_id", "place", "anchor", "passage", "spans"])
+        return pa.RecordBatch.from_arrays([rows["doc_id"].combine_chunks(), pa.array(spans, kind)], ["doc_id", "spans"])
 
-    for rows in whole_groups(batches, ["anchor", "split"], TOGETHER):
+    for rows in whole_groups(batches, ["anchor"], TOGETHER):
         yield judged(rows)
 
 
@@ -180,22 +176,23 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def _closer_groups(passages: DataFrame, step: int) -> DataFrame:
-    """Passages of crowded anchors, regrouped by more of their text.
+def _crowded_spans(passages: DataFrame) -> DataFrame:
+    """Repeated windows of anchors with very many passages, found by counting every window by itself.
 
-    All windows that begin within ``step`` bytes of each other share ``LENGTH - step`` bytes. So
-    passages with an equal window agree in one of these shared parts, and meet there. At a step
-    of 1 only one byte is left to differ, so the groups are certain to shrink.
+    This spreads one common anchor over all tasks. Windows are told apart by 96 bits of hashes.
     """
-    begins = range(0, BEFORE, step)
-    parts = []
-    for begin in begins:
-        last = min(begin + step, BEFORE)
-        part = F.substring("passage", last + 1, begin + LENGTH - last)
-        parts.append(F.when(F.octet_length("passage") >= begin + LENGTH, F.xxhash64("anchor", F.lit(begin), part)))
-    keyed = passages.select("doc_id", "place", F.explode(F.array_distinct(F.array_compact(F.array(*parts)))).alias("anchor"))
-    shared = keyed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    return passages.drop("anchor").join(keyed.join(shared, "anchor", "left_semi").distinct(), ["doc_id", "place"]).select("doc_id", "place", "anchor", "passage")
+    window = lambda begin: F.substring(F.col("passage"), begin + 1, F.lit(LENGTH))
+    hashed = F.transform(F.sequence(F.lit(0), F.octet_length("passage") - LENGTH), lambda x: F.struct(x.alias("begin"), F.xxhash64(window(x)).alias("h1"), F.hash(window(x)).alias("h2"), F.substring(F.col("passage"), x + 1, F.lit(1)).alias("opens")))
+    windows = (
+        passages.filter(F.octet_length("passage") >= LENGTH)
+        .select("doc_id", "place", F.explode(hashed).alias("w"))
+        .filter(F.col("w.opens") != F.lit(bytes([ENDED])))
+        .select("doc_id", (F.col("place") - BEFORE + F.col("w.begin")).alias("begin"), "w.h1", "w.h2")
+    )
+    # A window around two anchors is listed twice, but begins at one place.
+    place = F.struct("doc_id", "begin")
+    repeated = windows.groupBy("h1", "h2").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b")
+    return windows.join(repeated, ["h1", "h2"], "left_semi").select("doc_id", F.struct("begin", (F.col("begin") + LENGTH).alias("end")).alias("span"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -203,8 +200,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     removed bytes) and ``kept`` (the bytes left, which can begin or end within a character).
 
     A null text is empty. Documents that equal another, of 400 bytes or more, go as a whole; one
-    of them is compared with the rest. An anchor shared by very many passages is compared in
-    parts first; the first passage of each different window then meets those that share more with it.
+    of them is compared with the rest.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     long = texts.filter(F.octet_length("text") >= LENGTH)
@@ -223,25 +219,17 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     span = F.struct(F.greatest(F.col("place") - BEFORE, F.lit(0)).alias("begin"), (F.col("place") + LENGTH).alias("end"))
     sizes = long.select("doc_id", F.octet_length("text").cast("long").alias("size"))
     spans = [passages.filter("passage is null").join(sizes, "doc_id").select("doc_id", F.struct(span["begin"].alias("begin"), F.least(span["end"], "size").alias("end")).alias("span"))]
-    left, step = passages.filter("passage is not null"), 46
-    while True:
-        splits = left.groupBy("anchor").agg(F.ceil(F.count("*") / TOGETHER).alias("splits"))
-        most = splits.agg(F.max("splits")).first()[0] or 0
-        placed = left.join(splits.filter("splits > 1"), "anchor", "left").select(
-            "doc_id", "place", "anchor", "passage", F.pmod(F.xxhash64("doc_id", "place"), F.coalesce("splits", F.lit(1))).alias("split")
-        )
-        compared = stored(
-            placed.repartition("anchor", "split")
-            .sortWithinPartitions("anchor", "split")
-            .mapInArrow(_compare, "doc_id long, place long, anchor long, passage binary, spans array<struct<begin:long,end:long>>"),
-            "compared",
-        )
-        spans.append(compared.select("doc_id", F.explode("spans").alias("span")))
-        if most <= 1:
-            break
-        crowded = compared.filter("passage is not null").join(splits.filter("splits > 1"), "anchor", "left_semi").drop("spans")
-        left = stored(_closer_groups(crowded, step), "passages")
-        step = max(1, step // 10)
+    left = passages.filter("passage is not null")
+    crowded = stored(left.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > TOGETHER), "crowded")
+    compared = (
+        left.join(crowded, "anchor", "left_anti")
+        .select("doc_id", "place", "anchor", "passage")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(_compare, "doc_id long, spans array<struct<begin:long,end:long>>")
+    )
+    spans.append(compared.select("doc_id", F.explode("spans").alias("span")))
+    spans.append(_crowded_spans(left.join(crowded, "anchor", "left_semi")))
 
     every = spans[0]
     for x in spans[1:]:
