@@ -51,7 +51,7 @@ def with_fingerprint(texts: DataFrame, text: str = "text") -> DataFrame:
     Rows that are equal become one. A text without words has all bits 0.
     """
     keys = [c for c in texts.columns if c != text]
-    terms = texts.select(*keys, F.explode_outer(term_hashes(F.col(text))).alias("t")).select(*keys, "t", F.xxhash64("t").alias("u"))
+    terms = texts.select(*keys, F.explode_outer(term_hashes(F.col(text))).alias("t")).select(*keys, "t", F.when(F.col("t").isNotNull(), F.xxhash64("t")).alias("u"))
     # Two 32-bit counters share a number: bit i in the lower half, bit i + 32 in the upper.
     pair = F.lit(1 + (1 << 32))
     votes = [F.coalesce(F.sum(F.shiftrightunsigned(h, i).bitwiseAND(pair)), F.lit(0)).alias(f"{h}{i}") for h in "tu" for i in range(32)]

@@ -134,7 +134,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken."""
-    copies = mix(docs, weights, most).select(F.struct("doc_id", "source").alias("of_unit"), F.col("copies").alias("copies_taken"))
+    copies = mix(docs, weights, most).filter("copies > 0").select(F.struct("doc_id", "source").alias("of_unit"), F.col("copies").alias("copies_taken"))
     same = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"))
     return (
         docs.join(copies, same.eqNullSafe(F.col("of_unit")))
