@@ -1,6 +1,5 @@
 """Reusable DataFrame operators of storefront analytics.
 
-Each operator takes and returns DataFrames, runs no Spark action of its own (except
-the bounded size checks in :mod:`shoplens.operators.joins`) and holds no shop-specific
-literal: dates, URLs, channels and products are passed in by the reports.
+Each operator takes and returns DataFrames, runs no Spark action of its own and holds no
+shop-specific literal: dates, URLs, channels and products are passed in by the reports.
 """

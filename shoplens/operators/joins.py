@@ -1,44 +1,16 @@
-"""Join helpers that keep the big clickstream tables from shuffling where they need not.
-
-Broadcasting is only ever done behind a measured bound: the candidate side is counted
-(stopping one row past the limit) and broadcast only when it fits. Above the bound
-the ordinary shuffle join is kept, where adaptive execution can still split skewed
-partitions.
-"""
+"""Join helpers for the big clickstream tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Rows above which a side is never broadcast. Keys plus a few narrow columns, so this
-# stays well under the default broadcast size limit of executors.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when df holds at most max_rows rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """df hinted for broadcast when its row count is within max_rows, else df unchanged."""
-    return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def keep_keys(
-    rows: DataFrame,
-    keys: DataFrame,
-    key: str,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def keep_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in keys (a semi join).
 
-    When the key set is small, it is broadcast and the large side is filtered where it
-    is scanned, without any shuffle, so a hot key on the large side costs nothing.
+    Spark picks the join by the sizes it measures while the query runs.
     """
-    wanted = checked_broadcast(keys.select(key).distinct(), max_broadcast_rows)
-    return rows.join(wanted, key, "left_semi")
+    return rows.join(keys.select(key), key, "left_semi")
 
 
 def single_value(one_row: DataFrame, col: str | None = None) -> Column:

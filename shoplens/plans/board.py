@@ -178,7 +178,6 @@ def mid_course_report(
 
 def final_report(t: ShopTables, store: TableStore) -> DataFrame:
     """Write every analysis of the final report; one row per table written."""
-    spark = t.spark
     counts: dict[str, int] = {}
     first = _stage(store, {
         "quarterly_volume": lambda: traffic.quarterly_volume(t),
@@ -191,18 +190,10 @@ def final_report(t: ShopTables, store: TableStore) -> DataFrame:
         "primary_product_orders": lambda: products.primary_product_orders(t),
     }, counts)
 
-    # The stored intermediates are read back as named views.
-    first["product_page_views"].createOrReplaceTempView("products_pageviews2")
-    first["primary_product_orders"].createOrReplaceTempView("primary_products")
+    # Later analyses start from the stored intermediates.
     _stage(store, {
-        "monthly_product_clickthrough": lambda: products.product_clickthrough_from(
-            spark.table("products_pageviews2"), t
-        ),
-        "cross_sell_pairs": lambda: products.cross_sell_pairs_from(spark.table("primary_products"), t),
-        "cross_sell_matrix": lambda: products.cross_sell_matrix_from(spark.table("primary_products"), t),
+        "monthly_product_clickthrough": lambda: products.product_clickthrough_from(first["product_page_views"], t),
+        "cross_sell_pairs": lambda: products.cross_sell_pairs_from(first["primary_product_orders"], t),
+        "cross_sell_matrix": lambda: products.cross_sell_matrix_from(first["primary_product_orders"], t),
     }, counts)
-
-    # Dropping an intermediate view that is not there is not an error.
-    for view in ("products_pageviews", "products_pageviews1", "products_pageviews2", "primary_products"):
-        spark.catalog.dropTempView(view)
     return _summary(t, FINAL, counts)

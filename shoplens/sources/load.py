@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.joins import checked_broadcast
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import SCHEMAS, read_table, table_path
 
@@ -50,7 +49,7 @@ def tag_rows(raw: DataFrame) -> DataFrame:
         keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
         .select(key, F.lit("conflicting key").alias("reason"))
     )
-    tagged = keyed.join(checked_broadcast(conflicting), key, "left")
+    tagged = keyed.join(conflicting, key, "left")
     null_key = distinct.filter(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
     return tagged.unionByName(null_key)
 

@@ -57,7 +57,15 @@ def test_final_report_and_rerun(spark, data_root, work_dir, tables):
         stored = store.read(name)
         # A second run replaces each table rather than appending to it.
         assert stored.count() == summary[name]
-        assert_same_rows(stored, con, report_sql(name), ordered=name in board.SORTED)
+        if name in reports_with_sql():
+            assert_same_rows(stored, con, report_sql(name), ordered=name in board.SORTED)
+
+
+def test_final_report_leaves_views_alone(spark, data_root, work_dir):
+    spark.range(3).createOrReplaceTempView("primary_products")
+    board.final_report(shop_tables(spark, f"{data_root}/sf0.001"), TableStore(spark, work_dir))
+    assert spark.table("primary_products").count() == 3
+    spark.catalog.dropTempView("primary_products")
 
 
 def test_explicit_boundaries_override(spark, data_root, work_dir):

@@ -104,6 +104,17 @@ def test_traffic(spark, shop):
     assert (2015, 1, None, None, None, None, None) in _rows(jobs.quarterly_channel_conversion(spark, shop))
 
 
+def test_splits_by_campaign_channel_and_product(spark, shop):
+    campaign = jobs.monthly_campaign_split(spark, shop)
+    assert _rows(campaign) == [(2012, 6, 2, 1, 0, 0), (2012, 7, 2, 0, 1, 0), (2012, 10, 1, 1, 0, 0)]
+    # June: two gsearch; July: three; October: one gsearch and one bsearch.
+    assert [r[:4] for r in _rows(jobs.monthly_channel_sessions(spark, shop))] == [(2012, 6, 2, 0), (2012, 7, 3, 0), (2012, 10, 1, 1)]
+    margin = {tuple(r)[:2]: r.asDict() for r in jobs.monthly_product_margin(spark, shop).collect()}
+    # December 2014: items at 50, 45, 30 and 60, which cost 20, 15, 10 and 22.
+    assert {Decimal("185.00"), Decimal("118.00")} <= set(margin[2014, 12].values())
+    assert {Decimal("50.00"), Decimal("30.00")} <= set(margin[2012, 6].values())
+
+
 def test_landing_test(spark, shop):
     assert _one(jobs.first_test_pageview(spark, shop)) == (21,)
     assert _one(jobs.last_control_session(spark, shop)) == (3,)

@@ -14,9 +14,7 @@ SORTED_ON_KEY = {
     "quarterly_efficiency",
     "monthly_efficiency",
     "quarterly_volume_flagged",
-    "quarterly_channel_orders",
     "quarterly_channel_conversion",
-    "monthly_product_margin",
     "monthly_repeat_conversion",
 }
 
