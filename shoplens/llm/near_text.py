@@ -13,10 +13,11 @@ Knudsen and Thorup: Fast Similarity Sketching, 2017.)
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.buffers import flat_bytes, mixed, random_words, run_hashes, slices
@@ -27,7 +28,11 @@ WORDS = 5
 PERCENT = 75
 # 40 bands of 5 places find all but 1 in 50,000 pairs at a similarity of 0.75.
 BANDS, ROWS = 40, 5
-BINS = BANDS * ROWS
+# The bands take the first 200 places. The share of all places that agree tells how similar two sets are.
+BINS = 400
+# Two bits of each place are compared. At a similarity of 0.75, 75 of 400 places differ there on
+# average, and more than this in 1 of 50,000 pairs.
+PLACE_BITS, MOST_DIFFERENT = 2, 108
 
 _separates = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BYTE_VALUES = random_words(21, 256)
@@ -90,12 +95,26 @@ def sketch(items: np.ndarray, bins: int = BINS) -> np.ndarray:
     return out
 
 
-def band_keys(items: np.ndarray) -> np.ndarray:
-    """One key per band; sets that agree in all places of a band share it."""
-    bands = (sketch(items).reshape(BANDS, ROWS) * BAND_PLACES).sum(axis=1, dtype=np.uint64)
+def band_keys(places: np.ndarray) -> np.ndarray:
+    """One key per band of a sketch; sets that agree in all places of a band share it."""
+    bands = (places[: BANDS * ROWS].reshape(BANDS, ROWS) * BAND_PLACES).sum(axis=1, dtype=np.uint64)
     return mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def place_bits(places: np.ndarray) -> np.ndarray:
+    """The lowest bits of a sketch's places: for every 64 places a word of their first bits, then one of their second."""
+    bits = (places[:, None] >> np.arange(PLACE_BITS, dtype=np.uint64)).astype(np.uint8) & 1
+    words = np.pad(bits, ((0, -len(bits) % 64), (0, 0))).reshape(-1, 64, PLACE_BITS)
+    return np.packbits(words.transpose(0, 2, 1), axis=-1).ravel().view(np.int64)
+
+
+def different_places(x: Column, y: Column) -> Column:
+    """In how many places two rows of ``place_bits`` differ."""
+    words = range(0, -(-BINS // 64) * PLACE_BITS, PLACE_BITS)
+    either = lambda k: reduce(Column.bitwiseOR, [x[k + i].bitwiseXOR(y[k + i]) for i in range(PLACE_BITS)])
+    return reduce(Column.__add__, [F.bit_count(either(k)) for k in words])
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch, "text"):
@@ -103,9 +122,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Two sums over independent hashes name the set.
             first = [int(mixed(x).sum(dtype=np.uint64).view(np.int64)) for x in sets]
             second = [int(mixed(x ^ PLACES[0]).sum(dtype=np.uint64).view(np.int64)) for x in sets]
-            keys = [band_keys(x) if len(x) else None for x in sets]
+            places = [sketch(x) if len(x) else None for x in sets]
             columns = [rows.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(first), pa.array(second)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n", "h1", "h2", "keys"])
+            columns += [pa.array([None if x is None else f(x) for x in places], pa.list_(pa.int64())) for f in (band_keys, place_bits)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "h1", "h2", "keys", "bits"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +156,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without ``doc_id``, are linked with nothing. Rows that share a ``doc_id`` stay or go together.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = stored(texts.mapInArrow(_sketches, "doc_id long, n long, h1 long, h2 long, keys array<long>"), "sketches")
+    found = stored(texts.mapInArrow(_sketches, "doc_id long, n long, h1 long, h2 long, keys array<long>, bits array<long>"), "sketches")
     linked = found.filter("n > 0 and doc_id is not null")
     firsts = linked.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
     classes = stored(linked.select("doc_id", "h1", "h2").join(firsts, ["h1", "h2"]).select("doc_id", "first"), "classes")
@@ -155,19 +175,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(confirmed(pairs, texts), "links")
     parts = connected_components(links)
 
-    # What is in another component than its bucket's head meets the rest of the bucket.
+    # What is in another component than its bucket's head meets the rest of the bucket, where the whole
+    # sketches are alike. Buckets hold many sets that fall short of the similarity; this spares most of them.
+    bits = sets.select("doc_id", "bits").distinct()
     of_doc = parts.select(F.col("id").alias("doc_id"), F.col("component").alias("part"))
     of_head = parts.select(F.col("id").alias("head"), F.col("component").alias("head_part"))
     labelled = (
         buckets.filter("doc_id <> head")
         .join(of_doc, "doc_id", "left")
         .join(of_head, "head", "left")
-        .select("key", "doc_id", "n", F.coalesce("part", "doc_id").alias("part"), F.coalesce("head_part", "head").alias("head_part"))
+        .join(bits, "doc_id")
+        .select("key", "doc_id", "n", "bits", F.coalesce("part", "doc_id").alias("part"), F.coalesce("head_part", "head").alias("head_part"))
     )
-    apart = labelled.filter("part <> head_part").select("key", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("part").alias("x_part"))
+    apart = labelled.filter("part <> head_part").select("key", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("bits").alias("x_bits"), F.col("part").alias("x_part"))
+    alike = different_places(F.col("bits"), F.col("x_bits")) <= MOST_DIFFERENT
     rest = stored(
         apart.join(labelled, "key")
-        .filter((F.col("part") != F.col("x_part")) & close(F.col("n"), F.col("m")))
+        .filter((F.col("part") != F.col("x_part")) & close(F.col("n"), F.col("m")) & alike)
         .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti"),
