@@ -108,6 +108,10 @@ def monthly_product_clickthrough(spark: SparkSession, data_dir: str) -> DataFram
     return products.monthly_product_clickthrough(shop_tables(spark, data_dir))
 
 
+def product_launch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_launch_impact(shop_tables(spark, data_dir))
+
+
 def primary_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.primary_product_orders(shop_tables(spark, data_dir))
 
@@ -224,6 +228,10 @@ def billing_test_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.billing_test_lift(shop_tables(spark, data_dir))
 
 
+def billing_test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.billing_test_significance(shop_tables(spark, data_dir))
+
+
 def billing_version_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.billing_version_monthly(shop_tables(spark, data_dir))
 

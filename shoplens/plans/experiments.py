@@ -10,10 +10,10 @@ form over the test's real window counting each order once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.measures import MONEY_T, money_ratio, period_columns, ts
+from shoplens.functions.measures import MONEY_T, money_ratio, period_columns, rate, ts
 from shoplens.operators.experiments import (
     boundary_id,
     fixed_boundary,
@@ -219,6 +219,45 @@ def _version_sessions(views: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def _views_between(t: ShopTables, start: str, end: str) -> DataFrame:
+    """Billing-page views strictly between two dates."""
+    return _billing_views(t).filter((F.col("created_at") > ts(start)) & (F.col("created_at") < ts(end)))
+
+
+def billing_test_significance(
+    t: ShopTables, start: str = BILLING_TEST_START, end: str = BILLING_TEST_END
+) -> DataFrame:
+    """Share of sessions that buy per billing version during the test, and how sure the difference is.
+
+    ``z_score`` is that of two proportions, positive where the new page sells better. It is
+    NULL if only one version was seen, or if all sessions or none bought.
+    """
+    joined = _version_sessions(_views_between(t, start, end)).join(order_totals(t.orders).select(KEY, "orders"), KEY, "left")
+    versions = joined.groupBy("billing_version_seen").agg(
+        F.count(KEY).alias("sessions"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.count_if(F.col("orders") > 0).alias("buying_sessions"),
+    )
+    # One row per version, so at most two.
+    both = Window.partitionBy()
+
+    def of(version: str, c: str) -> Column:
+        return F.max(F.when(F.col("billing_version_seen") == version, F.col(c))).over(both)
+
+    old, new = of(OLD_BILLING, "sessions"), of(NEW_BILLING, "sessions")
+    old_buying, new_buying = of(OLD_BILLING, "buying_sessions"), of(NEW_BILLING, "buying_sessions")
+    buying = (old_buying + new_buying) / (old + new)
+    deviation = F.sqrt(buying * (1 - buying) * (1 / old + 1 / new))
+    return versions.select(
+        "billing_version_seen",
+        "sessions",
+        "orders",
+        "buying_sessions",
+        rate("buying_sessions", "sessions").alias("buying_rate"),
+        F.try_divide(new_buying / new - old_buying / old, deviation).alias("z_score"),
+    )
+
+
 def billing_revenue_corrected(
     t: ShopTables, start: str = BILLING_TEST_START, end: str = BILLING_TEST_END
 ) -> DataFrame:
@@ -227,10 +266,7 @@ def billing_revenue_corrected(
     Orders are reduced to one row per session before the join, so a session's
     revenue is added once per version it saw, however often it viewed the page.
     """
-    in_test = _billing_views(t).filter(
-        (F.col("created_at") > ts(start)) & (F.col("created_at") < ts(end))
-    )
-    pairs = _version_sessions(in_test)
+    pairs = _version_sessions(_views_between(t, start, end))
     joined = pairs.join(order_totals(t.orders).select(KEY, "revenue"), KEY, "left")
     return (
         joined.groupBy("billing_version_seen")

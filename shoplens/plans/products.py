@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.measures import period_columns, rate, share, ts
+from shoplens.functions.measures import MONEY_T, flag, money_ratio, period_columns, rate, share, ts
 from shoplens.operators.funnels import page_clickthrough
+from shoplens.operators.joins import single_value
 from shoplens.operators.pages import distinct_views
 from shoplens.operators.products import (
     add_ons,
@@ -20,8 +21,8 @@ from shoplens.operators.products import (
     product_margin_trend,
     product_sales,
 )
-from shoplens.operators.traffic import order_totals
-from shoplens.plans.defaults import CROSS_SELL_PRODUCTS, CROSS_SELL_START, PRODUCT_NAMES, PRODUCTS_PAGE
+from shoplens.operators.traffic import order_totals, session_outcomes
+from shoplens.plans.defaults import CROSS_SELL_PRODUCTS, CROSS_SELL_START, PRODUCT_NAMES, PRODUCT_PAGES, PRODUCTS_PAGE
 from shoplens.sources.tables import ShopTables
 
 
@@ -96,6 +97,57 @@ def monthly_product_clickthrough(t: ShopTables) -> DataFrame:
     return product_clickthrough_from(product_page_views(t), t)
 
 
+def product_launch_impact(t: ShopTables) -> DataFrame:
+    """Monthly sessions, visits to the product's page, orders and revenue, before and after each launch.
+
+    Every session counts for every product. Sessions are first added up by month and by the
+    launches that lie behind them, so only those few sums are repeated for each product.
+    """
+    listed = t.products.select("product_id", "product_name", F.col("created_at").alias("launched_at")).distinct()
+    launches = single_value(t.products.agg(F.collect_set("created_at")))
+    pages = dict(zip(PRODUCT_NAMES.values(), PRODUCT_PAGES))
+    seen = (
+        t.pageviews.filter(F.col("pageview_url").isin(*PRODUCT_PAGES) & F.col("website_session_id").isNotNull())
+        .groupBy("website_session_id")
+        .agg(*[F.max(flag(F.col("pageview_url") == page)).alias(f"saw_{product}") for product, page in pages.items()])
+    )
+    sums = (
+        session_outcomes(t.sessions, t.orders)
+        .join(seen, "website_session_id", "left")
+        .withColumn("launches", launches)
+        .withColumn("launched", F.size(F.filter("launches", lambda at: at <= F.col("created_at"))))
+        .groupBy(*period_columns("created_at", "month"), "launched")
+        .agg(
+            F.min("created_at").alias("began_at"),
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").cast(MONEY_T).alias("revenue"),
+            *[F.coalesce(F.sum(f"saw_{product}"), F.lit(0)).alias(f"saw_{product}") for product in pages],
+        )
+    )
+    # One entry per month, and one more for each launch within a month.
+    months = single_value(sums.agg(F.collect_list(F.struct(*sums.columns))))
+    visits = F.coalesce(*[F.when(F.col("product_id") == product, F.col(f"saw_{product}")) for product in pages])
+    return (
+        listed.withColumn("months", months)
+        .select("product_id", "product_name", "launched_at", F.inline("months"))
+        .withColumn("period", F.when(F.col("began_at") < F.col("launched_at"), "before").otherwise("after"))
+        .groupBy("product_id", "product_name", "yr", "mth", "period")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.sum(visits).alias("sessions_to_product_page"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").cast(MONEY_T).alias("revenue"),
+        )
+        .select(
+            "product_id", "product_name", "yr", "mth", "period", "sessions", "sessions_to_product_page", "orders",
+            rate("orders", "sessions").alias("conversion_rate"),
+            "revenue",
+            money_ratio("revenue", "sessions").alias("revenue_per_session"),
+        )
+    )
+
+
 def primary_product_orders(t: ShopTables, since: str = CROSS_SELL_START) -> DataFrame:
     """Orders placed after a date, with their lead product."""
     return t.orders.filter(F.col("created_at") > ts(since)).select(
