@@ -7,9 +7,6 @@ collect or write it.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import board, estimates, experiments, funnels, products, summary, traffic
@@ -20,8 +17,18 @@ from shoplens.sources.tables import shop_tables, table_path
 from shoplens.streaming import jobs as streams
 
 
+def _kept(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """The rows written to the shared store under ``name``, as read back from there."""
+    store = TableStore(spark, job_root(spark, name, data_dir))
+    store.write(name, rows)
+    return store.read(name)
+
+
 def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.session_outcomes(shop_tables(spark, data_dir))
+    """One row per session, written sorted by session id so that a lookup by id reads few files."""
+    rows = traffic.session_outcomes(shop_tables(spark, data_dir))
+    key = "website_session_id"
+    return _kept(spark, data_dir, "session_outcomes", rows.repartitionByRange(key).sortWithinPartitions(key))
 
 
 def session_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +108,12 @@ def quarterly_product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_page_views(shop_tables(spark, data_dir))
+    """Views of the products page, stored for the reports built on them."""
+    return _kept(spark, data_dir, "product_page_views", products.product_page_views(shop_tables(spark, data_dir)))
 
 
 def monthly_product_clickthrough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.monthly_product_clickthrough(shop_tables(spark, data_dir))
+    return products.product_clickthrough_from(product_page_views(spark, data_dir), shop_tables(spark, data_dir))
 
 
 def product_launch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +121,16 @@ def product_launch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.primary_product_orders(shop_tables(spark, data_dir))
+    """Recent orders with their lead product, stored for the cross-sell reports."""
+    return _kept(spark, data_dir, "primary_product_orders", products.primary_product_orders(shop_tables(spark, data_dir)))
 
 
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.cross_sell_pairs(shop_tables(spark, data_dir))
+    return products.cross_sell_pairs_from(primary_product_orders(spark, data_dir), shop_tables(spark, data_dir))
 
 
 def cross_sell_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.cross_sell_matrix(shop_tables(spark, data_dir))
+    return products.cross_sell_matrix_from(primary_product_orders(spark, data_dir), shop_tables(spark, data_dir))
 
 
 def quarterly_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,16 +282,16 @@ def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_quarterly_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read sessions and orders as streams into fresh state; return the quarterly figures."""
-    root = os.path.join(job_root(spark, "streaming_quarterly_efficiency", data_dir), uuid.uuid4().hex)
+    """Read what is new in sessions and orders as streams; return the quarterly figures over all of it."""
+    root = job_root(spark, "streaming_quarterly_efficiency", data_dir)
     return streams.streaming_quarterly_efficiency(
         spark, table_path(data_dir, "website_sessions"), table_path(data_dir, "shop_orders"), root
     )
 
 
 def streaming_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read pageviews as a stream into fresh state; return monthly views and sessions per page."""
-    root = os.path.join(job_root(spark, "streaming_page_views", data_dir), uuid.uuid4().hex)
+    """Read what is new in the pageviews as a stream; return monthly views and sessions per page over all of it."""
+    root = job_root(spark, "streaming_page_views", data_dir)
     return streams.streaming_page_views(spark, table_path(data_dir, "website_pageviews"), root)
 
 

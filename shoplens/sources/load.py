@@ -6,11 +6,9 @@ key (the first column) is NULL, or whose key appears on more than one distinct r
 go to a quarantine table with the reason; the rest are written as the clean table,
 whose keys are then unique and never NULL. Values are kept exactly as read.
 
-Every step is a distributed aggregate or join: copies are collapsed by a hash
-aggregate over all columns (partially aggregated in the map tasks, so a row
-delivered many times costs little), and conflicting keys are found by counting
-distinct rows per key, then marked with a join in which the small set of
-conflicting keys is broadcast when its measured size allows.
+A raw table is read once. Copies are collapsed by a hash aggregate over all columns
+(partially aggregated in the map tasks, so a row delivered many times costs little),
+and conflicting keys are found by counting the distinct rows of each key in a window.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,22 +40,12 @@ def tag_rows(raw: DataFrame) -> DataFrame:
     The first column is the key. ``reason`` is NULL for a clean row, ``null key`` or
     ``conflicting key`` for a quarantined one.
     """
-    key = raw.columns[0]
+    key = F.col(raw.columns[0])
     distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    keyed = distinct.filter(F.col(key).isNotNull())
-    conflicting = (
-        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        .select(key, F.lit("conflicting key").alias("reason"))
-    )
-    tagged = keyed.join(conflicting, key, "left")
-    null_key = distinct.filter(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
-    return tagged.unionByName(null_key)
-
-
-def split_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with a ``reason``) of one raw table."""
-    tagged = tag_rows(raw)
-    return _clean(tagged, raw.columns), _quarantined(tagged, raw.columns)
+    # Rows without a key are spread by their other values, as there may be many.
+    same_key = Window.partitionBy(key, F.when(key.isNull(), F.xxhash64(*raw.columns)))
+    reason = F.when(key.isNull(), "null key").when(F.count(F.lit(1)).over(same_key) > 1, "conflicting key")
+    return distinct.withColumn("reason", reason)
 
 
 def _clean(tagged: DataFrame, cols: list[str]) -> DataFrame:
@@ -82,8 +70,11 @@ def load_table(spark: SparkSession, data_dir: str, store: TableStore, name: str)
     raw = read_table(spark, table_path(data_dir, name), name)
     tagged = tag_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write(name, _clean(tagged, raw.columns))
-        store.write(f"{name}_quarantine", _quarantined(tagged, raw.columns))
+        # Committed together: a reader never sees one without the other.
+        store.commit(
+            store.stage(name, _clean(tagged, raw.columns))
+            + store.stage(f"{name}_quarantine", _quarantined(tagged, raw.columns))
+        )
         totals = tagged.agg(
             F.sum("copies").alias("read"),
             F.count_if(F.col("reason").isNotNull()).alias("quarantined"),

@@ -104,14 +104,18 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one stored table, failing on a schema that differs from the declared one."""
+def declared_columns(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a table, failing if one is missing or of another type."""
     declared = SCHEMAS[name]
-    df = spark.read.parquet(path)
     check_schema(name, df.schema, declared)
     return df.select(*[f.name for f in declared.fields])
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one stored table, failing on a schema that differs from the declared one."""
+    return declared_columns(spark.read.parquet(path), name)
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """The shop's raw tables as lazy DataFrames."""
@@ -127,6 +131,11 @@ class ShopTables:
         return self.sessions.sparkSession
 
 
+def catalog_tables(spark: SparkSession, database: str) -> ShopTables:
+    """Open the five tables of a catalog database, which may be partitioned or of any format."""
+    return ShopTables(*[declared_columns(spark.table(f"{database}.{name}"), name) for name in SCHEMAS])
+
+
 def shop_tables(spark: SparkSession, data_dir: str) -> ShopTables:
     """Open the five tables stored as ``<data_dir>/<table>.parquet``."""
     return ShopTables(

@@ -1,29 +1,28 @@
 """A stored table that keeps one row per key, merged batch by batch.
 
-Rows are stored in parts by key range (``bucket``). Merging a batch reads only the
-parts its keys fall in, keeps the first copy of every key, and commits the new
-part versions together with the batch record, so a replayed batch changes
-nothing and a copy arriving much later than the first is still dropped. No state
-grows in memory: the set of seen keys lives in the store's Parquet files.
+Rows are stored in parts by key range and batch. Merging a batch reads only the keys of
+the ranges it falls in and appends the rows whose key isn't stored yet; nothing stored is
+written again. So a replayed batch changes nothing, and a copy arriving much later than
+the first is still dropped. No state grows in memory: the seen keys live in the store's
+Parquet files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.sources.store import TableStore
 
-BATCHES_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
-
 
 class DedupedTable:
     """Rows of ``schema`` stored once per ``key`` in ``store`` under ``name``."""
 
     def __init__(self, store: TableStore, name: str, schema: T.StructType, key: str, bucket_ids: int):
         self.store = store
-        self.spark = store.spark
         self.name = name
         self.schema = schema
         self.key = key
@@ -32,32 +31,19 @@ class DedupedTable:
     def _bucket(self) -> Column:
         return F.floor(F.col(self.key) / F.lit(self.bucket_ids)).cast("long").cast("string")
 
-    def _batches_name(self) -> str:
-        return f"{self.name}_batches"
-
-    def merged_batches(self) -> set[int]:
-        return {r.batch_id for r in self.store.read(self._batches_name(), BATCHES_SCHEMA).collect()}
-
-    def merge(self, batch_id: int, rows: DataFrame) -> bool:
-        """Merge one batch of rows; False (and nothing done) when it was merged before."""
-        if batch_id in self.merged_batches():
-            return False
+    def merge(self, rows: DataFrame) -> None:
+        """Append the rows whose key isn't stored yet, once each. Rows without a key are left out."""
         cols = self.schema.fieldNames()
-        new = rows.select(*cols).filter(F.col(self.key).isNotNull()).withColumn("bucket", self._bucket())
-        touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
-        records = []
-        if touched:
-            old = self.store.read(self.name, self.schema, touched).withColumn("bucket", self._bucket())
-            # Stored rows come first, so a key already kept keeps its stored row.
-            ranked = old.withColumn("_new", F.lit(1)).unionByName(new.withColumn("_new", F.lit(2)))
-            kept = ranked.groupBy(self.key).agg(
-                F.min_by(F.struct(*[c for c in cols if c != self.key], "bucket"), "_new").alias("r")
-            ).select(self.key, "r.*")
-            records += self.store.stage_parts(self.name, kept.select(*cols, "bucket"), "bucket", touched)
-        row = self.spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
-        records += self.store.stage(self._batches_name(), row, str(batch_id))
-        self.store.commit(records)
-        return True
+        new = rows.select(*cols).filter(F.col(self.key).isNotNull())
+        touched = {r.bucket for r in new.select(self._bucket().alias("bucket")).distinct().collect()}
+        if not touched:
+            return
+        stored = [p for p in self.store.latest_versions(self.name) if p.rsplit("-", 1)[0] in touched]
+        known = self.store.read(self.name, self.schema, stored).select(self.key)
+        batch = f"-{uuid.uuid4().hex}"
+        fresh = new.dropDuplicates([self.key]).join(known, self.key, "left_anti")
+        parts = fresh.select(*cols, F.concat(self._bucket(), F.lit(batch)).alias("bucket"))
+        self.store.commit(self.store.stage_parts(self.name, parts, "bucket", [b + batch for b in sorted(touched)]))
 
     def read(self) -> DataFrame:
         return self.store.read(self.name, self.schema)

@@ -1,12 +1,11 @@
 """Structured Streaming jobs over the shop's tables read as unbounded file streams.
 
-Both jobs hand each micro-batch to an idempotent merge (``foreachBatch``) keyed by
-the micro-batch id, which Structured Streaming keeps stable across restarts, and
-keep all state in a versioned store under the shared folder. Together with the
-query checkpoint this gives exactly-once results: a restart resumes from saved
-progress, and a micro-batch that was merged before it stopped is skipped. No
-watermark is used and no row is dropped for lateness: state is kept per session
-or pageview id in Parquet parts, not in executor memory.
+Both jobs hand each micro-batch to a merge (``foreachBatch``) that keeps every row
+once by its id, and keep all state in a versioned store under the shared folder. A
+restart resumes from the query's checkpoint; a micro-batch that comes again, even
+after the checkpoint was lost, changes nothing. No watermark is used and no row is
+dropped for lateness: state is kept per session or pageview id in Parquet parts, not
+in executor memory.
 """
 
 from __future__ import annotations
@@ -25,21 +24,21 @@ from shoplens.streaming.merge import DEFAULT_BUCKET_IDS, SessionOutcomeMerger
 
 KEY = "website_session_id"
 
-# Files read per micro-batch: one keeps arrival in file order.
-FILES_PER_TRIGGER = 1
+# Files read per micro-batch, oldest first. The result doesn't depend on it.
+FILES_PER_BATCH = 1_000
 
 # Pageview ids per stored part of the deduplicated pageviews.
 PAGEVIEW_BUCKET_IDS = 1 << 23
 
 
-def _stream(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A table read as a file stream with its declared schema, one file per micro-batch.
+def _stream(spark: SparkSession, path: str, name: str, files: int) -> DataFrame:
+    """A table read as a file stream with its declared schema, so many files per micro-batch.
 
     ``path`` may be a folder, a glob, or a single Parquet file. A file source watches
     folders, so a single file is watched through a pattern in its folder that
     matches only that file.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files)
     if path.endswith(".parquet"):
         reader = reader.option("basePath", os.path.dirname(path))
         path = f"{path[:-1]}[{path[-1]}]"
@@ -81,6 +80,7 @@ def stream_session_outcomes(
     state_root: str,
     available_now: bool = True,
     bucket_ids: int = DEFAULT_BUCKET_IDS,
+    files: int = FILES_PER_BATCH,
 ):
     """Start the streaming merge of sessions and orders into stored outcomes.
 
@@ -88,13 +88,13 @@ def stream_session_outcomes(
     checkpoint sees them in a single order of micro-batches. With
     ``available_now`` the call returns once everything present has been merged.
     """
-    sessions = _stream(spark, sessions_path, "website_sessions").select(
+    sessions = _stream(spark, sessions_path, "website_sessions", files).select(
         F.lit("s").alias("kind"),
         KEY, "created_at", "utm_source", "utm_campaign", "http_referer", "device_type",
         F.lit(None).cast("bigint").alias("order_id"),
         F.lit(None).cast("decimal(12,2)").alias("price_usd"),
     )
-    orders = _stream(spark, orders_path, "shop_orders").select(
+    orders = _stream(spark, orders_path, "shop_orders", files).select(
         F.lit("o").alias("kind"),
         KEY,
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
@@ -108,7 +108,6 @@ def stream_session_outcomes(
         batch.persist()
         try:
             merger.merge(
-                batch_id,
                 batch.filter(F.col("kind") == "s").drop("kind", "order_id", "price_usd"),
                 batch.filter(F.col("kind") == "o").select("order_id", KEY, "price_usd"),
             )
@@ -138,6 +137,7 @@ def stream_page_views(
     state_root: str,
     available_now: bool = True,
     bucket_ids: int = PAGEVIEW_BUCKET_IDS,
+    files: int = FILES_PER_BATCH,
 ):
     """Start the streaming merge of pageviews into a store holding each view id once."""
     table = DedupedTable(
@@ -151,12 +151,12 @@ def stream_page_views(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            table.merge(batch_id, batch)
+            table.merge(batch)
         finally:
             batch.unpersist()
 
     query = _run(
-        _stream(spark, pageviews_path, "website_pageviews").writeStream.foreachBatch(merge_batch),
+        _stream(spark, pageviews_path, "website_pageviews", files).writeStream.foreachBatch(merge_batch),
         os.path.join(state_root, "checkpoint"),
         available_now,
     )

@@ -8,17 +8,17 @@ into stored state in a :class:`~shoplens.sources.store.TableStore`:
 * ``orders``: every order received, including those whose session has not come;
 * ``bucket_months``: sessions, orders and revenue per session-id range and month;
 * ``monthly``: the monthly traffic table, the sum of ``bucket_months`` per month;
-* ``batches``: one row per merged batch.
+* ``progress``: one row, the highest session and order id taken from growing tables.
 
 The first three are stored in parts by session-id range (``bucket``). Ids rise
 with arrival, so a batch touches few ranges: those of its sessions and of its
 orders' sessions. Only those parts are read and rewritten; an order waiting for
 its session sits in the part of its session id and is matched when that part is
 next rewritten. Every part version of a batch, the new monthly table and the
-batch record commit together in one append to the store's commit log, so a batch
+progress commit together in one append to the store's commit log, so a batch
 is merged completely or not at all. Sessions and orders are kept once per id, so
-merging a batch again changes nothing, and a stopped run resumes after the last
-committed batch.
+merging a batch again changes nothing, and a stopped run resumes after the ids
+that the last committed batch reached.
 """
 
 from __future__ import annotations
@@ -71,7 +71,10 @@ BUCKET_MONTHS_SCHEMA = T.StructType(
     ]
 )
 
-BATCHES_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+PROGRESS_SCHEMA = T.StructType([T.StructField("last_session_id", T.LongType()), T.StructField("last_order_id", T.LongType())])
+
+# Progress before anything was taken: below every id.
+NOTHING_YET = (-(2**63), -(2**63))
 
 
 class SessionOutcomeMerger:
@@ -85,19 +88,34 @@ class SessionOutcomeMerger:
     def _bucket(self, c: str) -> Column:
         return F.floor(F.col(c) / F.lit(self.bucket_ids)).cast("long").cast("string")
 
-    def merged_batches(self) -> set[int]:
-        """Ids of the batches already merged."""
-        rows = self.store.read("batches", BATCHES_SCHEMA).collect()
-        return {r.batch_id for r in rows}
+    def progress(self) -> tuple[int, int]:
+        """The highest session id and order id that :meth:`merge_through` has reached."""
+        row = self.store.read("progress", PROGRESS_SCHEMA).first()
+        return tuple(row) if row else NOTHING_YET
+
+    def merge_through(self, sessions: DataFrame, orders: DataFrame, session_id: int | None, order_id: int | None) -> bool:
+        """Merge what two growing tables hold beyond the last merge, up to the given ids.
+
+        False, and neither table is read, when both ids were reached before. Rows are taken by
+        their own ids, which rise with arrival; None stands for a table without rows.
+        """
+        done = self.progress()
+        reached = tuple(before if last is None else max(before, last) for before, last in zip(done, (session_id, order_id)))
+        if reached == done:
+            return False
+        arrived = [
+            df.filter((F.col(c) > low) & (F.col(c) <= high))
+            for df, c, low, high in zip((sessions, orders), (KEY, "order_id"), done, reached)
+        ]
+        self.merge(*arrived, reached)
+        return True
 
-    def merge(self, batch_id: int, sessions: DataFrame, orders: DataFrame) -> bool:
-        """Merge one batch; False (and nothing done) when it was merged before.
+    def merge(self, sessions: DataFrame, orders: DataFrame, progress: tuple[int, int] | None = None) -> None:
+        """Merge one batch, and store the progress with it if given.
 
         ``sessions`` has the session table's columns, ``orders`` at least
         ``order_id``, ``website_session_id`` and ``price_usd``.
         """
-        if batch_id in self.merged_batches():
-            return False
         new_sessions = sessions.select(KEY, *SESSION_ATTRS).withColumn("bucket", self._bucket(KEY))
         new_orders = (
             orders.filter(F.col(KEY).isNotNull())
@@ -109,8 +127,8 @@ class SessionOutcomeMerger:
             for r in new_sessions.select("bucket").union(new_orders.select("bucket")).distinct().collect()
         )
         if not touched:
-            self.store.commit(self._batch_record(batch_id))
-            return True
+            self.store.commit(self._stage_progress(progress))
+            return
 
         old_outcomes = self.store.read("outcomes", OUTCOMES_SCHEMA, touched)
         old_orders = self.store.read("orders", ORDERS_SCHEMA, touched)
@@ -160,9 +178,8 @@ class SessionOutcomeMerger:
             all_orders.unpersist()
         staged = {name: version for name, _, version in records}
         records += self._stage_monthly(touched, staged["bucket_months"])
-        records += self._batch_record(batch_id)
+        records += self._stage_progress(progress)
         self.store.commit(records)
-        return True
 
     def _stage_monthly(self, touched: list[str], new_version: str) -> list[tuple[str, str, str]]:
         """The monthly table over every part: untouched parts as stored, touched as staged."""
@@ -187,9 +204,10 @@ class SessionOutcomeMerger:
         )
         return self.store.stage("monthly", monthly)
 
-    def _batch_record(self, batch_id: int) -> list[tuple[str, str, str]]:
-        row = self.spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
-        return self.store.stage("batches", row, str(batch_id))
+    def _stage_progress(self, progress: tuple[int, int] | None) -> list[tuple[str, str, str]]:
+        if progress is None:
+            return []
+        return self.store.stage("progress", self.spark.createDataFrame([progress], PROGRESS_SCHEMA))
 
     def outcomes(self) -> DataFrame:
         """The stored per-session outcomes, every part at its latest version."""

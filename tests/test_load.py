@@ -53,6 +53,21 @@ def test_rerun_replaces_outputs(spark, data_root, work_dir):
     assert store.read("website_pageviews").count() == by_name["website_pageviews"].rows_loaded
 
 
+def test_null_repeated_and_conflicting_keys(spark, work_dir):
+    # Made-up rows: product 1 twice the same, product 2 under two names, two products without an id.
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (2, "c"), (None, "d"), (None, "d"), (None, "e"), (3, None)]
+    spark.createDataFrame(rows, "product_id int, product_name string").selectExpr(
+        "product_id", "TIMESTAMP_NTZ '2012-03-19 08:00:00' AS created_at", "product_name"
+    ).write.parquet(f"{work_dir}/raw/products.parquet")
+    store = TableStore(spark, f"{work_dir}/store")
+    assert load.load_table(spark, f"{work_dir}/raw", store, "products") == ("products", 9, 3, 4, 2)
+    assert {(r.product_id, r.product_name) for r in store.read("products").collect()} == {(1, "a"), (3, None)}
+    held = {(r.product_id, r.product_name, r.reason) for r in store.read("products_quarantine").collect()}
+    assert held == {
+        (2, "b", "conflicting key"), (2, "c", "conflicting key"), (None, "d", "null key"), (None, "e", "null key"),
+    }
+
+
 def test_schema_mismatch_fails(spark, data_root, work_dir):
     src = os.path.join(data_root, "sf0.001", "products.parquet")
     bad = os.path.join(work_dir, "products.parquet")
