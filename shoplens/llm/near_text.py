@@ -28,18 +28,17 @@ WORDS = 5
 PERCENT = 75
 # 40 bands of 5 places find all but 1 in 50,000 pairs at a similarity of 0.75.
 BANDS, ROWS = 40, 5
-# The bands take the first 200 places. The share of all places that agree tells how similar two sets are.
-BINS = 400
-# Two bits of each place are compared. At a similarity of 0.75, 75 of 400 places differ there on
-# average, and more than this in 1 of 50,000 pairs.
-PLACE_BITS, MOST_DIFFERENT = 2, 108
+# Sets that share crowded buckets are told apart by longer sketches, of which two bits a place are
+# compared. At a similarity of 0.75, 300 of 1,600 places differ there on average, and more than
+# this in 1 of 50,000 pairs.
+LONG_BINS, PLACE_BITS, MOST_DIFFERENT = 1600, 2, 364
 
 _separates = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BYTE_VALUES = random_words(21, 256)
 BYTE_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
 BYTE_VALUES[_separates] = 0
 PLACES = random_words(22, WORDS + 1)
-THROWS = random_words(23, 2 * BINS)
+THROWS = random_words(23, 2 * LONG_BINS)
 BAND_PLACES = random_words(24, ROWS)
 NONE = np.uint64(2**64 - 1)
 
@@ -77,7 +76,7 @@ def word_sequences(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def sketch(items: np.ndarray, bins: int = BINS) -> np.ndarray:
+def sketch(items: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
     """The similarity sketch of a set of 64-bit hashes: for each bin the first and least value in it."""
     out = np.full(bins, NONE)
     low = np.uint64(2**40 - 1)
@@ -97,7 +96,7 @@ def sketch(items: np.ndarray, bins: int = BINS) -> np.ndarray:
 
 def band_keys(places: np.ndarray) -> np.ndarray:
     """One key per band of a sketch; sets that agree in all places of a band share it."""
-    bands = (places[: BANDS * ROWS].reshape(BANDS, ROWS) * BAND_PLACES).sum(axis=1, dtype=np.uint64)
+    bands = (places.reshape(BANDS, ROWS) * BAND_PLACES).sum(axis=1, dtype=np.uint64)
     return mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
@@ -110,7 +109,7 @@ def place_bits(places: np.ndarray) -> np.ndarray:
 
 def different_places(x: Column, y: Column) -> Column:
     """In how many places two rows of ``place_bits`` differ."""
-    words = range(0, -(-BINS // 64) * PLACE_BITS, PLACE_BITS)
+    words = range(0, -(-LONG_BINS // 64) * PLACE_BITS, PLACE_BITS)
     either = lambda k: reduce(Column.bitwiseOR, [x[k + i].bitwiseXOR(y[k + i]) for i in range(PLACE_BITS)])
     return reduce(Column.__add__, [F.bit_count(either(k)) for k in words])
 
@@ -122,10 +121,16 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Two sums over independent hashes name the set.
             first = [int(mixed(x).sum(dtype=np.uint64).view(np.int64)) for x in sets]
             second = [int(mixed(x ^ PLACES[0]).sum(dtype=np.uint64).view(np.int64)) for x in sets]
-            places = [sketch(x) if len(x) else None for x in sets]
-            columns = [rows.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(first), pa.array(second)]
-            columns += [pa.array([None if x is None else f(x) for x in places], pa.list_(pa.int64())) for f in (band_keys, place_bits)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "h1", "h2", "keys", "bits"])
+            keys = pa.array([band_keys(sketch(x)) if len(x) else None for x in sets], pa.list_(pa.int64()))
+            columns = [rows.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(first), pa.array(second), keys]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "h1", "h2", "keys"])
+
+
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(batch, "text"):
+            bits = [place_bits(sketch(x, LONG_BINS)) if len(x) else None for x in word_sequences(rows.column("text"))]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "bits"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +161,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without ``doc_id``, are linked with nothing. Rows that share a ``doc_id`` stay or go together.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = stored(texts.mapInArrow(_sketches, "doc_id long, n long, h1 long, h2 long, keys array<long>, bits array<long>"), "sketches")
+    found = stored(texts.mapInArrow(_sketches, "doc_id long, n long, h1 long, h2 long, keys array<long>"), "sketches")
     linked = found.filter("n > 0 and doc_id is not null")
     firsts = linked.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
     classes = stored(linked.select("doc_id", "h1", "h2").join(firsts, ["h1", "h2"]).select("doc_id", "first"), "classes")
@@ -175,23 +180,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(confirmed(pairs, texts), "links")
     parts = connected_components(links)
 
-    # What is in another component than its bucket's head meets the rest of the bucket, where the whole
+    # What is in another component than its bucket's head meets the rest of the bucket, where longer
     # sketches are alike. Buckets hold many sets that fall short of the similarity; this spares most of them.
-    bits = sets.select("doc_id", "bits").distinct()
     of_doc = parts.select(F.col("id").alias("doc_id"), F.col("component").alias("part"))
     of_head = parts.select(F.col("id").alias("head"), F.col("component").alias("head_part"))
     labelled = (
         buckets.filter("doc_id <> head")
         .join(of_doc, "doc_id", "left")
         .join(of_head, "head", "left")
-        .join(bits, "doc_id")
-        .select("key", "doc_id", "n", "bits", F.coalesce("part", "doc_id").alias("part"), F.coalesce("head_part", "head").alias("head_part"))
+        .select("key", "doc_id", "n", F.coalesce("part", "doc_id").alias("part"), F.coalesce("head_part", "head").alias("head_part"))
     )
-    apart = labelled.filter("part <> head_part").select("key", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("bits").alias("x_bits"), F.col("part").alias("x_part"))
+    several = labelled.groupBy("key").agg(F.max(F.col("part") != F.col("head_part")).alias("any"), F.min("part").alias("p"), F.max("part").alias("q"))
+    crowded = stored(labelled.join(several.filter("any and p <> q").select("key"), "key"), "crowded")
+    bits = texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_long_sketches, "doc_id long, bits array<long>")
+    labelled = crowded.join(stored(bits.distinct(), "bits"), "doc_id").join(sets.select("doc_id", "keys").distinct(), "doc_id")
+    apart = labelled.filter("part <> head_part").select("key", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("bits").alias("x_bits"), F.col("part").alias("x_part"), F.col("keys").alias("x_keys"))
     alike = different_places(F.col("bits"), F.col("x_bits")) <= MOST_DIFFERENT
+    # Two sets meet in one of the buckets that they share, and there once.
+    once = ((F.col("part") == F.col("head_part")) | (F.col("x") < F.col("doc_id"))) & (F.array_min(F.array_intersect("keys", "x_keys")) == F.col("key"))
     rest = stored(
         apart.join(labelled, "key")
-        .filter((F.col("part") != F.col("x_part")) & close(F.col("n"), F.col("m")) & alike)
+        .filter((F.col("part") != F.col("x_part")) & close(F.col("n"), F.col("m")) & alike & once)
         .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti"),
