@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.measures import flag, period_columns, rate
 
 
-def page_flags(pageviews: DataFrame, pages: Mapping[str, Column]) -> DataFrame:
-    """Add one 0/1 column per named page predicate; never NULL."""
-    return pageviews.withColumns({name: flag(pred) for name, pred in pages.items()})
-
-
 def session_step_flags(
     pageviews: DataFrame,
     steps: Mapping[str, Column],

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,11 +42,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    return os.path.join(shared_dir(spark), "shoplens", job, uuid.uuid4().hex)
-
-
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """The stable output folder of a job over one input folder, under the shared folder.
 
