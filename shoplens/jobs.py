@@ -1,22 +1,100 @@
 """One job per report: open the stored tables in a folder and return the report.
 
 Each job takes a Spark session and the folder holding ``<table>.parquet`` for the
-shop's tables, and returns a lazy DataFrame; the caller decides whether to show,
-collect or write it.
+shop's tables, or the name of a catalog database that holds them, and returns a lazy
+DataFrame; the caller decides whether to show, collect or write it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import board, estimates, experiments, funnels, products, summary, traffic
+from shoplens.plans import board, estimates, experiments, funnels, products, summary, traffic, visitors
 from shoplens.session import job_root
 from shoplens.sources import load
+from shoplens.sources.catalog import publish_shop as storefront_catalog
+from shoplens.sources.normalize import publish_normalized as storefront_normalized
 from shoplens.sources.store import TableStore
-from shoplens.sources.tables import shop_tables, table_path
+from shoplens.sources.tables import ShopTables, shop_tables, table_path
 from shoplens.streaming import jobs as streams
 
 
+def _report(plan: Callable[[ShopTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The plan as a job over a folder of tables, or over a catalog database given by name."""
+
+    def job(spark: SparkSession, source: str) -> DataFrame:
+        return plan(shop_tables(spark, source))
+
+    job.__name__, job.__doc__ = plan.__name__, plan.__doc__
+    return job
+
+
+session_channels = _report(traffic.session_channels)
+monthly_source_conversion = _report(traffic.monthly_source_conversion)
+monthly_conversion = _report(traffic.monthly_conversion)
+monthly_campaign_split = _report(traffic.monthly_campaign_split)
+monthly_device_split = _report(traffic.monthly_device_split)
+monthly_nonbrand_device_split = _report(traffic.monthly_nonbrand_device_split)
+monthly_channel_sessions = _report(traffic.monthly_channel_sessions)
+traffic_source_profile = _report(traffic.traffic_source_profile)
+quarterly_volume = _report(traffic.quarterly_volume)
+quarterly_efficiency = _report(traffic.quarterly_efficiency)
+monthly_efficiency = _report(traffic.monthly_efficiency)
+quarterly_volume_flagged = _report(traffic.quarterly_volume_flagged)
+quarterly_channel_orders = _report(traffic.quarterly_channel_orders)
+quarterly_channel_conversion = _report(traffic.quarterly_channel_conversion)
+quarterly_channel_scorecard = _report(traffic.quarterly_channel_scorecard)
+quarterly_device_conversion = _report(traffic.quarterly_device_conversion)
+monthly_repeat_conversion = _report(traffic.monthly_repeat_conversion)
+
+monthly_product_margin = _report(products.monthly_product_margin)
+monthly_product_sales = _report(products.monthly_product_sales)
+quarterly_product_margin = _report(products.quarterly_product_margin)
+product_launch_impact = _report(products.product_launch_impact)
+quarterly_cross_sell = _report(products.quarterly_cross_sell)
+monthly_net_margin = _report(products.monthly_net_margin)
+sales_seasonality = _report(products.sales_seasonality)
+
+pageview_step_flags = _report(funnels.pageview_step_flags)
+session_step_flags = _report(funnels.session_step_flags_as_written)
+funnel_step_counts = _report(funnels.funnel_step_counts)
+funnel_click_rates = _report(funnels.funnel_click_rates)
+funnel_step_counts_corrected = _report(funnels.funnel_step_counts_corrected)
+funnel_click_rates_corrected = _report(funnels.funnel_click_rates_corrected)
+session_funnel_flags = _report(funnels.session_funnel_flags)
+landing_pages = _report(funnels.landing_pages)
+landing_page_funnel = _report(funnels.landing_page_funnel)
+landing_page_funnel_rates = _report(funnels.landing_page_funnel_rates)
+landing_page_monthly_conversion = _report(funnels.landing_page_monthly_conversion)
+monthly_page_clickthrough = _report(funnels.monthly_page_clickthrough)
+
+first_test_pageview = _report(experiments.first_test_pageview)
+test_first_pageviews = _report(experiments.test_first_pageviews)
+test_landing_pages = _report(experiments.test_landing_pages)
+test_session_orders = _report(experiments.test_session_orders)
+landing_page_conversion = _report(experiments.landing_page_conversion)
+last_control_session = _report(experiments.last_control_session)
+sessions_since_test = _report(experiments.sessions_since_test)
+landing_test_lift = _report(experiments.landing_test_lift)
+billing_exposures = _report(experiments.billing_exposures)
+billing_revenue_per_session = _report(experiments.billing_revenue_per_session)
+billing_views_past_month = _report(experiments.billing_views_past_month)
+billing_revenue_corrected = _report(experiments.billing_revenue_corrected)
+billing_test_lift = _report(experiments.billing_test_lift)
+billing_test_significance = _report(experiments.billing_test_significance)
+billing_version_monthly = _report(experiments.billing_version_monthly)
+
+approx_quarterly_volume = _report(estimates.approx_quarterly_volume)
+approx_monthly_channel_sessions = _report(estimates.approx_monthly_channel_sessions)
+approx_monthly_page_sessions = _report(estimates.approx_monthly_page_sessions)
+
+page_transitions = _report(visitors.page_transitions)
+quarterly_channel_attribution = _report(visitors.quarterly_channel_attribution)
+visitor_cohorts = _report(visitors.visitor_cohorts)
+
+
 def _kept(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
     """The rows written to the shared store under ``name``, as read back from there."""
     store = TableStore(spark, job_root(spark, name, data_dir))
@@ -31,82 +109,6 @@ def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept(spark, data_dir, "session_outcomes", rows.repartitionByRange(key).sortWithinPartitions(key))
 
 
-def session_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.session_channels(shop_tables(spark, data_dir))
-
-
-def monthly_source_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.monthly_source_conversion(shop_tables(spark, data_dir))
-
-
-def monthly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.monthly_conversion(shop_tables(spark, data_dir))
-
-
-def monthly_campaign_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.monthly_campaign_split(shop_tables(spark, data_dir))
-
-
-def monthly_device_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.monthly_device_split(shop_tables(spark, data_dir))
-
-
-def monthly_nonbrand_device_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.monthly_nonbrand_device_split(shop_tables(spark, data_dir))
-
-
-def monthly_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.monthly_channel_sessions(shop_tables(spark, data_dir))
-
-
-def traffic_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.traffic_source_profile(shop_tables(spark, data_dir))
-
-
-def quarterly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.quarterly_volume(shop_tables(spark, data_dir))
-
-
-def quarterly_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.quarterly_efficiency(shop_tables(spark, data_dir))
-
-
-def monthly_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.monthly_efficiency(shop_tables(spark, data_dir))
-
-
-def quarterly_volume_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.quarterly_volume_flagged(shop_tables(spark, data_dir))
-
-
-def quarterly_channel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.quarterly_channel_orders(shop_tables(spark, data_dir))
-
-
-def quarterly_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.quarterly_channel_conversion(shop_tables(spark, data_dir))
-
-
-def quarterly_channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.quarterly_channel_scorecard(shop_tables(spark, data_dir))
-
-
-def quarterly_device_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.quarterly_device_conversion(shop_tables(spark, data_dir))
-
-
-def monthly_product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.monthly_product_margin(shop_tables(spark, data_dir))
-
-
-def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.monthly_product_sales(shop_tables(spark, data_dir))
-
-
-def quarterly_product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.quarterly_product_margin(shop_tables(spark, data_dir))
-
-
 def product_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views of the products page, stored for the reports built on them."""
     return _kept(spark, data_dir, "product_page_views", products.product_page_views(shop_tables(spark, data_dir)))
@@ -116,10 +118,6 @@ def monthly_product_clickthrough(spark: SparkSession, data_dir: str) -> DataFram
     return products.product_clickthrough_from(product_page_views(spark, data_dir), shop_tables(spark, data_dir))
 
 
-def product_launch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_launch_impact(shop_tables(spark, data_dir))
-
-
 def primary_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent orders with their lead product, stored for the cross-sell reports."""
     return _kept(spark, data_dir, "primary_product_orders", products.primary_product_orders(shop_tables(spark, data_dir)))
@@ -133,130 +131,6 @@ def cross_sell_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.cross_sell_matrix_from(primary_product_orders(spark, data_dir), shop_tables(spark, data_dir))
 
 
-def quarterly_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.quarterly_cross_sell(shop_tables(spark, data_dir))
-
-
-def pageview_step_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.pageview_step_flags(shop_tables(spark, data_dir))
-
-
-def session_step_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.session_step_flags_as_written(shop_tables(spark, data_dir))
-
-
-def funnel_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.funnel_step_counts(shop_tables(spark, data_dir))
-
-
-def funnel_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.funnel_click_rates(shop_tables(spark, data_dir))
-
-
-def funnel_step_counts_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.funnel_step_counts_corrected(shop_tables(spark, data_dir))
-
-
-def funnel_click_rates_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.funnel_click_rates_corrected(shop_tables(spark, data_dir))
-
-
-def session_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.session_funnel_flags(shop_tables(spark, data_dir))
-
-
-def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.landing_pages(shop_tables(spark, data_dir))
-
-
-def landing_page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.landing_page_funnel(shop_tables(spark, data_dir))
-
-
-def landing_page_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.landing_page_funnel_rates(shop_tables(spark, data_dir))
-
-
-def landing_page_monthly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.landing_page_monthly_conversion(shop_tables(spark, data_dir))
-
-
-def monthly_page_clickthrough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.monthly_page_clickthrough(shop_tables(spark, data_dir))
-
-
-def first_test_pageview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.first_test_pageview(shop_tables(spark, data_dir))
-
-
-def test_first_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.test_first_pageviews(shop_tables(spark, data_dir))
-
-
-def test_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.test_landing_pages(shop_tables(spark, data_dir))
-
-
-def test_session_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.test_session_orders(shop_tables(spark, data_dir))
-
-
-def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.landing_page_conversion(shop_tables(spark, data_dir))
-
-
-def last_control_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.last_control_session(shop_tables(spark, data_dir))
-
-
-def sessions_since_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.sessions_since_test(shop_tables(spark, data_dir))
-
-
-def landing_test_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.landing_test_lift(shop_tables(spark, data_dir))
-
-
-def billing_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.billing_exposures(shop_tables(spark, data_dir))
-
-
-def billing_revenue_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.billing_revenue_per_session(shop_tables(spark, data_dir))
-
-
-def billing_views_past_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.billing_views_past_month(shop_tables(spark, data_dir))
-
-
-def billing_revenue_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.billing_revenue_corrected(shop_tables(spark, data_dir))
-
-
-def billing_test_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.billing_test_lift(shop_tables(spark, data_dir))
-
-
-def billing_test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.billing_test_significance(shop_tables(spark, data_dir))
-
-
-def billing_version_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.billing_version_monthly(shop_tables(spark, data_dir))
-
-
-def approx_quarterly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_quarterly_volume(shop_tables(spark, data_dir))
-
-
-def approx_monthly_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_monthly_channel_sessions(shop_tables(spark, data_dir))
-
-
-def approx_monthly_page_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_monthly_page_sessions(shop_tables(spark, data_dir))
-
-
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-session summary, write it to the shared store and return it."""
     store = TableStore(spark, job_root(spark, "session_summary", data_dir))
@@ -293,7 +167,3 @@ def streaming_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read what is new in the pageviews as a stream; return monthly views and sessions per page over all of it."""
     root = job_root(spark, "streaming_page_views", data_dir)
     return streams.streaming_page_views(spark, table_path(data_dir, "website_pageviews"), root)
-
-
-def monthly_repeat_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.monthly_repeat_conversion(shop_tables(spark, data_dir))

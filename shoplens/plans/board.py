@@ -137,7 +137,7 @@ def mid_course_report(
     first_id = _single(first["first_test_pageview"], "first_test_pv")
     if first_id is None:
         # The lander was never viewed: the test has no sessions.
-        landing = ShopTables(t.sessions, t.pageviews.filter("false"), t.orders, t.items, t.products)
+        landing = t.with_tables(website_pageviews=t.pageviews.filter("false"))
         first_id = 0
     else:
         landing = t

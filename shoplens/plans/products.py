@@ -7,10 +7,10 @@ cross-sell reports take the order's time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.measures import MONEY_T, flag, money_ratio, period_columns, rate, share, ts
+from shoplens.functions.measures import MARGIN_T, MONEY_T, flag, money_ratio, period_columns, rate, share, ts
 from shoplens.operators.funnels import page_clickthrough
 from shoplens.operators.joins import single_value
 from shoplens.operators.pages import distinct_views
@@ -50,6 +50,87 @@ def quarterly_product_margin(t: ShopTables) -> DataFrame:
     )
 
 
+def monthly_net_margin(t: ShopTables) -> DataFrame:
+    """Monthly revenue and margin per product after refunds, which count in the month of the sale.
+
+    Refunds of no known item have rows of their own, without a product, in the month they were paid.
+    """
+    month = [c.alias(n) for c, n in zip(period_columns("created_at", "month"), ("yr", "mth"))]
+    paid = t.refunds.groupBy("order_item_id", *month).agg(F.sum("refund_amount_usd").cast(MONEY_T).alias("refunds"))
+    # An item has refunds in a few months at most.
+    of_item = (
+        paid.filter(F.col("order_item_id").isNotNull())
+        .groupBy("order_item_id")
+        .agg(F.collect_list(F.struct("yr", "mth", "refunds")).alias("paid"), F.sum("refunds").cast(MONEY_T).alias("refunds"))
+    )
+    nothing = F.lit(0).cast(MONEY_T)
+
+    def entry(yr, mth, refunds, sold: bool) -> Column:
+        return F.struct(
+            yr.alias("yr"), mth.alias("mth"), F.when(F.lit(sold), F.col("product_id")).alias("product_id"),
+            F.lit(int(sold)).alias("sold"),
+            (F.col("paid").isNotNull().cast("int") if sold else F.lit(0)).alias("refunded"),
+            F.coalesce(F.when(F.lit(sold), F.col("price_usd").cast(MONEY_T)), nothing).alias("revenue"),
+            F.coalesce(F.when(F.lit(sold), (F.col("price_usd") - F.col("cogs_usd")).cast(MONEY_T)), nothing).alias("margin"),
+            F.coalesce(refunds, nothing).alias("refunds"),
+        )
+
+    rows = (
+        t.items.select("order_item_id", "product_id", "price_usd", "cogs_usd", "created_at", F.lit(True).alias("sale"))
+        .join(of_item, "order_item_id", "full")
+        .select(
+            F.inline(
+                F.when(F.col("sale"), F.array(entry(*period_columns("created_at", "month"), F.col("refunds"), True))).otherwise(
+                    F.transform("paid", lambda x: entry(x["yr"], x["mth"], x["refunds"], False))
+                )
+            )
+        )
+    )
+    keyless = paid.filter(F.col("order_item_id").isNull()).select("yr", "mth", "refunds")
+    return (
+        rows.unionByName(keyless, allowMissingColumns=True)
+        .groupBy("yr", "mth", "product_id")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("sold", "refunded", "revenue", "margin", "refunds")])
+        .select(
+            "yr", "mth", "product_id",
+            F.col("sold").alias("items_sold"),
+            F.col("refunded").alias("items_refunded"),
+            rate("refunded", "sold").alias("refund_rate"),
+            F.col("revenue").cast(MONEY_T).alias("revenue"),
+            F.col("refunds").cast(MONEY_T).alias("refunds"),
+            (F.col("revenue") - F.col("refunds")).cast(MARGIN_T).alias("net_revenue"),
+            (F.col("margin") - F.col("refunds")).cast("decimal(24,2)").alias("net_margin"),
+        )
+    )
+
+
+def sales_seasonality(t: ShopTables) -> DataFrame:
+    """Every month's revenue, its trend, and how far the month and its like lie above or below it.
+
+    The trend is the centred average of 12 months, so a season doesn't count in it. After the
+    first step there is one row per month.
+    """
+    number = F.year("created_at") * 12 + F.month("created_at") - 1
+    sold = t.items.groupBy(number.alias("month")).agg(F.sum("price_usd").cast(MONEY_T).alias("revenue"))
+    calendar = sold.agg(F.min("month").alias("a"), F.max("month").alias("b")).filter("a is not null").select(F.explode(F.sequence("a", "b")).alias("month"))
+    months = calendar.join(sold, "month", "left").withColumn("revenue", F.coalesce("revenue", F.lit(0).cast(MONEY_T)))
+    by_month = Window.orderBy("month")
+    inner = by_month.rowsBetween(-5, 5)
+    ends = F.lag("revenue", 6).over(by_month) + F.lead("revenue", 6).over(by_month)
+    trend = (F.sum("revenue").over(inner) * 2 + ends).cast("double") / 24
+    ratio = F.try_divide(F.col("revenue").cast("double"), F.col("trend"))
+    return (
+        months.withColumn("trend", trend)
+        .withColumn("seasonal_ratio", ratio)
+        .select(
+            F.floor(F.col("month") / 12).cast("int").alias("yr"),
+            (F.col("month") % 12 + 1).alias("mth"),
+            "revenue", "trend", "seasonal_ratio",
+            F.avg("seasonal_ratio").over(Window.partitionBy(F.col("month") % 12)).alias("seasonal_index"),
+        )
+    )
+
+
 def product_page_views(t: ShopTables, page: str = PRODUCTS_PAGE) -> DataFrame:
     """Every distinct view of the products page: session, view id and time."""
     views = distinct_views(t.pageviews.filter(F.col("pageview_url") == page))

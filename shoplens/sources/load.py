@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.sources.store import TableStore
-from shoplens.sources.tables import SCHEMAS, read_table, table_path
+from shoplens.sources.tables import read_table, table_path
+
+# Refunds are keyed in by hand and can lack their item; the reports read them as they are.
+LOADED_TABLES = ("website_sessions", "website_pageviews", "shop_orders", "order_items", "products")
 
 LOAD_SUMMARY = T.StructType(
     [
@@ -90,11 +93,11 @@ def load_table(spark: SparkSession, data_dir: str, store: TableStore, name: str)
 
 
 def load_tables(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    """Load every shop table into ``store`` as ``<table>`` and ``<table>_quarantine``.
+    """Load the shop tables into ``store`` as ``<table>`` and ``<table>_quarantine``.
 
     Returns one row per table with rows read, repeated, quarantined and loaded. The
     tables are independent and load concurrently.
     """
     with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
-        summary = list(pool.map(lambda name: load_table(spark, data_dir, store, name), SCHEMAS))
+        summary = list(pool.map(lambda name: load_table(spark, data_dir, store, name), LOADED_TABLES))
     return spark.createDataFrame(summary, LOAD_SUMMARY)

@@ -1,4 +1,4 @@
-"""The shop's five raw tables: declared schemas and a validating Parquet loader.
+"""The shop's raw tables: declared schemas and validating readers for folders and databases.
 
 Every table is read with its declared column names and types. A missing column or
 a column of another type fails the read instead of being cast or filled with NULL,
@@ -10,7 +10,7 @@ columns and pushes filters into each scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -63,6 +63,15 @@ ORDER_ITEMS = T.StructType(
     ]
 )
 
+REFUNDS = T.StructType(
+    [
+        T.StructField("order_item_refund_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("refund_amount_usd", T.DecimalType(12, 2)),
+    ]
+)
+
 PRODUCTS = T.StructType(
     [
         T.StructField("product_id", T.IntegerType()),
@@ -77,6 +86,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "website_pageviews": PAGEVIEWS,
     "shop_orders": ORDERS,
     "order_items": ORDER_ITEMS,
+    "order_item_refunds": REFUNDS,
     "products": PRODUCTS,
 }
 
@@ -116,32 +126,58 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return declared_columns(spark.read.parquet(path), name)
 
 
-@dataclass(frozen=True)
 class ShopTables:
-    """The shop's raw tables as lazy DataFrames."""
+    """The shop's tables as lazy DataFrames.
 
-    sessions: DataFrame
-    pageviews: DataFrame
-    orders: DataFrame
-    items: DataFrame
-    products: DataFrame
+    A table is opened when it is first used, so a report needs only the tables it reads.
+    """
+
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        self.spark = spark
+        self._open = open_table
+        self._opened: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def with_tables(self, **tables: DataFrame) -> ShopTables:
+        """The same tables, but for those given by their stored names."""
+        return ShopTables(self.spark, lambda name: declared_columns(tables[name], name) if name in tables else self.table(name))
 
     @property
-    def spark(self) -> SparkSession:
-        return self.sessions.sparkSession
+    def sessions(self) -> DataFrame:
+        return self.table("website_sessions")
+
+    @property
+    def pageviews(self) -> DataFrame:
+        return self.table("website_pageviews")
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.table("shop_orders")
+
+    @property
+    def items(self) -> DataFrame:
+        return self.table("order_items")
+
+    @property
+    def refunds(self) -> DataFrame:
+        return self.table("order_item_refunds")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
 
 
 def catalog_tables(spark: SparkSession, database: str) -> ShopTables:
-    """Open the five tables of a catalog database, which may be partitioned or of any format."""
-    return ShopTables(*[declared_columns(spark.table(f"{database}.{name}"), name) for name in SCHEMAS])
-
-
-def shop_tables(spark: SparkSession, data_dir: str) -> ShopTables:
-    """Open the five tables stored as ``<data_dir>/<table>.parquet``."""
-    return ShopTables(
-        sessions=read_table(spark, table_path(data_dir, "website_sessions"), "website_sessions"),
-        pageviews=read_table(spark, table_path(data_dir, "website_pageviews"), "website_pageviews"),
-        orders=read_table(spark, table_path(data_dir, "shop_orders"), "shop_orders"),
-        items=read_table(spark, table_path(data_dir, "order_items"), "order_items"),
-        products=read_table(spark, table_path(data_dir, "products"), "products"),
-    )
+    """The tables of a catalog database, which may be partitioned or of any format."""
+    return ShopTables(spark, lambda name: declared_columns(spark.table(f"{database}.{name}"), name))
+
+
+def shop_tables(spark: SparkSession, source: str) -> ShopTables:
+    """The tables stored as ``<source>/<table>.parquet``, or those of the catalog database ``source``."""
+    if "/" not in source and spark.catalog.databaseExists(source):
+        return catalog_tables(spark, source)
+    return ShopTables(spark, lambda name: read_table(spark, table_path(source, name), name))

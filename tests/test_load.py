@@ -8,6 +8,7 @@ import pytest
 
 from oracle import duck
 from shoplens.sources import load
+from shoplens.sources.load import LOADED_TABLES
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import SCHEMAS, SchemaMismatch, read_table
 
@@ -31,9 +32,10 @@ def test_load_counts_and_clean_keys(spark, data_root, work_dir, tables):
     d = f"{data_root}/{tables}"
     store = TableStore(spark, work_dir)
     rows = {r.table_name: r for r in load.load_tables(spark, d, store).collect()}
-    assert list(rows) == list(SCHEMAS)
+    assert tuple(rows) == LOADED_TABLES
     con = duck(d)
-    for name, schema in SCHEMAS.items():
+    for name in LOADED_TABLES:
+        schema = SCHEMAS[name]
         key = schema.fields[0].name
         r = rows[name]
         assert (r.rows_read, r.rows_repeated, r.rows_quarantined, r.rows_loaded) == _expected(con, name, key)
