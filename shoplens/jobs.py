@@ -48,6 +48,7 @@ quarterly_channel_conversion = _report(traffic.quarterly_channel_conversion)
 quarterly_channel_scorecard = _report(traffic.quarterly_channel_scorecard)
 quarterly_device_conversion = _report(traffic.quarterly_device_conversion)
 monthly_repeat_conversion = _report(traffic.monthly_repeat_conversion)
+conversion_change_points = _report(traffic.conversion_change_points)
 
 monthly_product_margin = _report(products.monthly_product_margin)
 monthly_product_sales = _report(products.monthly_product_sales)
@@ -56,6 +57,7 @@ product_launch_impact = _report(products.product_launch_impact)
 quarterly_cross_sell = _report(products.quarterly_cross_sell)
 monthly_net_margin = _report(products.monthly_net_margin)
 sales_seasonality = _report(products.sales_seasonality)
+basket_rules = _report(products.basket_rules)
 
 pageview_step_flags = _report(funnels.pageview_step_flags)
 session_step_flags = _report(funnels.session_step_flags_as_written)
@@ -69,6 +71,7 @@ landing_page_funnel = _report(funnels.landing_page_funnel)
 landing_page_funnel_rates = _report(funnels.landing_page_funnel_rates)
 landing_page_monthly_conversion = _report(funnels.landing_page_monthly_conversion)
 monthly_page_clickthrough = _report(funnels.monthly_page_clickthrough)
+ordered_funnel = _report(funnels.ordered_funnel)
 
 first_test_pageview = _report(experiments.first_test_pageview)
 test_first_pageviews = _report(experiments.test_first_pageviews)
@@ -85,6 +88,7 @@ billing_revenue_corrected = _report(experiments.billing_revenue_corrected)
 billing_test_lift = _report(experiments.billing_test_lift)
 billing_test_significance = _report(experiments.billing_test_significance)
 billing_version_monthly = _report(experiments.billing_version_monthly)
+billing_lift_interval = _report(experiments.billing_lift_interval)
 
 approx_quarterly_volume = _report(estimates.approx_quarterly_volume)
 approx_monthly_channel_sessions = _report(estimates.approx_monthly_channel_sessions)

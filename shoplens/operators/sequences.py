@@ -34,6 +34,11 @@ def with_next(rows: DataFrame, group: str, order: str, value: str, span: int) ->
     return ordered.filter("followed").select(group, value, "next").unionByName(edges)
 
 
+def hour_number(time: str | Column) -> Column:
+    """The hours since 1970 at a time without zone."""
+    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+
+
 def with_visits_before(rows: DataFrame, facts: DataFrame, group: str, time: str) -> DataFrame:
     """The rows with ``earliest`` and ``latest``, their group's facts up to and including their time.
 
@@ -42,11 +47,10 @@ def with_visits_before(rows: DataFrame, facts: DataFrame, group: str, time: str)
     is early enough. A piece is one hour.
     """
     at = F.col("fact").getField(facts.schema["fact"].dataType.names[0])
-    hour = lambda t: F.unix_date(F.to_date(t)) * 24 + F.hour(t)
     row = F.struct(*[F.col(c) for c in rows.columns if c != group]).alias("row")
     both = facts.select(group, at.alias("at"), "fact", F.lit(None).cast(rows.select(row).schema["row"].dataType).alias("row")).unionByName(
         rows.select(group, F.col(time).alias("at"), F.lit(None).cast(facts.schema["fact"].dataType).alias("fact"), row)
-    ).withColumn("piece", hour(F.col("at")))
+    ).withColumn("piece", hour_number("at"))
 
     # A fact at the time of a row comes before it.
     own = Window.partitionBy(group, "piece").orderBy("at", F.col("row").isNotNull(), "fact")

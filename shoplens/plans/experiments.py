@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.measures import MONEY_T, money_ratio, period_columns, rate, ts
+from shoplens.functions.measures import MONEY_T, flag, money_ratio, period_columns, rate, ts
+from shoplens.operators.bootstrap import mean_difference
 from shoplens.operators.experiments import (
     boundary_id,
     fixed_boundary,
@@ -307,3 +308,15 @@ def billing_version_monthly(t: ShopTables) -> DataFrame:
         )
         .withColumn("revenue_per_billing_page_seen", money_ratio("revenue", "sessions"))
     )
+
+
+def billing_lift_interval(t: ShopTables, start: str = BILLING_TEST_START, end: str = BILLING_TEST_END) -> DataFrame:
+    """One row: how much more a session earns on the new billing page, with a 95% interval."""
+    seen = (
+        _views_between(t, start, end)
+        .filter(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(*[F.max(flag(F.col("pageview_url") == page)).alias(side) for side, page in (("old", OLD_BILLING), ("new", NEW_BILLING))])
+    )
+    cents = F.coalesce(F.col("revenue") * 100, F.lit(0)).cast("long")
+    return mean_difference(seen.join(order_totals(t.orders), KEY, "left").withColumn("cents", cents), "old", "new", "cents")

@@ -8,7 +8,7 @@ read from the cart flag; the ``_corrected`` form reads each step from its own pa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import flag, period_columns, rate, ts
@@ -21,6 +21,7 @@ from shoplens.operators.funnels import (
 )
 from shoplens.operators.joins import keep_keys
 from shoplens.operators.pages import distinct_views, first_pages
+from shoplens.operators.paths import steps_in_order
 from shoplens.operators.traffic import order_totals
 from shoplens.plans.defaults import (
     BILLING_PAGES,
@@ -300,3 +301,29 @@ def monthly_page_clickthrough(t: ShopTables) -> DataFrame:
         "orders",
         rate("orders", "sessions_to_page").alias("page_to_order_rate"),
     )
+
+
+def ordered_funnel(t: ShopTables) -> DataFrame:
+    """Quarterly sessions that pass the funnel's steps in order, and how long each step takes them.
+
+    The median and the 90% point are sketched, within a hundredth of a percent of all ranks.
+    """
+    steps = {"products": [PRODUCTS], "product_page": PRODUCT_PAGES, "cart": [CART], "shipping": [SHIPPING], "billing": BILLING_PAGES, "thankyou": [THANKYOU]}
+    passed = t.sessions.select(KEY, "created_at").join(steps_in_order(t.pageviews, list(steps.values())), KEY)
+    each = [
+        F.struct(F.lit(k).alias("step"), F.lit(name).alias("step_name"), (F.size("seconds") >= k - 1).alias("reached"), (F.get("seconds", F.lit(k - 2)) if k > 1 else F.lit(None).cast("double")).alias("took"))
+        for k, name in enumerate(["landing", *steps], start=1)
+    ]
+    counts = (
+        passed.select(*period_columns("created_at", "quarter"), F.inline(F.array(*each)))
+        .groupBy("yr", "qtr", "step", "step_name")
+        .agg(
+            F.count_if("reached").alias("sessions"),
+            F.percentile_approx("took", 0.5).alias("median_seconds"),
+            F.percentile_approx("took", 0.9).alias("p90_seconds"),
+        )
+    )
+    before = F.lag("sessions").over(Window.partitionBy("yr", "qtr").orderBy("step"))
+    return counts.withColumn("step_rate", rate("sessions", before)).select(
+        "yr", "qtr", "step", "step_name", "sessions", "step_rate", "median_seconds", "p90_seconds"
+    )

@@ -7,10 +7,13 @@ cross-sell reports take the order's time.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import MARGIN_T, MONEY_T, flag, money_ratio, period_columns, rate, share, ts
+from shoplens.operators.baskets import association_rules
 from shoplens.operators.funnels import page_clickthrough
 from shoplens.operators.joins import single_value
 from shoplens.operators.pages import distinct_views
@@ -25,6 +28,9 @@ from shoplens.operators.traffic import order_totals, session_outcomes
 from shoplens.plans.defaults import CROSS_SELL_PRODUCTS, CROSS_SELL_START, PRODUCT_NAMES, PRODUCT_PAGES, PRODUCTS_PAGE
 from shoplens.sources.tables import ShopTables
 
+# A rule's products must be owned together by this share of all buyers.
+MIN_SUPPORT = Decimal("0.001")
+
 
 def monthly_product_margin(t: ShopTables) -> DataFrame:
     """Monthly revenue and margin of the four named products, and of all items, sorted."""
@@ -261,3 +267,10 @@ def cross_sell_matrix(t: ShopTables, since: str = CROSS_SELL_START) -> DataFrame
 def quarterly_cross_sell(t: ShopTables) -> DataFrame:
     """Quarterly attach rate of every add-on product to every primary product."""
     return attach_rates(t.orders, t.items, "quarter")
+
+
+def basket_rules(t: ShopTables, min_support: Decimal = MIN_SUPPORT) -> DataFrame:
+    """Which products buyers own together over all their orders, as rules with support and lift."""
+    owned = t.orders.select("order_id", "user_id").join(t.items.select("order_id", "product_id"), "order_id").select("user_id", "product_id").distinct()
+    baskets = owned.groupBy("user_id").agg(F.collect_list("product_id").alias("products")).select("products")
+    return association_rules(baskets, "products", min_support)

@@ -8,10 +8,11 @@ session's period, and sessions without orders stay in the denominators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import money_ratio, period_columns, rate, ts
+from shoplens.operators.change_points import steady_periods
 from shoplens.operators.joins import single_value
 from shoplens.operators.traffic import (
     channel_long_form,
@@ -211,3 +212,21 @@ def monthly_repeat_conversion(t: ShopTables) -> DataFrame:
     return segment_trend(
         outcomes_of(sessions, t.orders), "month", segments, ("sessions", "orders", "conv_rate", "revenue")
     ).orderBy("yr", "mth")
+
+
+def conversion_change_points(t: ShopTables) -> DataFrame:
+    """Per marketing channel the periods of steady conversion, and how it changed between them.
+
+    A session counts in each of its channels. Weeks run from Monday to Sunday.
+    """
+    channels = marketing_channels()
+    in_channel = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in channels.items()]))
+    weeks = (
+        outcomes_of(t.sessions, t.orders)
+        .select(F.explode(in_channel).alias("channel"), F.trunc(F.to_date("created_at"), "week").alias("week"), "orders")
+        .groupBy("channel", "week")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("orders") > 0).alias("buying_sessions"))
+    )
+    periods = steady_periods(weeks, "channel", "week", "sessions", "buying_sessions").withColumn("buying_rate", rate("buying_sessions", "sessions"))
+    before = F.lag("buying_rate").over(Window.partitionBy("channel").orderBy("from_week"))
+    return periods.withColumn("rate_change", F.col("buying_rate") - before)
