@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shoplens.llm.buffers import flat_bytes, random_words, run_hashes
@@ -55,10 +56,13 @@ class Encoder:
     """Encodes columns of texts with one tokenizer file."""
 
     def __init__(self, path: str):
+        self.whole = Tokenizer.from_file(path)
+        # Pieces hold no special token; this keeps one from forming where two of them are joined.
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
+        self.added = [x["content"].encode() for x in spec.get("added_tokens") or []]
         split = spec.get("pre_tokenizer") or {}
         self.by_piece = (
             split.get("type") == "ByteLevel"
@@ -85,6 +89,9 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         if not self.by_piece or not len(data):
             return self._plain(texts)
+        special = self._with_added_tokens(data, offsets)
+        if len(special):
+            return self._apart(texts, special)
         first = piece_starts(data, offsets)
         lengths = np.diff(np.append(first, len(data)))
         keys = run_hashes(random_words(11, 256)[data], first, lengths, 12)
@@ -98,6 +105,30 @@ class Encoder:
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[entry] - (ends - counts), counts)]
         return ids, np.append(0, ends)[np.searchsorted(first, offsets)]
 
+    def _with_added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The texts that contain the name of a special token, which has an id of its own."""
+        joined, found = data.tobytes(), []
+        for name in self.added:
+            at = joined.find(name)
+            while at >= 0:
+                found.append(int(np.searchsorted(offsets, at, side="right")) - 1)
+                at = joined.find(name, int(offsets[found[-1] + 1]))
+        return np.unique(np.array(found, np.int64))
+
+    def _apart(self, texts: pa.Array, special: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the given texts as they are, and all others by piece."""
+        is_special = np.zeros(len(texts), bool)
+        is_special[special] = True
+        rest, starts = self.encode(pc.if_else(pa.array(is_special), "", texts))
+        own, own_starts = self._plain(texts.take(pa.array(special)))
+        parts, done = [], 0
+        for k, row in enumerate(special):
+            parts += [rest[done : starts[row]], own[own_starts[k] : own_starts[k + 1]]]
+            done = starts[row]
+        counts = np.diff(starts)
+        counts[special] = np.diff(own_starts)
+        return np.concatenate([*parts, rest[done:]]), np.append(0, np.cumsum(counts))
+
     def _learn(self, data, keys, checks, starts, lengths) -> bool:
         """Encode the pieces not seen before; False if a known piece has another's hash."""
         if len(self.keys) > REMEMBERED:
@@ -143,7 +174,7 @@ class Encoder:
         return ids, np.searchsorted(np.append(0, np.cumsum(self.width[ids])), begins)
 
     def _plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([x or "" for x in texts.to_pylist()], add_special_tokens=False)
+        found = self.whole.encode_batch_fast([x or "" for x in texts.to_pylist()], add_special_tokens=False)
         ids = [np.array(x.ids, np.uint32) for x in found]
         return np.concatenate([np.zeros(0, np.uint32), *ids]), np.append(0, np.cumsum([len(x) for x in ids], dtype=np.int64))
 

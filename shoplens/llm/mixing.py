@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.shared import documents, numbered, stored, word_count
+from shoplens.llm.shared import documents, free_name, numbered, stored, word_count
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -134,11 +134,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken."""
-    copies = mix(docs, weights, most).filter("copies > 0").select(F.struct("doc_id", "source").alias("of_unit"), F.col("copies").alias("copies_taken"))
+    unit, taken = free_name(docs, "unit"), free_name(docs, "taken")
+    copies = mix(docs, weights, most).filter("copies > 0").select(F.struct("doc_id", "source").alias(unit), F.col("copies").alias(taken))
     same = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"))
     return (
-        docs.join(copies, same.eqNullSafe(F.col("of_unit")))
-        .withColumn("copies_taken", F.explode(F.sequence(F.lit(1), F.col("copies_taken"))))
+        docs.join(copies, same.eqNullSafe(F.col(unit)))
+        .withColumn(taken, F.explode(F.sequence(F.lit(1), F.col(taken))))
         .select(*[f"`{c}`" for c in docs.columns])
     )
 

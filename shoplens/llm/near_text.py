@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.buffers import flat_bytes, mixed, random_words, run_hashes, slices
 from shoplens.llm.components import connected_components
-from shoplens.llm.shared import documents, stored
+from shoplens.llm.shared import documents, free_name, stored
 
 WORDS = 5
 PERCENT = 75
@@ -141,8 +141,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough. Only texts in a pair are read into sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    """The pairs ``a``, ``b`` whose full sets are similar enough. Only texts in a pair are read into sets.
+
+    Their ids are stored first, so that the planner sees how few they are and leaves the texts in place.
+    """
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, items array<long>"), "sets")
     both = pairs.join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b").join(
         sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a"
@@ -192,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     several = labelled.groupBy("key").agg(F.max(F.col("part") != F.col("head_part")).alias("any"), F.min("part").alias("p"), F.max("part").alias("q"))
     crowded = stored(labelled.join(several.filter("any and p <> q").select("key"), "key"), "crowded")
-    bits = texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_long_sketches, "doc_id long, bits array<long>")
+    bits = texts.join(stored(crowded.select("doc_id").distinct(), "wanted"), "doc_id", "left_semi").mapInArrow(_long_sketches, "doc_id long, bits array<long>")
     labelled = crowded.join(stored(bits.distinct(), "bits"), "doc_id").join(sets.select("doc_id", "keys").distinct(), "doc_id")
     apart = labelled.filter("part <> head_part").select("key", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("bits").alias("x_bits"), F.col("part").alias("x_part"), F.col("keys").alias("x_keys"))
     alike = different_places(F.col("bits"), F.col("x_bits")) <= MOST_DIFFERENT
@@ -220,8 +223,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` but for documents that are near-duplicates of one with a smaller id."""
-    gone = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs["doc_id"] == F.col("gone"), "left_anti")
+    gone = free_name(docs, "gone")
+    copies = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias(gone))
+    return docs.join(copies, F.col("doc_id") == F.col(gone), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

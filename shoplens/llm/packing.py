@@ -23,8 +23,10 @@ from shoplens.llm.encode import encoder
 from shoplens.llm.shared import documents, stored
 from shoplens.llm.vocabulary import byte_level
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary, part long, nth long"
-PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PIECES = "doc_id long, row long, piece int, start long, length long, ids binary, part long, nth long"
+PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, row long"
+# Rows are numbered within each task's output; this lies between the numbers of two tasks.
+TASK_ROWS = 2**40
 
 
 class Slots(NamedTuple):
@@ -78,12 +80,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataF
     """Encode ``text`` of every row, add the end id and cut what is longer than ``size``.
 
     The first piece takes what is over, all others are full. ``part`` and ``nth`` number the
-    pieces of equal length within each task's output. A null text has only the end id. The
-    result is stored, so the numbers stay as they are.
+    pieces of equal length within each task's output. ``row`` names the row that a piece is from,
+    also where several share a ``doc_id``. A null text has only the end id. The result is stored,
+    so the numbers stay as they are.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, encode = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64), encoder(tokenizer)
+        row = part * TASK_ROWS
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids, starts = encode.encode(rows.column("text"))
@@ -92,9 +96,10 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataF
                     own = np.append(ids[starts[k] : starts[k + 1]], np.uint32(end_id)).astype("<u4")
                     cuts = [0, *range(len(own) % size or size, len(own) + 1, size)]
                     for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                        out.append((doc_id, piece, a, b - a, own[a:b].tobytes(), part, int(seen[b - a])))
+                        out.append((doc_id, row, piece, a, b - a, own[a:b].tobytes(), part, int(seen[b - a])))
                         seen[b - a] += 1
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
+                    row += 1
+                types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)], [x.split()[0] for x in PIECES.split(", ")])
 
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES), "pieces")
@@ -122,7 +127,7 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
                 at[own] = begin + np.searchsorted(table[begin:end, 1], rank[own], side="right") - 1
             places = table[at]
             columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
-            columns += [pa.array(places[:, 3] + rank - places[:, 1]), pa.array(places[:, 4])]
+            columns += [pa.array(places[:, 3] + rank - places[:, 1]), pa.array(places[:, 4]), batch.column("row")]
             yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PLACED.split(", ")])
 
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -130,24 +135,36 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
     ranked = (
         pieces.withColumn("ids_crc32", F.crc32("ids"))
         .join(firsts, ["length", "part"])
-        .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("rank"))
+        .select("doc_id", "row", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("rank"))
     )
     return ranked.mapInArrow(place, PLACED)
 
 
 def packed_sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
-    """The sequences themselves: ``sequence_id`` and ``ids``, the token ids of its pieces in order.
+    """The sequences themselves: ``sequence_id``, ``ids`` (unsigned little-endian 32-bit) and ``pieces``.
 
-    Needs documents with distinct ids. A sequence has at most ``size`` pieces.
+    ``pieces`` lists what a sequence is made of, in order: ``offset`` there, ``length``, and the
+    piece's ``doc_id``, ``row``, ``piece`` and ``start``. A sequence has at most one piece per token.
     """
+    part = F.struct("offset", "length", "doc_id", "row", "piece", "start", "ids")
     return (
-        placed.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+        placed.join(pieces.select("row", "piece", "ids"), ["row", "piece"])
         .groupBy("sequence_id")
-        .agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-        .select("sequence_id", F.expr("aggregate(parts, X'', (a, p) -> concat(a, p.ids))").alias("ids"))
+        .agg(F.array_sort(F.collect_list(part)).alias("parts"))
+        .select(
+            "sequence_id",
+            F.expr("aggregate(parts, X'', (a, p) -> concat(a, p.ids))").alias("ids"),
+            F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"),
+        )
     )
 
 
+def pack_sequences(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, size: int = 1024) -> DataFrame:
+    """Pack all rows; one row per sequence with its token ids and what they come from."""
+    pieces = cut_pieces(docs, tokenizer or byte_level(), end_id, size)
+    return packed_sequences(pieces, place_pieces(pieces, size))
+
+
 def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, size: int = 1024) -> DataFrame:
     """Pack all rows; one row per piece with its sequence, offset there and checksum of its ids.
 

@@ -105,7 +105,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         .withColumnRenamed("doc_id", "of")
     )
     # At most ``most`` pairs of numbers.
-    joined = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("of"))
+    joined = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("of"))
     return stored(joined.select("label", text_statistics(F.col("text")).alias("statistics")), "sample")
 
 

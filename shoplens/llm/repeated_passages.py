@@ -244,4 +244,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that occur elsewhere are gone."""
     out = drop_repeated_passages(documents(spark, folder))
-    return out.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return out.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        # A removed passage can begin or end within a character; what is left of one is marked.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+    )

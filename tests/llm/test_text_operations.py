@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shoplens.llm import encode, fingerprints, mixing, near_text, near_vectors, packing, quality, repeated_passages, secrets, site_lines, token_files
 from shoplens.llm.vocabulary import byte_level
@@ -42,12 +43,14 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-def test_encoder_equals_the_plain_tokenizer(texts):
-    coder = encode.Encoder(byte_level())
-    for _ in range(2):  # with and without pieces to remember
-        ids, starts = coder.encode(pa.array(texts))
-        plain, plain_starts = coder._plain(pa.array(texts))
-        assert ids.tolist() == plain.tolist() and starts.tolist() == plain_starts.tolist()
+def test_encoder_equals_the_library(texts):
+    plain, coder = Tokenizer.from_file(byte_level()), encode.Encoder(byte_level())
+    # Names of special tokens, whole, cut, and where one text ends and the next begins.
+    odd = ["a <|endoftext|> b", "<|endoftext|>" * 3, "<|endof", "text|>", " <|endoftext|>", "x<|endoftext", "|>"]
+    for column in ([*texts, *odd], [*odd, None], texts[:3]) * 2:  # with and without pieces to remember
+        ids, starts = coder.encode(pa.array(column))
+        own = [plain.encode(x or "", add_special_tokens=False).ids for x in column]
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == own
 
 
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
