@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm.mixing import mixed_documents
 from shoplens.llm.near_text import drop_near_duplicates
-from shoplens.llm.packing import pack
+from shoplens.llm.packing import pack_sequences
 from shoplens.llm.quality import keep_good, quality_model
 from shoplens.llm.shared import documents, stored
 from shoplens.llm.site_lines import drop_site_boilerplate
@@ -28,20 +28,23 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Lines on more than a tenth of a source's documents go; all documents stay."""
     return drop_site_boilerplate(docs).select(*[f"`{c}`" for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of documents linked by an overlap of 75%, over any number of links, the one with the smallest id stays."""
     return drop_near_duplicates(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents of sources that are to grow are repeated, up to three times; others are left out."""
     return mixed_documents(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and place there."""
-    return pack(docs)
+    """One row per training sequence: its token ids, and the pieces of documents that it holds."""
+    return pack_sequences(docs)
 
 
 STAGES = [
