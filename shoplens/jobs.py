@@ -15,17 +15,20 @@ from shoplens.plans import board, estimates, experiments, funnels, products, sum
 from shoplens.session import job_root
 from shoplens.sources import load
 from shoplens.sources.catalog import publish_shop as storefront_catalog
+from shoplens.sources.catalog import save_table
 from shoplens.sources.normalize import publish_normalized as storefront_normalized
-from shoplens.sources.store import TableStore
 from shoplens.sources.tables import ShopTables, shop_tables, table_path
 from shoplens.streaming import jobs as streams
 
 
-def _report(plan: Callable[[ShopTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
-    """The plan as a job over a folder of tables, or over a catalog database given by name."""
+def _report(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The plan as a job over a folder of tables, or over a catalog database given by name.
 
-    def job(spark: SparkSession, source: str) -> DataFrame:
-        return plan(shop_tables(spark, source))
+    The job takes the plan's further arguments by name, such as the ids that bound a test.
+    """
+
+    def job(spark: SparkSession, source: str, **options) -> DataFrame:
+        return plan(shop_tables(spark, source), **options)
 
     job.__name__, job.__doc__ = plan.__name__, plan.__doc__
     return job
@@ -99,23 +102,20 @@ quarterly_channel_attribution = _report(visitors.quarterly_channel_attribution)
 visitor_cohorts = _report(visitors.visitor_cohorts)
 
 
-def _kept(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    """The rows written to the shared store under ``name``, as read back from there."""
-    store = TableStore(spark, job_root(spark, name, data_dir))
-    store.write(name, rows)
-    return store.read(name)
+# The database of tables that several reports start from.
+FACTS = "storefront_facts"
 
 
 def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session, written sorted by session id so that a lookup by id reads few files."""
     rows = traffic.session_outcomes(shop_tables(spark, data_dir))
     key = "website_session_id"
-    return _kept(spark, data_dir, "session_outcomes", rows.repartitionByRange(key).sortWithinPartitions(key))
+    return save_table(rows.repartitionByRange(key).sortWithinPartitions(key), FACTS, "session_outcomes")
 
 
 def product_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views of the products page, stored for the reports built on them."""
-    return _kept(spark, data_dir, "product_page_views", products.product_page_views(shop_tables(spark, data_dir)))
+    return save_table(products.product_page_views(shop_tables(spark, data_dir)), FACTS, "product_page_views")
 
 
 def monthly_product_clickthrough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def monthly_product_clickthrough(spark: SparkSession, data_dir: str) -> DataFram
 
 def primary_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent orders with their lead product, stored for the cross-sell reports."""
-    return _kept(spark, data_dir, "primary_product_orders", products.primary_product_orders(shop_tables(spark, data_dir)))
+    return save_table(products.primary_product_orders(shop_tables(spark, data_dir)), FACTS, "primary_product_orders")
 
 
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,28 +135,26 @@ def cross_sell_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.cross_sell_matrix_from(primary_product_orders(spark, data_dir), shop_tables(spark, data_dir))
 
 
-def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the per-session summary, write it to the shared store and return it."""
-    store = TableStore(spark, job_root(spark, "session_summary", data_dir))
-    return summary.write_session_summary(shop_tables(spark, data_dir), store)
+def session_summary(spark: SparkSession, data_dir: str, database: str = FACTS) -> DataFrame:
+    """Build the per-session summary, write it to a catalog database and return it."""
+    return summary.write_session_summary(shop_tables(spark, data_dir), database)
 
 
-def storefront_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw tables into clean and quarantine tables in the shared store."""
-    store = TableStore(spark, job_root(spark, "storefront_load", data_dir))
-    return load.load_tables(spark, data_dir, store)
+def storefront_load(spark: SparkSession, data_dir: str, database: str = "storefront_clean") -> DataFrame:
+    """Load the raw tables into clean and quarantine tables in a catalog database."""
+    return load.load_tables(spark, data_dir, database)
 
 
-def mid_course_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every mid-course analysis to the shared store; one row per table."""
-    store = TableStore(spark, job_root(spark, "mid_course_report", data_dir))
-    return board.mid_course_report(shop_tables(spark, data_dir), store)
+def mid_course_report(
+    spark: SparkSession, data_dir: str, database: str = "mid_course_report", first_pageview_id: int | None = None, last_session_id: int | None = None
+) -> DataFrame:
+    """Write every mid-course analysis to a catalog database; one row per table."""
+    return board.mid_course_report(shop_tables(spark, data_dir), database, first_pageview_id, last_session_id)
 
 
-def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every final-report analysis to the shared store; one row per table."""
-    store = TableStore(spark, job_root(spark, "final_report", data_dir))
-    return board.final_report(shop_tables(spark, data_dir), store)
+def final_report(spark: SparkSession, data_dir: str, database: str = "final_report") -> DataFrame:
+    """Write every final-report analysis to a catalog database; one row per table."""
+    return board.final_report(shop_tables(spark, data_dir), database)
 
 
 def streaming_quarterly_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The mid-course report covers traffic trends, the landing-page test and its funnel,
 and the billing test; the final report covers quarterly growth, channels,
 products, product-page click-through and cross-selling. Each analysis is written
-to the store under its own name (replacing an earlier run) and the report returns
+to a catalog database under its own name (replacing an earlier run) and the report returns
 one row per analysis with its row count.
 
 Intermediates are written once and read back by the steps that need them: the
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from shoplens.operators.experiments import fixed_boundary, projected_lift
 from shoplens.plans import experiments, funnels, products, traffic
 from shoplens.plans.defaults import CONTROL_PAGE, TEST_PAGE
-from shoplens.sources.store import TableStore
+from shoplens.sources.catalog import save_table
 from shoplens.sources.tables import ShopTables
 
 REPORT_ROWS = T.StructType(
@@ -45,18 +45,17 @@ SORTED = {
 PARALLEL_WRITES = 4
 
 
-def _write(store: TableStore, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+def _write(database: str, name: str, df: DataFrame) -> tuple[DataFrame, int]:
     if name in SORTED:
         df = df.coalesce(1)
-    store.write(name, df)
-    stored = store.read(name)
+    stored = save_table(df, database, name)
     return stored, stored.count()
 
 
-def _stage(store: TableStore, builds: dict[str, Callable[[], DataFrame]], counts: dict[str, int]) -> dict[str, DataFrame]:
+def _stage(database: str, builds: dict[str, Callable[[], DataFrame]], counts: dict[str, int]) -> dict[str, DataFrame]:
     """Build and write independent reports concurrently; their stored tables by name."""
     def run(name: str) -> tuple[str, DataFrame, int]:
-        stored, rows = _write(store, name, builds[name]())
+        stored, rows = _write(database, name, builds[name]())
         return name, stored, rows
 
     out: dict[str, DataFrame] = {}
@@ -96,7 +95,7 @@ END_COL = "most_recent_gsearch_nonbrand_home_pageview"
 
 def mid_course_report(
     t: ShopTables,
-    store: TableStore,
+    database: str,
     first_pageview_id: int | None = None,
     last_session_id: int | None = None,
 ) -> DataFrame:
@@ -119,7 +118,7 @@ def mid_course_report(
             return experiments.last_control_session(t)
         return fixed_boundary(t.sessions, last_session_id, END_COL)
 
-    first = _stage(store, {
+    first = _stage(database, {
         "monthly_source_conversion": lambda: traffic.monthly_source_conversion(t),
         "monthly_campaign_split": lambda: traffic.monthly_campaign_split(t),
         "monthly_device_split": lambda: traffic.monthly_device_split(t),
@@ -148,7 +147,7 @@ def mid_course_report(
             # No control session: nothing follows it, so no session counts as since the test.
             return t.spark.range(1).selectExpr("CAST(0 AS BIGINT) AS sessions_since_test")
         return experiments.sessions_since_test(t, int(last_id))
-    second = _stage(store, {
+    second = _stage(database, {
         "test_first_pageviews": lambda: experiments.test_first_pageviews(landing, first_id),
         "test_landing_pages": lambda: experiments.test_landing_pages(landing, first_id),
         "test_session_orders": lambda: experiments.test_session_orders(landing, first_id),
@@ -158,11 +157,11 @@ def mid_course_report(
             first["billing_exposures"]
         ),
     }, counts)
-    third = _stage(store, {
+    third = _stage(database, {
         "landing_page_conversion": lambda: experiments.conversion_from_orders(second["test_session_orders"]),
         "funnel_click_rates": lambda: funnels.rates_from_counts(second["funnel_step_counts"]),
     }, counts)
-    _stage(store, {
+    _stage(database, {
         "landing_test_lift": lambda: projected_lift(
             third["landing_page_conversion"],
             "landing_page",
@@ -176,10 +175,10 @@ def mid_course_report(
     return _summary(t, MID_COURSE, counts)
 
 
-def final_report(t: ShopTables, store: TableStore) -> DataFrame:
+def final_report(t: ShopTables, database: str) -> DataFrame:
     """Write every analysis of the final report; one row per table written."""
     counts: dict[str, int] = {}
-    first = _stage(store, {
+    first = _stage(database, {
         "quarterly_volume": lambda: traffic.quarterly_volume(t),
         "quarterly_volume_flagged": lambda: traffic.quarterly_volume_flagged(t),
         "quarterly_efficiency": lambda: traffic.quarterly_efficiency(t),
@@ -191,7 +190,7 @@ def final_report(t: ShopTables, store: TableStore) -> DataFrame:
     }, counts)
 
     # Later analyses start from the stored intermediates.
-    _stage(store, {
+    _stage(database, {
         "monthly_product_clickthrough": lambda: products.product_clickthrough_from(first["product_page_views"], t),
         "cross_sell_pairs": lambda: products.cross_sell_pairs_from(first["primary_product_orders"], t),
         "cross_sell_matrix": lambda: products.cross_sell_matrix_from(first["primary_product_orders"], t),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.measures import flag
 from shoplens.operators.traffic import order_totals, tag_channels
 from shoplens.plans.defaults import BILLING_PAGES, CART, PRODUCTS, THANKYOU, marketing_channels
-from shoplens.sources.store import TableStore
+from shoplens.sources.catalog import save_table
 from shoplens.sources.tables import ShopTables
 
 KEY = "website_session_id"
@@ -54,13 +54,11 @@ def session_summary(t: ShopTables) -> DataFrame:
     )
 
 
-def write_session_summary(t: ShopTables, store: TableStore, name: str = "session_summary") -> DataFrame:
+def write_session_summary(t: ShopTables, database: str, name: str = "session_summary") -> DataFrame:
     """Write the summary as a table keyed by session id and return it as stored.
 
     Rows are range-partitioned and sorted on the session id, so each file covers
     its own id range and a lookup or join by id reads only the files and row groups
     whose id statistics match.
     """
-    summary = session_summary(t)
-    store.write(name, summary.repartitionByRange(KEY).sortWithinPartitions(KEY))
-    return store.read(name)
+    return save_table(session_summary(t).repartitionByRange(KEY).sortWithinPartitions(KEY), database, name)

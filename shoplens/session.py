@@ -45,8 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """The stable output folder of a job over one input folder, under the shared folder.
 
-    The same job over the same input always maps to the same folder, so a re-run
-    replaces its tables there (see :class:`shoplens.sources.store.TableStore`).
+    The same job over the same input always maps to the same folder, so a later
+    run continues from there.
     """
     digest = hashlib.sha1(os.path.normpath(data_dir).encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "shoplens", job, digest)

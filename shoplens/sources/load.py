@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.sources.store import TableStore
+from shoplens.sources.catalog import save_table
 from shoplens.sources.tables import read_table, table_path
 
 # Refunds are keyed in by hand and can lack their item; the reports read them as they are.
@@ -63,8 +63,8 @@ def _quarantined(tagged: DataFrame, cols: list[str]) -> DataFrame:
 PARALLEL_TABLES = 3
 
 
-def load_table(spark: SparkSession, data_dir: str, store: TableStore, name: str) -> tuple:
-    """Load one table into ``store``; returns its summary row.
+def load_table(spark: SparkSession, data_dir: str, database: str, name: str) -> tuple:
+    """Load one table into ``database``; returns its summary row.
 
     The tagged distinct rows are kept on executors (memory, then disk) while both
     tables are written and counted, so the raw table is read and shuffled once; a
@@ -73,11 +73,8 @@ def load_table(spark: SparkSession, data_dir: str, store: TableStore, name: str)
     raw = read_table(spark, table_path(data_dir, name), name)
     tagged = tag_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Committed together: a reader never sees one without the other.
-        store.commit(
-            store.stage(name, _clean(tagged, raw.columns))
-            + store.stage(f"{name}_quarantine", _quarantined(tagged, raw.columns))
-        )
+        save_table(_quarantined(tagged, raw.columns), database, f"{name}_quarantine")
+        save_table(_clean(tagged, raw.columns), database, name)
         totals = tagged.agg(
             F.sum("copies").alias("read"),
             F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
@@ -92,12 +89,12 @@ def load_table(spark: SparkSession, data_dir: str, store: TableStore, name: str)
     )
 
 
-def load_tables(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    """Load the shop tables into ``store`` as ``<table>`` and ``<table>_quarantine``.
+def load_tables(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
+    """Load the shop tables into ``database`` as ``<table>`` and ``<table>_quarantine``.
 
     Returns one row per table with rows read, repeated, quarantined and loaded. The
     tables are independent and load concurrently.
     """
     with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
-        summary = list(pool.map(lambda name: load_table(spark, data_dir, store, name), LOADED_TABLES))
+        summary = list(pool.map(lambda name: load_table(spark, data_dir, database, name), LOADED_TABLES))
     return spark.createDataFrame(summary, LOAD_SUMMARY)

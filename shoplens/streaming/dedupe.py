@@ -1,49 +1,53 @@
 """A stored table that keeps one row per key, merged batch by batch.
 
-Rows are stored in parts by key range and batch. Merging a batch reads only the keys of
-the ranges it falls in and appends the rows whose key isn't stored yet; nothing stored is
-written again. So a replayed batch changes nothing, and a copy arriving much later than
-the first is still dropped. No state grows in memory: the seen keys live in the store's
-Parquet files.
+Rows lie in plain Parquet folders by key range. Merging a batch reads only the keys of the ranges it
+falls in and appends the rows whose key isn't stored yet; nothing stored is written again. So a
+replayed batch changes nothing, also one that was cut off half way, and a copy that arrives much
+later than the first is still dropped. No state grows in memory.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.sources.store import TableStore
+BUCKET = "bucket"
 
 
-class DedupedTable:
-    """Rows of ``schema`` stored once per ``key`` in ``store`` under ``name``."""
+def id_range(key: str, ids: int) -> Column:
+    """The range of so many consecutive ids that a key lies in."""
+    return F.floor(F.col(key) / F.lit(ids)).cast("long")
+
+
+class GrowingTable:
+    """Rows of ``schema`` under ``path``, in folders by the columns ``by``; rows are only ever added."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by: list[str]):
+        self.path, self.by, self.columns = path, by, schema.fieldNames()
+        self.schema = T.StructType([*schema.fields, *(T.StructField(c, T.LongType() if c == BUCKET else T.StringType()) for c in by)])
+        self.spark = spark
+        spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy(*by).parquet(path)
 
-    def __init__(self, store: TableStore, name: str, schema: T.StructType, key: str, bucket_ids: int):
-        self.store = store
-        self.name = name
-        self.schema = schema
-        self.key = key
-        self.bucket_ids = bucket_ids
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def add(self, rows: DataFrame) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("append").partitionBy(*self.by).parquet(self.path)
+
+
+class DedupedTable:
+    """Rows stored once per ``key``."""
 
-    def _bucket(self) -> Column:
-        return F.floor(F.col(self.key) / F.lit(self.bucket_ids)).cast("long").cast("string")
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, bucket_ids: int):
+        self.table, self.key, self.bucket_ids = GrowingTable(spark, path, schema, [BUCKET]), key, bucket_ids
 
     def merge(self, rows: DataFrame) -> None:
-        """Append the rows whose key isn't stored yet, once each. Rows without a key are left out."""
-        cols = self.schema.fieldNames()
-        new = rows.select(*cols).filter(F.col(self.key).isNotNull())
-        touched = {r.bucket for r in new.select(self._bucket().alias("bucket")).distinct().collect()}
-        if not touched:
-            return
-        stored = [p for p in self.store.latest_versions(self.name) if p.rsplit("-", 1)[0] in touched]
-        known = self.store.read(self.name, self.schema, stored).select(self.key)
-        batch = f"-{uuid.uuid4().hex}"
-        fresh = new.dropDuplicates([self.key]).join(known, self.key, "left_anti")
-        parts = fresh.select(*cols, F.concat(self._bucket(), F.lit(batch)).alias("bucket"))
-        self.store.commit(self.store.stage_parts(self.name, parts, "bucket", [b + batch for b in sorted(touched)]))
+        """Add the rows whose key isn't stored yet, once each. Rows without a key are left out."""
+        new = rows.filter(F.col(self.key).isNotNull()).withColumn(BUCKET, id_range(self.key, self.bucket_ids))
+        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        known = self.table.rows().filter(F.col(BUCKET).isin(touched)).select(self.key)
+        self.table.add(new.dropDuplicates([self.key]).join(known, self.key, "left_anti"))
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name, self.schema)
+        return self.table.rows().select(*self.table.columns)

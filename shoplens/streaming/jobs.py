@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the shop's tables read as unbounded file streams.
 
 Both jobs hand each micro-batch to a merge (``foreachBatch``) that keeps every row
-once by its id, and keep all state in a versioned store under the shared folder. A
+once by its id, and keep all state in Parquet tables under the shared folder. A
 restart resumes from the query's checkpoint; a micro-batch that comes again, even
 after the checkpoint was lost, changes nothing. No watermark is used and no row is
 dropped for lateness: state is kept per session or pageview id in Parquet parts, not
@@ -14,12 +14,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.functions.measures import MONEY_T, money_ratio, rate
-from shoplens.sources.store import TableStore
 from shoplens.sources.tables import SCHEMAS
 from shoplens.streaming.dedupe import DedupedTable
+from shoplens.streaming.inputs import state_folder
 from shoplens.streaming.merge import DEFAULT_BUCKET_IDS, SessionOutcomeMerger
 
 KEY = "website_session_id"
@@ -102,7 +101,7 @@ def stream_session_outcomes(
         "order_id",
         "price_usd",
     )
-    merger = SessionOutcomeMerger(TableStore(spark, os.path.join(state_root, "state")), bucket_ids)
+    merger = SessionOutcomeMerger(spark, os.path.join(state_root, "state"), bucket_ids)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -124,13 +123,11 @@ def stream_session_outcomes(
 
 def streaming_quarterly_efficiency(spark: SparkSession, sessions_path: str, orders_path: str, state_root: str) -> DataFrame:
     """Merge everything present in both streams, then return the quarterly figures."""
-    _, merger = stream_session_outcomes(spark, sessions_path, orders_path, state_root)
+    state = state_folder(spark, state_root, [sessions_path, orders_path])
+    _, merger = stream_session_outcomes(spark, sessions_path, orders_path, state)
     return quarterly_from_monthly(merger.monthly())
 
 
-PAGEVIEWS_KEPT = T.StructType(list(SCHEMAS["website_pageviews"].fields))
-
-
 def stream_page_views(
     spark: SparkSession,
     pageviews_path: str,
@@ -139,14 +136,8 @@ def stream_page_views(
     bucket_ids: int = PAGEVIEW_BUCKET_IDS,
     files: int = FILES_PER_BATCH,
 ):
-    """Start the streaming merge of pageviews into a store holding each view id once."""
-    table = DedupedTable(
-        TableStore(spark, os.path.join(state_root, "state")),
-        "pageviews",
-        PAGEVIEWS_KEPT,
-        "website_pageview_id",
-        bucket_ids,
-    )
+    """Start the streaming merge of pageviews into a table holding each view id once."""
+    table = DedupedTable(spark, os.path.join(state_root, "state"), SCHEMAS["website_pageviews"], "website_pageview_id", bucket_ids)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -175,5 +166,5 @@ def page_views_by_month(views: DataFrame) -> DataFrame:
 
 def streaming_page_views(spark: SparkSession, pageviews_path: str, state_root: str) -> DataFrame:
     """Merge every pageview present in the stream, then return monthly views and sessions."""
-    _, table = stream_page_views(spark, pageviews_path, state_root)
+    _, table = stream_page_views(spark, pageviews_path, state_folder(spark, state_root, [pageviews_path]))
     return page_views_by_month(table.read())

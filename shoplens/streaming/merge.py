@@ -1,97 +1,79 @@
 """Incremental upkeep of per-session outcomes and monthly traffic, batch by batch.
 
-Sessions and orders arrive in batches, in either order: an order may come before
-its session, and a session may start in a month long past. Each batch is merged
-into stored state in a :class:`~shoplens.sources.store.TableStore`:
-
-* ``outcomes``: one row per session with its attributes, orders and revenue;
-* ``orders``: every order received, including those whose session has not come;
-* ``bucket_months``: sessions, orders and revenue per session-id range and month;
-* ``monthly``: the monthly traffic table, the sum of ``bucket_months`` per month;
-* ``progress``: one row, the highest session and order id taken from growing tables.
-
-The first three are stored in parts by session-id range (``bucket``). Ids rise
-with arrival, so a batch touches few ranges: those of its sessions and of its
-orders' sessions. Only those parts are read and rewritten; an order waiting for
-its session sits in the part of its session id and is matched when that part is
-next rewritten. Every part version of a batch, the new monthly table and the
-progress commit together in one append to the store's commit log, so a batch
-is merged completely or not at all. Sessions and orders are kept once per id, so
-merging a batch again changes nothing, and a stopped run resumes after the ids
-that the last committed batch reached.
+Sessions and orders arrive in batches, in either order: an order may come before its session, and
+a session may start in a month long past. Three Parquet tables hold what has arrived:
+
+* ``sessions`` and ``orders``: every row once, in folders by session-id range and batch;
+* ``changes``: what each batch added to each month's sessions, orders and revenue.
+
+Rows are only added. A batch is compared with the id ranges it falls in, and its changes are
+written last: a batch without them was cut off, and its rows don't count. So a batch that comes again
+changes nothing, and a stopped run resumes after the last whole batch. The monthly table is the
+sum of the changes; the outcomes join sessions and orders when they are read.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.measures import MONEY_T, period_columns, rate
-from shoplens.sources.store import TableStore
+from shoplens.operators.traffic import session_outcomes
+from shoplens.streaming.dedupe import BUCKET, GrowingTable, id_range
 
 KEY = "website_session_id"
-SESSION_ATTRS = ["created_at", "utm_source", "utm_campaign", "http_referer", "device_type"]
+BATCH = "batch"
 
-# Session ids per stored part. Parts stay a few hundred MB at full scale, and a batch
-# of recent arrivals touches only the newest one or two.
+# Session ids per stored range. A batch of recent arrivals falls in the newest one or two.
 DEFAULT_BUCKET_IDS = 1 << 22
 
-OUTCOMES_SCHEMA = T.StructType(
+SESSIONS_KEPT = T.StructType(
     [
         T.StructField(KEY, T.LongType()),
         T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("utm_source", T.StringType()),
-        T.StructField("utm_campaign", T.StringType()),
-        T.StructField("http_referer", T.StringType()),
-        T.StructField("device_type", T.StringType()),
-        T.StructField("orders", T.LongType()),
-        T.StructField("revenue", T.DecimalType(22, 2)),
+        *[T.StructField(c, T.StringType()) for c in ("utm_source", "utm_campaign", "http_referer", "device_type")],
     ]
 )
-
-ORDERS_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField(KEY, T.LongType()),
-        T.StructField("price_usd", T.DecimalType(12, 2)),
-    ]
+ORDERS_KEPT = T.StructType(
+    [T.StructField("order_id", T.LongType()), T.StructField(KEY, T.LongType()), T.StructField("price_usd", T.DecimalType(12, 2))]
 )
-
-BUCKET_MONTHS_SCHEMA = T.StructType(
+# A batch has one row without a month, which holds the ids that it reached in growing tables.
+CHANGES = T.StructType(
     [
         T.StructField("yr", T.IntegerType()),
         T.StructField("mth", T.IntegerType()),
         T.StructField("sessions", T.LongType()),
         T.StructField("orders", T.LongType()),
         T.StructField("revenue", T.DecimalType(22, 2)),
+        T.StructField("last_session_id", T.LongType()),
+        T.StructField("last_order_id", T.LongType()),
     ]
 )
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("last_session_id", T.LongType()), T.StructField("last_order_id", T.LongType())])
-
 # Progress before anything was taken: below every id.
 NOTHING_YET = (-(2**63), -(2**63))
 
 
 class SessionOutcomeMerger:
-    """Merges batches of sessions and orders into stored outcomes and monthly traffic."""
+    """Merges batches of sessions and orders into the tables under ``folder``, one batch at a time."""
 
-    def __init__(self, store: TableStore, bucket_ids: int = DEFAULT_BUCKET_IDS):
-        self.store = store
-        self.spark = store.spark
-        self.bucket_ids = bucket_ids
+    def __init__(self, spark: SparkSession, folder: str, bucket_ids: int = DEFAULT_BUCKET_IDS):
+        self.spark, self.bucket_ids = spark, bucket_ids
+        self._sessions = GrowingTable(spark, f"{folder}/sessions", SESSIONS_KEPT, [BUCKET, BATCH])
+        self._orders = GrowingTable(spark, f"{folder}/orders", ORDERS_KEPT, [BUCKET, BATCH])
+        self._changes = GrowingTable(spark, f"{folder}/changes", CHANGES, [BATCH])
 
-    def _bucket(self, c: str) -> Column:
-        return F.floor(F.col(c) / F.lit(self.bucket_ids)).cast("long").cast("string")
+    def _whole(self, table: GrowingTable) -> DataFrame:
+        """The rows of batches that were merged to their end."""
+        return table.rows().join(self._changes.rows().select(BATCH).distinct(), BATCH, "left_semi")
 
     def progress(self) -> tuple[int, int]:
         """The highest session id and order id that :meth:`merge_through` has reached."""
-        row = self.store.read("progress", PROGRESS_SCHEMA).first()
-        return tuple(row) if row else NOTHING_YET
+        last = self._changes.rows().agg(F.max("last_session_id"), F.max("last_order_id")).first()
+        return tuple(known if known is not None else none for known, none in zip(last, NOTHING_YET))
 
     def merge_through(self, sessions: DataFrame, orders: DataFrame, session_id: int | None, order_id: int | None) -> bool:
         """Merge what two growing tables hold beyond the last merge, up to the given ids.
@@ -110,113 +92,48 @@ class SessionOutcomeMerger:
         self.merge(*arrived, reached)
         return True
 
-    def merge(self, sessions: DataFrame, orders: DataFrame, progress: tuple[int, int] | None = None) -> None:
-        """Merge one batch, and store the progress with it if given.
+    def merge(self, sessions: DataFrame, orders: DataFrame, progress: tuple[int, int] = (None, None)) -> None:
+        """Merge one batch, and keep the progress with it if given.
 
-        ``sessions`` has the session table's columns, ``orders`` at least
-        ``order_id``, ``website_session_id`` and ``price_usd``.
+        ``sessions`` has the session table's columns, ``orders`` at least ``order_id``,
+        ``website_session_id`` and ``price_usd``. Orders without a session are left out.
         """
-        new_sessions = sessions.select(KEY, *SESSION_ATTRS).withColumn("bucket", self._bucket(KEY))
-        new_orders = (
-            orders.filter(F.col(KEY).isNotNull())
-            .select("order_id", KEY, "price_usd")
-            .withColumn("bucket", self._bucket(KEY))
-        )
-        touched = sorted(
-            r.bucket
-            for r in new_sessions.select("bucket").union(new_orders.select("bucket")).distinct().collect()
-        )
-        if not touched:
-            self.store.commit(self._stage_progress(progress))
-            return
-
-        old_outcomes = self.store.read("outcomes", OUTCOMES_SCHEMA, touched)
-        old_orders = self.store.read("orders", ORDERS_SCHEMA, touched)
-        all_sessions = (
-            old_outcomes.select(KEY, *SESSION_ATTRS)
-            .unionByName(new_sessions.drop("bucket"))
-            .dropDuplicates([KEY])
-            .withColumn("bucket", self._bucket(KEY))
-        )
-        all_orders = (
-            old_orders.unionByName(new_orders.drop("bucket"))
-            .dropDuplicates(["order_id"])
-            .withColumn("bucket", self._bucket(KEY))
-        )
-        per_session = all_orders.groupBy(KEY).agg(
-            F.count("order_id").alias("orders"), F.sum("price_usd").cast(MONEY_T).alias("revenue")
+        batch = f"b{uuid.uuid4().hex}"
+        own = {BUCKET: id_range(KEY, self.bucket_ids), BATCH: F.lit(batch)}
+        arrived = [sessions.select(*SESSIONS_KEPT.fieldNames()), orders.select(*ORDERS_KEPT.fieldNames()).filter(F.col(KEY).isNotNull())]
+        arrived = [df.withColumns(own) for df in arrived]
+        touched = [r[0] for r in arrived[0].select(BUCKET).union(arrived[1].select(BUCKET)).distinct().collect()]
+        near = F.col(BUCKET).isin(touched)
+        old = [self._whole(table).filter(near) for table in (self._sessions, self._orders)]
+        for table, df, known, key in zip((self._sessions, self._orders), arrived, old, (KEY, "order_id")):
+            table.add(df.dropDuplicates([key]).join(known.select(key), key, "left_anti"))
+        new = [table.rows().filter(near & (F.col(BATCH) == batch)) for table in (self._sessions, self._orders)]
+
+        # New orders of any session, and old orders whose session has come now.
+        month = ["created_at", KEY]
+        matched = new[1].join(old[0].select(*month).unionByName(new[0].select(*month)), KEY).unionByName(old[1].join(new[0].select(*month), KEY))
+        none = F.lit(0).cast("long")
+        added = new[0].select("created_at", F.lit(1).alias("sessions"), none.alias("orders"), F.lit(None).cast(MONEY_T).alias("revenue")).unionByName(
+            matched.select("created_at", none.alias("sessions"), F.lit(1).alias("orders"), F.col("price_usd").cast(MONEY_T).alias("revenue"))
         )
-        outcomes = all_sessions.join(per_session, KEY, "left").select(
-            KEY,
-            *SESSION_ATTRS,
-            F.coalesce(F.col("orders"), F.lit(0).cast("long")).alias("orders"),
-            "revenue",
-            "bucket",
+        by_month = added.groupBy(*period_columns("created_at", "month")).agg(
+            F.sum("sessions").alias("sessions"), F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_T).alias("revenue")
         )
-        bucket_months = outcomes.groupBy("bucket", *period_columns("created_at", "month")).agg(
-            F.count(F.lit(1)).alias("sessions"),
-            F.sum("orders").cast("long").alias("orders"),
-            F.sum("revenue").cast(MONEY_T).alias("revenue"),
-        )
-
-        # Each is written once and read again by the next write; a lost block is
-        # recomputed from the stored parts and the batch.
-        all_orders.persist(StorageLevel.MEMORY_AND_DISK)
-        outcomes.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # The three part writes are independent Spark jobs.
-            with ThreadPoolExecutor(max_workers=3) as pool:
-                staged_parts = list(
-                    pool.map(
-                        lambda job: self.store.stage_parts(job[0], job[1], "bucket", touched),
-                        [("outcomes", outcomes), ("orders", all_orders), ("bucket_months", bucket_months)],
-                    )
-                )
-            records = [r for part in staged_parts for r in part]
-        finally:
-            outcomes.unpersist()
-            all_orders.unpersist()
-        staged = {name: version for name, _, version in records}
-        records += self._stage_monthly(touched, staged["bucket_months"])
-        records += self._stage_progress(progress)
-        self.store.commit(records)
-
-    def _stage_monthly(self, touched: list[str], new_version: str) -> list[tuple[str, str, str]]:
-        """The monthly table over every part: untouched parts as stored, touched as staged."""
-        versions = self.store.latest_versions("bucket_months")
-        versions.update({p: new_version for p in touched})
-        paths = [self.store.part_path("bucket_months", v, p) for p, v in sorted(versions.items())]
-        parts = self.spark.read.schema(BUCKET_MONTHS_SCHEMA).parquet(*paths)
-        monthly = (
-            parts.groupBy("yr", "mth")
-            .agg(
-                F.sum("sessions").cast("long").alias("sessions"),
-                F.sum("orders").cast("long").alias("orders"),
-                F.sum("revenue").cast(MONEY_T).alias("revenue"),
-            )
-            .filter(F.col("sessions") > 0)
-            .select(
-                "yr", "mth", "sessions", "orders",
-                rate("orders", "sessions").alias("conversion_rate"),
-                "revenue",
-            )
-            .coalesce(1)
-        )
-        return self.store.stage("monthly", monthly)
-
-    def _stage_progress(self, progress: tuple[int, int] | None) -> list[tuple[str, str, str]]:
-        if progress is None:
-            return []
-        return self.store.stage("progress", self.spark.createDataFrame([progress], PROGRESS_SCHEMA))
+        reached = self.spark.createDataFrame([progress], "last_session_id long, last_order_id long")
+        changes = by_month.unionByName(reached, allowMissingColumns=True).withColumn(BATCH, F.lit(batch))
+        self._changes.add(changes.coalesce(1))
 
     def outcomes(self) -> DataFrame:
-        """The stored per-session outcomes, every part at its latest version."""
-        return self.store.read("outcomes", OUTCOMES_SCHEMA)
+        """Every session that has come, with its orders and revenue."""
+        found = session_outcomes(self._whole(self._sessions), self._whole(self._orders))
+        return found.select(*SESSIONS_KEPT.fieldNames(), "orders", "revenue")
 
     def monthly(self) -> DataFrame:
-        """The stored monthly traffic table."""
-        empty = T.StructType(
-            BUCKET_MONTHS_SCHEMA.fields[:4]
-            + [T.StructField("conversion_rate", T.DecimalType(24, 4)), BUCKET_MONTHS_SCHEMA.fields[4]]
+        """Monthly sessions, orders, conversion and revenue."""
+        return (
+            self._changes.rows()
+            .filter(F.col("yr").isNotNull())
+            .groupBy("yr", "mth")
+            .agg(F.sum("sessions").alias("sessions"), F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_T).alias("revenue"))
+            .select("yr", "mth", "sessions", "orders", rate("orders", "sessions").alias("conversion_rate"), "revenue")
         )
-        return self.store.read("monthly", empty)

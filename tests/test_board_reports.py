@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows, duck
+from shoplens import jobs
 from shoplens.plans import board, report_sql, reports_with_sql
-from shoplens.sources.store import TableStore
 from shoplens.sources.tables import shop_tables
 
 MID = board.MID_COURSE
@@ -31,55 +31,49 @@ def test_report_lists():
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_mid_course_report(spark, data_root, work_dir, tables):
+def test_mid_course_report(spark, data_root, tables):
     d = f"{data_root}/{tables}"
-    store = TableStore(spark, work_dir)
-    summary = {r.report: r.rows for r in board.mid_course_report(shop_tables(spark, d), store).collect()}
+    summary = {r.report: r.rows for r in board.mid_course_report(shop_tables(spark, d), "board_test").collect()}
     assert list(summary) == MID
     con = duck(d)
     with_sql = set(reports_with_sql())
     for name in MID:
-        stored = store.read(name)
+        stored = spark.table(f"board_test.{name}")
         assert stored.count() == summary[name]
         if name in with_sql:
             assert_same_rows(stored, con, report_sql(name))
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_final_report_and_rerun(spark, data_root, work_dir, tables):
+def test_final_report_and_rerun(spark, data_root, tables):
     d = f"{data_root}/{tables}"
-    store = TableStore(spark, work_dir)
-    board.final_report(shop_tables(spark, d), store)
-    summary = {r.report: r.rows for r in board.final_report(shop_tables(spark, d), store).collect()}
+    board.final_report(shop_tables(spark, d), "board_test")
+    summary = {r.report: r.rows for r in board.final_report(shop_tables(spark, d), "board_test").collect()}
     assert list(summary) == FINAL
     con = duck(d)
     for name in FINAL:
-        stored = store.read(name)
+        stored = spark.table(f"board_test.{name}")
         # A second run replaces each table rather than appending to it.
         assert stored.count() == summary[name]
         if name in reports_with_sql():
             assert_same_rows(stored, con, report_sql(name), ordered=name in board.SORTED)
 
 
-def test_final_report_leaves_views_alone(spark, data_root, work_dir):
+def test_final_report_leaves_views_alone(spark, data_root):
     spark.range(3).createOrReplaceTempView("primary_products")
-    board.final_report(shop_tables(spark, f"{data_root}/sf0.001"), TableStore(spark, work_dir))
+    board.final_report(shop_tables(spark, f"{data_root}/sf0.001"), "board_test")
     assert spark.table("primary_products").count() == 3
     spark.catalog.dropTempView("primary_products")
 
 
-def test_explicit_boundaries_override(spark, data_root, work_dir):
+def test_explicit_boundaries_override(spark, data_root):
     d = f"{data_root}/sf0.01"
-    t = shop_tables(spark, d)
-    derived = TableStore(spark, f"{work_dir}/derived")
-    board.mid_course_report(t, derived)
-    first = derived.read("first_test_pageview").first()[0]
-    last = derived.read("last_control_session").first()[0]
-    given = TableStore(spark, f"{work_dir}/given")
-    board.mid_course_report(t, given, first_pageview_id=first, last_session_id=last)
+    jobs.mid_course_report(spark, d, "derived_test")
+    table = lambda database, name: sorted(spark.table(f"{database}.{name}").collect())
+    first, last = (table("derived_test", name)[0][0] for name in ("first_test_pageview", "last_control_session"))
+    jobs.mid_course_report(spark, d, "given_test", first_pageview_id=first, last_session_id=last)
     for name in ("landing_page_conversion", "sessions_since_test", "landing_test_lift"):
-        assert sorted(derived.read(name).collect()) == sorted(given.read(name).collect())
+        assert table("derived_test", name) == table("given_test", name)
+    assert jobs.landing_test_lift(spark, d, first_pageview_id=first, last_session_id=last).collect() == table("given_test", "landing_test_lift")
     # A later start leaves fewer test sessions.
-    later = TableStore(spark, f"{work_dir}/later")
-    board.mid_course_report(t, later, first_pageview_id=first + 10_000)
-    assert later.read("test_first_pageviews").count() < derived.read("test_first_pageviews").count()
+    assert jobs.test_first_pageviews(spark, d, first_pageview_id=first + 10_000).count() < len(table("derived_test", "test_first_pageviews"))

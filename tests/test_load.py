@@ -9,7 +9,6 @@ import pytest
 from oracle import duck
 from shoplens.sources import load
 from shoplens.sources.load import LOADED_TABLES
-from shoplens.sources.store import TableStore
 from shoplens.sources.tables import SCHEMAS, SchemaMismatch, read_table
 
 
@@ -30,8 +29,7 @@ def _expected(con, name: str, key: str) -> tuple[int, int, int, int]:
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_load_counts_and_clean_keys(spark, data_root, work_dir, tables):
     d = f"{data_root}/{tables}"
-    store = TableStore(spark, work_dir)
-    rows = {r.table_name: r for r in load.load_tables(spark, d, store).collect()}
+    rows = {r.table_name: r for r in load.load_tables(spark, d, "load_test").collect()}
     assert tuple(rows) == LOADED_TABLES
     con = duck(d)
     for name in LOADED_TABLES:
@@ -39,7 +37,7 @@ def test_load_counts_and_clean_keys(spark, data_root, work_dir, tables):
         key = schema.fields[0].name
         r = rows[name]
         assert (r.rows_read, r.rows_repeated, r.rows_quarantined, r.rows_loaded) == _expected(con, name, key)
-        clean = store.read(name)
+        clean = spark.table("load_test." + name)
         assert clean.columns == schema.fieldNames()
         assert clean.filter(f"{key} IS NULL").count() == 0
         assert clean.select(key).distinct().count() == clean.count()
@@ -47,12 +45,11 @@ def test_load_counts_and_clean_keys(spark, data_root, work_dir, tables):
 
 def test_rerun_replaces_outputs(spark, data_root, work_dir):
     d = f"{data_root}/odd"
-    store = TableStore(spark, work_dir)
-    first = sorted(load.load_tables(spark, d, store).collect())
-    second = sorted(load.load_tables(spark, d, store).collect())
+    first = sorted(load.load_tables(spark, d, "load_test").collect())
+    second = sorted(load.load_tables(spark, d, "load_test").collect())
     assert first == second
     by_name = {r.table_name: r for r in second}
-    assert store.read("website_pageviews").count() == by_name["website_pageviews"].rows_loaded
+    assert spark.table("load_test.website_pageviews").count() == by_name["website_pageviews"].rows_loaded
 
 
 def test_null_repeated_and_conflicting_keys(spark, work_dir):
@@ -61,10 +58,9 @@ def test_null_repeated_and_conflicting_keys(spark, work_dir):
     spark.createDataFrame(rows, "product_id int, product_name string").selectExpr(
         "product_id", "TIMESTAMP_NTZ '2012-03-19 08:00:00' AS created_at", "product_name"
     ).write.parquet(f"{work_dir}/raw/products.parquet")
-    store = TableStore(spark, f"{work_dir}/store")
-    assert load.load_table(spark, f"{work_dir}/raw", store, "products") == ("products", 9, 3, 4, 2)
-    assert {(r.product_id, r.product_name) for r in store.read("products").collect()} == {(1, "a"), (3, None)}
-    held = {(r.product_id, r.product_name, r.reason) for r in store.read("products_quarantine").collect()}
+    assert load.load_table(spark, f"{work_dir}/raw", "load_test", "products") == ("products", 9, 3, 4, 2)
+    assert {(r.product_id, r.product_name) for r in spark.table("load_test.products").collect()} == {(1, "a"), (3, None)}
+    held = {(r.product_id, r.product_name, r.reason) for r in spark.table("load_test.products_quarantine").collect()}
     assert held == {
         (2, "b", "conflicting key"), (2, "c", "conflicting key"), (None, "d", "null key"), (None, "e", "null key"),
     }
