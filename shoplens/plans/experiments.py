@@ -64,13 +64,13 @@ def _test_sessions(t: ShopTables, before: str) -> DataFrame:
 
 def _first_views_since(t: ShopTables, first_pageview_id: int | None, before: str) -> DataFrame:
     """Per test session: lowest pageview id at or after the test start, and its URL."""
-    sessions = _test_sessions(t, before)
-    views = keep_keys(t.pageviews.filter(F.col(KEY).isNotNull()), sessions, KEY)
-    since = views.filter(F.col(PV_ID) >= single_value(_start(t, first_pageview_id)))
-    return since.groupBy(KEY).agg(
+    since = t.pageviews.filter(F.col(KEY).isNotNull() & (F.col(PV_ID) >= single_value(_start(t, first_pageview_id))))
+    # Each session's views shrink to one row where they are read; only those rows are joined.
+    first = since.groupBy(KEY).agg(
         F.min(PV_ID).alias("min_pageview_id"),
         F.min_by("pageview_url", PV_ID).alias("landing_page"),
     )
+    return keep_keys(first, _test_sessions(t, before), KEY)
 
 
 def test_first_pageviews(

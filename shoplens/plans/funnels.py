@@ -136,12 +136,10 @@ def pageview_step_flags(t: ShopTables, start: str = FUNNEL_START, end: str = FUN
 
 def _session_flags(t: ShopTables, steps: dict[str, str], start: str, end: str) -> DataFrame:
     """The funnel's sessions with their reached-step flags, 0 for a session without views."""
-    sessions = _funnel_sessions(t, start, end)
-    views = keep_keys(t.pageviews.filter(F.col(KEY).isNotNull()), sessions, KEY)
-    reached = session_step_flags(
-        views, {name: _url() == PAGE_FLAGS[src] for name, src in steps.items()}
-    )
-    return fill_flags(sessions.join(reached, KEY, "left"), list(steps)).select(KEY, *steps)
+    pages = {name: PAGE_FLAGS[src] for name, src in steps.items()}
+    # Each session's views shrink to one row where they are read; only those rows are joined.
+    reached = session_step_flags(t.pageviews.filter(_url().isin(*set(pages.values()))), {name: _url() == page for name, page in pages.items()})
+    return fill_flags(_funnel_sessions(t, start, end).join(reached, KEY, "left"), list(steps)).select(KEY, *steps)
 
 
 def session_step_flags_as_written(t: ShopTables, start: str = FUNNEL_START, end: str = FUNNEL_END) -> DataFrame:

@@ -100,6 +100,9 @@ def test_traffic(spark, shop):
     q = _rows(jobs.quarterly_efficiency(spark, shop))
     assert (2012, 3, 3, 0, 0.0, None, None, None) in q
     assert (2014, 4, 1, 2, 2.0, 185.0, 92.5, 185.0) in q
+    assert [tuple(r) for r in jobs.quarterly_volume(spark, shop).collect()] == [
+        (2012, 2, 2, 1), (2012, 3, 3, 0), (2012, 4, 3, 2), (2014, 4, 1, 2), (2015, 1, 1, 0)
+    ]
     assert (2014, 4, 0, 0, 2, 0, 2) in _rows(jobs.quarterly_channel_orders(spark, shop))
     assert (2015, 1, None, None, None, None, None) in _rows(jobs.quarterly_channel_conversion(spark, shop))
 
@@ -129,6 +132,9 @@ def test_funnel(spark, shop):
     assert len(flags) == 12
     empty = [r for r in flags if r.website_session_id == 4]
     assert len(empty) == 1 and empty[0].pageview_url is None and sum(empty[0][3:]) == 0
+    full = [r for r in flags if r.website_session_id == 2]
+    # One row per page in the order of the visit, each with its own flag; this session skipped the homepage.
+    assert [r[3:].index(1) for r in full] == list(range(1, 8)) and all(sum(r[3:]) == 1 for r in full)
     counts = {r[0]: r[1:] for r in _rows(jobs.funnel_step_counts(spark, shop))}
     assert counts["saw_homepage"] == (1, 1, 1, 1, 1, 1, 1)
     assert counts["saw_custom_lander"] == (1, 1, 1, 1, 1, 1, 1)

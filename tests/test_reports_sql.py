@@ -10,7 +10,6 @@ from shoplens.plans import report_sql, reports_with_sql
 
 # Reports whose SQL sorts on a unique key, so row order is compared too.
 SORTED_ON_KEY = {
-    "quarterly_volume",
     "quarterly_efficiency",
     "monthly_efficiency",
     "quarterly_volume_flagged",
