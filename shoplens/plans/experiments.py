@@ -58,17 +58,25 @@ def _start(t: ShopTables, first_pageview_id: int | None) -> DataFrame:
     return first_test_pageview(t)
 
 
+TESTED_PAGES = (CONTROL_PAGE, TEST_PAGE)
+
+
 def _test_sessions(t: ShopTables, before: str) -> DataFrame:
     return t.sessions.filter(is_test_traffic() & (F.col("created_at") < ts(before))).select(KEY)
 
 
 def _first_views_since(t: ShopTables, first_pageview_id: int | None, before: str) -> DataFrame:
-    """Per test session: lowest pageview id at or after the test start, and its URL."""
+    """Per test session: lowest pageview id at or after the test start, and which tested page it is.
+
+    ``tested_page`` is the page's place in TESTED_PAGES, NULL for any other. A number can be
+    aggregated by hash, where a URL would have every session's views sorted.
+    """
+    tested = F.coalesce(*[F.when(F.col("pageview_url") == page, place) for place, page in enumerate(TESTED_PAGES)])
     since = t.pageviews.filter(F.col(KEY).isNotNull() & (F.col(PV_ID) >= single_value(_start(t, first_pageview_id))))
     # Each session's views shrink to one row where they are read; only those rows are joined.
     first = since.groupBy(KEY).agg(
         F.min(PV_ID).alias("min_pageview_id"),
-        F.min_by("pageview_url", PV_ID).alias("landing_page"),
+        F.min_by(tested, PV_ID).alias("tested_page"),
     )
     return keep_keys(first, _test_sessions(t, before), KEY)
 
@@ -89,8 +97,8 @@ def test_landing_pages(
     """
     return (
         _first_views_since(t, first_pageview_id, before)
-        .filter(F.col("landing_page").isin(CONTROL_PAGE, TEST_PAGE))
-        .select(KEY, "landing_page")
+        .filter(F.col("tested_page").isNotNull())
+        .select(KEY, F.element_at(F.array(*map(F.lit, TESTED_PAGES)), F.col("tested_page") + 1).alias("landing_page"))
     )
 
 

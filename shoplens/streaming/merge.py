@@ -15,6 +15,7 @@ sum of the changes; the outcomes join sessions and orders when they are read.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +106,9 @@ class SessionOutcomeMerger:
         touched = [r[0] for r in arrived[0].select(BUCKET).union(arrived[1].select(BUCKET)).distinct().collect()]
         near = F.col(BUCKET).isin(touched)
         old = [self._whole(table).filter(near) for table in (self._sessions, self._orders)]
-        for table, df, known, key in zip((self._sessions, self._orders), arrived, old, (KEY, "order_id")):
-            table.add(df.dropDuplicates([key]).join(known.select(key), key, "left_anti"))
+        unknown = [df.dropDuplicates([key]).join(known.select(key), key, "left_anti") for df, known, key in zip(arrived, old, (KEY, "order_id"))]
+        with ThreadPoolExecutor(2) as pool:  # two independent Spark jobs
+            list(pool.map(GrowingTable.add, (self._sessions, self._orders), unknown))
         new = [table.rows().filter(near & (F.col(BATCH) == batch)) for table in (self._sessions, self._orders)]
 
         # New orders of any session, and old orders whose session has come now.
