@@ -3,18 +3,22 @@
 Patterns find a credential where it is announced (``password=...``) or has a known shape. The
 values they find are examples of formats. For each kind, a probabilistic automaton is inferred
 from its examples: a tree of all their prefixes, whose states are merged wherever the counts of
-what follows are statistically alike (ALERGIA; Carrasco and Oncina, 1994). Every other token of
-the corpus is then scored by how much likelier a format makes it than chance does, so a key that
-lost its announcement is found by its format.
+what follows are statistically alike (ALERGIA; Carrasco and Oncina, 1994). Another automaton learns
+what ordinary long tokens of the corpus look like. Every other token is then scored by how much
+likelier a format makes it than ordinary text does, so a key that lost its announcement is found.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +36,11 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # Examples that each format is learned from, at most.
 EXAMPLES = 500
 ALPHA = 0.05
-# How much likelier, per character and in nats, a format must make a token than chance does. Random
-# text with a format's alphabet gains about 1.3; a few characters that don't fit undo that.
-LEAST_GAIN = 1.0
-CHANCE = -math.log(26 + 26 + 10 + 5 + 1)
+# Ordinary tokens are words and names of some length; so many of each text can be drawn as examples.
+ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+OF_EACH_TEXT = 2
 SPAN = "struct<kind:string,start:int,end:int,text:string>"
-FOUND = f"doc_id long, spans array<{SPAN}>, tokens array<{SPAN}>"
+FOUND = f"doc_id long, spans array<{SPAN}>, tokens array<{SPAN}>, ordinary array<string>"
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -48,13 +51,26 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
+def outside(tokens: Iterator[re.Match], taken: list[tuple[str, int, int, str]]) -> Iterator[re.Match]:
+    """The matches that touch no span; both come by their start."""
+    k, end = 0, 0
+    for m in tokens:
+        while k < len(taken) and taken[k][1] < m.end():
+            end = max(end, taken[k][2])
+            k += 1
+        if end <= m.start():
+            yield m
+
+
 def other_tokens(text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
     """Long tokens with letters and digits outside of the spans already found."""
-    return [
-        ("", m.start(), m.end(), m[0])
-        for m in TOKEN.finditer(text)
-        if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and not any(m.start() < b and a < m.end() for _, a, b, _ in taken)
-    ]
+    return [("", m.start(), m.end(), m[0]) for m in outside(TOKEN.finditer(text), taken) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
+
+
+def ordinary_tokens(text: str, taken: list[tuple[str, int, int, str]], candidates: list[tuple[str, int, int, str]]) -> list[str]:
+    """A few tokens that are neither in a span nor a candidate, drawn by their checksums."""
+    found = {m[0] for m in outside(ORDINARY.finditer(text), taken)} - {x[3] for x in candidates}
+    return heapq.nsmallest(OF_EACH_TEXT, found, key=lambda x: (zlib.crc32(x.encode()), x))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +81,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [pattern_spans(x) for x in texts]
         tokens = [other_tokens(x, y) for x, y in zip(texts, found)]
         columns = [batch.column("doc_id"), pa.array(map(named, found), spans), pa.array(map(named, tokens), spans)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "tokens"])
+        columns.append(pa.array(map(ordinary_tokens, texts, found, tokens), pa.list_(pa.string())))
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "tokens", "ordinary"])
 
 
 def symbols(text: str) -> list[str]:
@@ -140,22 +157,52 @@ class Automaton:
         return total / len(read)
 
 
-def learn_formats(found: DataFrame, examples: int = EXAMPLES) -> dict[str, Automaton]:
-    """An automaton for each kind of credential that was found, from up to ``examples`` distinct
-    texts of it, drawn by their hash."""
-    every = found.select(F.explode("spans").alias("x")).select("x.kind", "x.text").distinct()
-    drawn = {k: every.filter(F.col("kind") == k).orderBy(F.xxhash64("text"), "text").limit(examples).collect() for k in KINDS}
-    return {k: Automaton([r["text"] for r in rows]) for k, rows in drawn.items() if rows}
+class Formats(NamedTuple):
+    """What credentials look like, by kind, what ordinary tokens look like, and how far a token must
+    lean to a kind to count as one."""
+
+    kinds: dict[str, Automaton]
+    ordinary: Automaton
+    least: dict[str, float]
 
+    def kind_of(self, text: str) -> str | None:
+        """The kind that explains a token best, if it does so clearly better than ordinary text."""
+        usual = self.ordinary.likelihood(text)
+        gains = {k: x.likelihood(text) - usual for k, x in self.kinds.items()}
+        fitting = [k for k in gains if gains[k] >= self.least[k]]
+        return max(fitting, key=gains.get, default=None)
 
-def likely_kind(text: str, formats: dict[str, Automaton], least: float = LEAST_GAIN) -> str | None:
-    """The format that explains a token best, if it does so much better than chance."""
-    scores = {k: x.likelihood(text) for k, x in formats.items()}
-    best = max(scores, key=scores.get, default=None)
-    return best if best and scores[best] - CHANCE >= least else None
 
+def fit_formats(examples: dict[str, list[str]], ordinary: list[str]) -> Formats:
+    """Learn from four fifths of all tokens and set each kind's threshold on the rest.
 
-def find_secrets(docs: DataFrame, examples: int = EXAMPLES, least: float = LEAST_GAIN) -> DataFrame:
+    It lies half way between what nearly all credentials reach and what hardly an ordinary token does.
+    """
+    held_out = lambda tokens: tokens[::5] if len(tokens) >= 5 else tokens
+    learned = lambda tokens: [x for k, x in enumerate(tokens) if k % 5] if len(tokens) >= 5 else tokens
+    usual = Automaton(learned(ordinary))
+    kinds = {k: Automaton(learned(tokens)) for k, tokens in examples.items() if tokens}
+    least = {}
+    for k, x in kinds.items():
+        gains = lambda tokens: [x.likelihood(t) - usual.likelihood(t) for t in held_out(tokens)]
+        reached = float(np.quantile(gains(examples[k]), 0.02))
+        chance = max(0.0, float(np.quantile(gains(ordinary), 0.999))) if ordinary else 0.0
+        least[k] = max(chance, (reached + chance) / 2)
+    return Formats(kinds, usual, least)
+
+
+def learn_formats(found: DataFrame, examples: int = EXAMPLES) -> Formats:
+    """Formats from up to ``examples`` distinct credentials of each kind, and four times as many
+    ordinary tokens, all drawn by their hash."""
+    drawn = lambda texts, most: [r[0] for r in texts.distinct().orderBy(F.xxhash64("text"), "text").limit(most).collect()]
+    spans = found.select(F.explode("spans").alias("x")).select("x.kind", "x.text")
+    return fit_formats(
+        {k: drawn(spans.filter(F.col("kind") == k).select("text"), examples) for k in KINDS},
+        drawn(found.select(F.explode("ordinary").alias("text")), 4 * examples),
+    )
+
+
+def find_secrets(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``patterns`` and ``spans``.
 
     Both list kind, start and end (in characters, end exclusive) in order; ``patterns`` holds
@@ -170,7 +217,7 @@ def find_secrets(docs: DataFrame, examples: int = EXAMPLES, least: float = LEAST
         for batch in batches:
             every = []
             for known, tokens in zip(batch.column("spans").to_pylist(), batch.column("tokens").to_pylist()):
-                new = [x | {"kind": likely_kind(x["text"], formats, least)} for x in tokens]
+                new = [x | {"kind": formats.kind_of(x["text"])} for x in tokens]
                 merged = sorted(known + [x for x in new if x["kind"]], key=lambda x: (x["start"], KINDS.index(x["kind"])))
                 every.append([{k: x[k] for k in ("kind", "start", "end")} for x in merged])
             known = [[{k: x[k] for k in ("kind", "start", "end")} for x in y] for y in batch.column("spans").to_pylist()]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -193,6 +194,23 @@ def test_secrets(spark):
     assert out[201]["spans"] == out[202]["spans"] == out[203]["spans"] == []
 
 
+def test_learned_formats_find_unannounced_keys():
+    draw = random.Random(10)
+    key = lambda alphabet, n: "".join(draw.choice(alphabet) for _ in range(n))
+    base62 = string.ascii_letters + string.digits
+    makers = {"hex": lambda: key("0123456789abcdef", 20), "base62": lambda: key(base62, 40), "prefixed": lambda: "ghp_" + key(base62, 36)}
+    word = lambda: "".join(draw.choice(["an", "th", "ion", "re", "ou", "St", "ing", "ver"]) for _ in range(draw.randint(4, 9)))
+    usual = lambda: draw.choice([word, lambda: f"{word()}-{draw.randint(1, 2020)}", lambda: f"{word()}_{word()}_v{draw.randint(1, 9)}"])()
+    for name, make in makers.items():
+        formats = secrets.fit_formats({"assign": [make() for _ in range(400)]}, [usual() for _ in range(1600)])
+        assert sum(formats.kind_of(make()) == "assign" for _ in range(200)) >= 195, name
+        assert sum(formats.kind_of(usual()) is not None for _ in range(2000)) <= 4, name
+    # All kinds of keys stand behind the same announcement.
+    formats = secrets.fit_formats({"assign": [draw.choice([*makers.values()])() for _ in range(500)]}, [usual() for _ in range(1600)])
+    assert all(sum(formats.kind_of(make()) == "assign" for _ in range(200)) >= 180 for make in makers.values())
+    assert secrets.fit_formats({"hex": []}, []).kind_of("a1" * 10) is None
+
+
 def test_near_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(60, 32))
