@@ -5,6 +5,9 @@ ones is decided by pivotal sampling: two documents with fractional chances meet,
 passes at random from one to the other until one of them is settled. Neighbours in length
 meet first, so the words taken stay close to the target. What is left of each block of
 documents meets the leftovers of the next blocks, in a tree.
+
+One long document can be a large part of a small source. So the longest are settled first, and the
+others' chances follow from the words that are still needed.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from shoplens.llm.shared import documents, free_name, numbered, stored, word_cou
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BLOCK = 256
+# Documents above the first share of their source's words are settled first, then those above the next.
+LONG_SHARES = (0.05, 0.01)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -123,13 +128,22 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
         "sizes",
     )
     targets = stored(source_targets(sizes, weights, most), "targets").withColumnRenamed("source", "of")
-    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    units = (
-        sizes.join(targets, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("wanted", wanted)
-        .select("doc_id", "source", "size", F.floor("wanted").cast("int").alias("copies"), (F.col("wanted") - F.floor("wanted")).alias("chance"))
-    )
-    return pivotal_copies(units).join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    same = F.col("source").eqNullSafe(F.col("of"))
+    turn = F.coalesce(*[F.when(F.col("size") > share * F.col("source_size"), k) for k, share in enumerate(LONG_SHARES)], F.lit(len(LONG_SHARES)))
+    units = stored(sizes.join(targets, same).select("doc_id", "source", "size", "target", turn.alias("turn")), "units")
+    settled = units.select("doc_id", "source", "size", F.lit(0).alias("copies")).filter("false")
+    for now in sorted(r[0] for r in units.select("turn").distinct().collect()):
+        open_ = units.filter(F.col("turn") >= now).groupBy(F.col("source").alias("of")).agg(F.sum("size").alias("open"), F.first("target").alias("target"))
+        taken = settled.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
+        share = F.when(F.col("open") > 0, (F.col("target") - F.coalesce("taken", F.lit(0))) / F.col("open")).otherwise(1.0)
+        wanted = open_.join(taken, same, "left").select("of", F.greatest(F.lit(0.0), F.least(F.lit(float(most)), share)).alias("wanted"))
+        chances = (
+            units.filter(F.col("turn") == now)
+            .join(wanted, same)
+            .select("doc_id", "source", "size", F.floor("wanted").cast("int").alias("copies"), (F.col("wanted") - F.floor("wanted")).alias("chance"))
+        )
+        settled = stored(settled.unionByName(pivotal_copies(chances)), "settled")
+    return settled.join(targets, same).drop("of")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:

@@ -171,6 +171,19 @@ def test_mix_meets_targets(spark):
     assert mixing.mixed_documents(docs).count() == sum(r["copies"] for r in out)
 
 
+def test_mix_of_few_long_documents(spark):
+    draw = random.Random(13)
+    rows = []
+    for source in range(8):
+        lengths = [4000, 1500, 900, *(draw.randint(1, 400) for _ in range(60))]
+        rows += [(100 * source + i, "w " * n, f"s{source}") for i, n in enumerate(lengths)]
+    out = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(out) == len(rows)
+    for source in {r["source"] for r in out}:
+        own = [r for r in out if r["source"] == source]
+        assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(own[0]["target"], rel=0.02)
+
+
 def test_quality_rules_hold_out(spark):
     draw = random.Random(8)
     rows = [(i, prose(draw, 60).capitalize() + "." if i % 3 else "BUY!! NOW!! " * 20, int(i % 3 > 0)) for i in range(600)]
