@@ -105,8 +105,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataF
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES), "pieces")
 
 
-def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
-    """Give every piece its sequence and its offset there.
+def place_pieces(pieces: DataFrame, size: int, with_ids: bool = False) -> DataFrame:
+    """Give every piece its sequence and its offset there. Its token ids come along if wanted.
 
     Ranks within a length add up from the counts of each task's output, so no task sees all
     pieces of a length, however common it is.
@@ -128,28 +128,30 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
             places = table[at]
             columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
             columns += [pa.array(places[:, 3] + rank - places[:, 1]), pa.array(places[:, 4]), batch.column("row")]
-            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PLACED.split(", ")])
+            columns += [batch.column(c) for c in ids]
+            yield pa.RecordBatch.from_arrays(columns, [*(x.split()[0] for x in PLACED.split(", ")), *ids])
 
+    ids = ["ids"] if with_ids else []
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     ranked = (
         pieces.withColumn("ids_crc32", F.crc32("ids"))
         .join(firsts, ["length", "part"])
-        .select("doc_id", "row", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("rank"))
+        .select("doc_id", "row", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("rank"), *ids)
     )
-    return ranked.mapInArrow(place, PLACED)
+    return ranked.mapInArrow(place, ", ".join([PLACED, *(f"{c} binary" for c in ids)]))
 
 
-def packed_sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
+def packed_sequences(placed: DataFrame) -> DataFrame:
     """The sequences themselves: ``sequence_id``, ``ids`` (unsigned little-endian 32-bit) and ``pieces``.
 
     ``pieces`` lists what a sequence is made of, in order: ``offset`` there, ``length``, and the
     piece's ``doc_id``, ``row``, ``piece`` and ``start``. A sequence has at most one piece per token.
+    ``placed`` comes with its ids.
     """
     part = F.struct("offset", "length", "doc_id", "row", "piece", "start", "ids")
     return (
-        placed.join(pieces.select("row", "piece", "ids"), ["row", "piece"])
-        .groupBy("sequence_id")
+        placed.groupBy("sequence_id")
         .agg(F.array_sort(F.collect_list(part)).alias("parts"))
         .select(
             "sequence_id",
@@ -161,8 +163,7 @@ def packed_sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
 
 def pack_sequences(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, size: int = 1024) -> DataFrame:
     """Pack all rows; one row per sequence with its token ids and what they come from."""
-    pieces = cut_pieces(docs, tokenizer or byte_level(), end_id, size)
-    return packed_sequences(pieces, place_pieces(pieces, size))
+    return packed_sequences(place_pieces(cut_pieces(docs, tokenizer or byte_level(), end_id, size), size, with_ids=True))
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, size: int = 1024) -> DataFrame:

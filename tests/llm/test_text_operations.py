@@ -83,7 +83,7 @@ def test_packing_fills_sequences_without_gaps(docs, texts):
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(ends.values()) <= 64 and len({r["doc_id"] for r in rows}) == len(texts)
     assert len(ends) <= -(-sum(ends.values()) // 64) + 1
-    joined = {r["sequence_id"]: bytes(r["ids"]) for r in packing.packed_sequences(pieces, placed).collect()}
+    joined = {r["sequence_id"]: bytes(r["ids"]) for r in packing.packed_sequences(packing.place_pieces(pieces, 64, with_ids=True)).collect()}
     for r in rows:
         own = joined[r["sequence_id"]][4 * r["offset"] : 4 * (r["offset"] + r["length"])]
         assert zlib.crc32(own) == r["ids_crc32"]
