@@ -9,7 +9,7 @@ and gives the same ids.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,7 @@ class Encoder:
     """Encodes columns of texts with one tokenizer file."""
 
     def __init__(self, path: str):
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         # Pieces hold no special token; this keeps one from forming where two of them are joined.
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -77,6 +77,11 @@ class Encoder:
             self.width[i] = len(token)
         self._forget()
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """The tokenizer as it is, for texts that aren't cut; few processes need it."""
+        return Tokenizer.from_file(self.path)
+
     def _forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.checks = np.zeros(0, np.uint64)
@@ -87,7 +92,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start (and the last's end)."""
         data, offsets = flat_bytes(texts)
-        if not self.by_piece or not len(data):
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+        if not self.by_piece:
             return self._plain(texts)
         special = self._with_added_tokens(data, offsets)
         if len(special):
