@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import board, estimates, experiments, funnels, products, summary, traffic, visitors
+from shoplens.plans import audit, board, estimates, experiments, funnels, products, propensity, summary, traffic, visitors
 from shoplens.session import job_root
 from shoplens.sources import load
 from shoplens.sources.catalog import publish_shop as storefront_catalog
@@ -60,6 +60,7 @@ product_launch_impact = _report(products.product_launch_impact)
 quarterly_cross_sell = _report(products.quarterly_cross_sell)
 monthly_net_margin = _report(products.monthly_net_margin)
 sales_seasonality = _report(products.sales_seasonality)
+refund_spikes = _report(products.refund_spikes)
 basket_rules = _report(products.basket_rules)
 
 pageview_step_flags = _report(funnels.pageview_step_flags)
@@ -100,6 +101,7 @@ approx_monthly_page_sessions = _report(estimates.approx_monthly_page_sessions)
 page_transitions = _report(visitors.page_transitions)
 quarterly_channel_attribution = _report(visitors.quarterly_channel_attribution)
 visitor_cohorts = _report(visitors.visitor_cohorts)
+purchase_propensity = _report(propensity.purchase_propensity)
 
 
 # The database of tables that several reports start from.
@@ -145,6 +147,11 @@ def storefront_load(spark: SparkSession, data_dir: str, database: str = "storefr
     return load.load_tables(spark, data_dir, database)
 
 
+def storefront_audit(spark: SparkSession, data_dir: str, database: str = "storefront_audit") -> DataFrame:
+    """Check the tables against each other; all failing rows are written to a catalog database."""
+    return audit.storefront_audit(shop_tables(spark, data_dir), database)
+
+
 def mid_course_report(
     spark: SparkSession, data_dir: str, database: str = "mid_course_report", first_pageview_id: int | None = None, last_session_id: int | None = None
 ) -> DataFrame:
@@ -169,3 +176,10 @@ def streaming_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read what is new in the pageviews as a stream; return monthly views and sessions per page over all of it."""
     root = job_root(spark, "streaming_page_views", data_dir)
     return streams.streaming_page_views(spark, table_path(data_dir, "website_pageviews"), root)
+
+
+def streaming_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read what is new in sessions, pageviews and orders as streams; return the carts not bought so far."""
+    root = job_root(spark, "streaming_abandoned_carts", data_dir)
+    names = ("website_sessions", "website_pageviews", "shop_orders")
+    return streams.streaming_abandoned_carts(spark, *[table_path(data_dir, name) for name in names], root)

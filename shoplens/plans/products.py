@@ -24,6 +24,7 @@ from shoplens.operators.products import (
     product_margin_trend,
     product_sales,
 )
+from shoplens.operators.spikes import unusual_runs
 from shoplens.operators.traffic import order_totals, session_outcomes
 from shoplens.plans.defaults import CROSS_SELL_PRODUCTS, CROSS_SELL_START, PRODUCT_NAMES, PRODUCT_PAGES, PRODUCTS_PAGE
 from shoplens.sources.tables import ShopTables
@@ -110,6 +111,31 @@ def monthly_net_margin(t: ShopTables) -> DataFrame:
     )
 
 
+def refund_spikes(t: ShopTables) -> DataFrame:
+    """For each product, the run of sale days whose items were refunded most unusually often."""
+    refunded = t.refunds.filter(F.col("order_item_id").isNotNull()).select("order_item_id", F.lit(1).alias("refunded")).distinct()
+    days = (
+        t.items.select("order_item_id", "product_id", F.unix_date(F.to_date("created_at")).alias("day"))
+        .join(refunded, "order_item_id", "left")
+        .groupBy("product_id", "day")
+        .agg(F.count(F.lit(1)).alias("sold"), F.count("refunded").alias("refunded"))
+    )
+    return (
+        unusual_runs(days, "product_id", "day", "sold", "refunded")
+        .join(t.products.select("product_id", "product_name"), "product_id", "left")
+        .select(
+            "product_id", "product_name",
+            F.date_from_unix_date("from_day").alias("from_day"),
+            F.date_from_unix_date("to_day").alias("to_day"),
+            F.col("sold").alias("items_sold"),
+            F.col("refunded").alias("items_refunded"),
+            rate("refunded", "sold").alias("refund_rate"),
+            rate("other_refunded", "other_sold").alias("usual_rate"),
+            "score",
+        )
+    )
+
+
 def sales_seasonality(t: ShopTables) -> DataFrame:
     """Every month's revenue, its trend, and how far the month and its like lie above or below it.
 

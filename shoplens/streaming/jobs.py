@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the shop's tables read as unbounded file streams.
 
-Both jobs hand each micro-batch to a merge (``foreachBatch``) that keeps every row
-once by its id, and keep all state in Parquet tables under the shared folder. A
+Each job hands its micro-batches to a merge (``foreachBatch``) that counts every row
+once, and keeps all state in Parquet tables under the shared folder. A
 restart resumes from the query's checkpoint; a micro-batch that comes again, even
 after the checkpoint was lost, changes nothing. No watermark is used and no row is
 dropped for lateness: state is kept per session or pageview id in Parquet parts, not
@@ -11,12 +11,15 @@ in executor memory.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import MONEY_T, money_ratio, rate
 from shoplens.sources.tables import SCHEMAS
+from shoplens.streaming.carts import DEFAULT_BUCKET_IDS as CART_BUCKET_IDS
+from shoplens.streaming.carts import AbandonedCarts
 from shoplens.streaming.dedupe import DedupedTable
 from shoplens.streaming.inputs import state_folder
 from shoplens.streaming.merge import DEFAULT_BUCKET_IDS, SessionOutcomeMerger
@@ -168,3 +171,44 @@ def streaming_page_views(spark: SparkSession, pageviews_path: str, state_root: s
     """Merge every pageview present in the stream, then return monthly views and sessions."""
     _, table = stream_page_views(spark, pageviews_path, state_folder(spark, state_root, [pageviews_path]))
     return page_views_by_month(table.read())
+
+
+def stream_abandoned_carts(
+    spark: SparkSession,
+    sessions_path: str,
+    pageviews_path: str,
+    orders_path: str,
+    state_root: str,
+    available_now: bool = True,
+    bucket_ids: int = CART_BUCKET_IDS,
+    files: int = FILES_PER_BATCH,
+):
+    """Start keeping the open carts current from all three tables, read as one stream.
+
+    Each row travels in the column named after its table.
+    """
+    paths = {"website_sessions": sessions_path, "website_pageviews": pageviews_path, "shop_orders": orders_path}
+    needed = {
+        "website_sessions": [KEY, "user_id"],
+        "website_pageviews": ["website_pageview_id", "created_at", KEY, "pageview_url"],
+        "shop_orders": ["user_id", "created_at"],
+    }
+    streams = [_stream(spark, path, name, files).select(F.struct(*needed[name]).alias(name)) for name, path in paths.items()]
+    carts = AbandonedCarts(spark, os.path.join(state_root, "state"), bucket_ids)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            carts.merge(*[batch.filter(F.col(name).isNotNull()).select(f"{name}.*") for name in paths])
+        finally:
+            batch.unpersist()
+
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    return _run(rows.writeStream.foreachBatch(merge_batch), os.path.join(state_root, "checkpoint"), available_now), carts
+
+
+def streaming_abandoned_carts(spark: SparkSession, sessions_path: str, pageviews_path: str, orders_path: str, state_root: str) -> DataFrame:
+    """Take in everything present in the three streams, then return the carts still open."""
+    paths = [sessions_path, pageviews_path, orders_path]
+    _, carts = stream_abandoned_carts(spark, *paths, state_folder(spark, state_root, paths))
+    return carts.read()
