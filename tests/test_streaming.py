@@ -8,6 +8,7 @@ import pytest
 
 from oracle import assert_same_rows, duck
 from shoplens import jobs
+from shoplens.plans import report_sql
 from shoplens.sources.tables import table_path
 from shoplens.streaming import jobs as streams
 
@@ -86,3 +87,30 @@ def test_streaming_page_views_late_copies_and_restart(spark, data_root, work_dir
         step.write.parquet(os.path.join(src, f"p{i}"))
         _, table = streams.stream_page_views(spark, os.path.join(src, "*"), state, bucket_ids=1_000_000)
     assert_same_rows(streams.page_views_by_month(table.read()), duck(d), PAGE_VIEWS_SQL)
+
+
+def test_abandoned_carts_in_any_order_and_restarted(spark, data_root, work_dir):
+    d = f"{data_root}/odd"
+    keys = {"shop_orders": "order_id", "website_pageviews": "website_pageview_id", "website_sessions": "website_session_id"}
+    steps = {name: _ranges(spark.read.parquet(table_path(d, name)), key, 3) for name, key in keys.items()}
+    # Orders come newest first, and the first pageviews once more at the end.
+    steps["shop_orders"].reverse()
+    steps["website_pageviews"].append(steps["website_pageviews"][0])
+    src = {name: os.path.join(work_dir, name) for name in keys}
+    paths = [os.path.join(src[name], "*") for name in ("website_sessions", "website_pageviews", "shop_orders")]
+    for folder in src.values():
+        os.makedirs(folder)
+    for i in range(4):
+        for name, parts in steps.items():
+            if i < len(parts):
+                parts[i].write.parquet(os.path.join(src[name], f"part{i}"))
+        # The third run has lost its progress, but not the carts, and takes in everything again.
+        state = os.path.join(work_dir, "state")
+        if i == 2:
+            os.rename(os.path.join(state, "checkpoint"), os.path.join(state, "lost"))
+        _, carts = streams.stream_abandoned_carts(spark, *paths, state, bucket_ids=50_000)
+        if i == 0:
+            early = {r[0] for r in carts.read().collect()}
+    final = {r[0] for r in carts.read().collect()}
+    assert early - final  # later orders removed carts
+    assert_same_rows(carts.read(), duck(d), report_sql("streaming_abandoned_carts"))
