@@ -5,6 +5,9 @@ quantisation; Gong and Lazebnik, 2011). Codes of similar vectors differ in few b
 agree closely in one of four parts. Each part has a table that leads from its value, and all
 values one bit away, to the vectors (multi-index hashing; Norouzi and others, 2012). Two vectors
 meet where a part differs in up to two bits, and are compared there by their original values.
+
+One rotation misses about 2 in 100 pairs with a cosine of just 0.9. So a second one, learned from
+another start, has four tables of its own.
 """
 
 from __future__ import annotations
@@ -23,11 +26,13 @@ from shoplens.llm.shared import stored
 LEAST = 0.9
 # Vectors that the rotation is learned from, at most.
 SAMPLE = 10_000
-PARTS, PART_BITS = 4, 16
-# Codes of vectors that are similar enough differ in 9 of 64 bits on average, hardly ever in more than this.
-MOST_BITS = 24
+ROTATIONS, PARTS, PART_BITS = 2, 4, 16
+# Both codes of vectors that are similar enough differ in 18 of 128 bits on average, hardly ever in more than this.
+MOST_BITS = 44
 # Vectors compared at once; a table entry with more of them is compared in pairs of blocks.
 BLOCK = 1_000
+# Pairs looked at together, by their codes and by their vectors.
+CODE_PAIRS, VECTOR_PAIRS = 1_000_000, 20_000
 
 
 def learn_rotation(vectors: np.ndarray, bits: int = PARTS * PART_BITS, rounds: int = 50, seed: int = 5) -> np.ndarray:
@@ -53,61 +58,65 @@ def _units(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _meetings(codes: np.ndarray, key: int) -> np.ndarray:
-    """Which pairs of codes are to be compared at this entry, and at no other.
+def _pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows that are to be compared at their table entry, and at no other.
 
     They meet in the first part that differs in up to two bits, at the smaller of the two values
     halfway between theirs.
     """
-    part, value = key >> PART_BITS, key & (2**PART_BITS - 1)
-    differ = codes[:, None] ^ codes[None, :]
-    here = np.bitwise_count(differ) <= MOST_BITS
-    mask = np.uint64(2**PART_BITS - 1)
-    for k in range(part + 1):
-        bits = (differ >> np.uint64(PART_BITS * k)) & mask
-        here &= (np.bitwise_count(bits) <= 2) if k == part else (np.bitwise_count(bits) > 2)
-    own = (codes >> np.uint64(PART_BITS * part)) & mask
-    lowest = bits & (~bits + np.uint64(1))
-    return here & (np.minimum(own[:, None] ^ lowest, own[None, :] ^ lowest) == value)
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Each entry's rows with the pairs that are to be compared there."""
-    for table in whole_groups(batches, ["key", "x", "y"], 20_000):
-        keys = np.column_stack([table[c].to_numpy() for c in ("key", "x", "y")])
-        codes, block = table["code"].to_numpy().view(np.uint64), table["block"].to_numpy()
-        cuts = np.append(np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))), len(keys))
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if b - a > 1:
-                pairs = _meetings(codes[a:b], int(keys[a, 0]))
-                np.fill_diagonal(pairs, False)
-                if keys[a, 1] != keys[a, 2]:
-                    pairs &= block[a:b, None] != block[None, a:b]
-                if pairs.any():
-                    yield table.slice(a, b - a), pairs
+    group = np.column_stack([table[c].to_numpy() for c in ("key", "x", "y")])
+    codes = np.column_stack([table[f"code{r}"].to_numpy() for r in range(ROTATIONS)]).view("<u8")
+    parts, block = codes.view("<u2"), table["block"].to_numpy()
+    part, value = group[:, 0] >> PART_BITS, group[:, 0] & (2**PART_BITS - 1)
+    cuts = np.append(np.flatnonzero(np.append(True, (group[1:] != group[:-1]).any(axis=1))), len(group))
+    # Each row is paired with those after it in its group.
+    after = np.repeat(cuts[1:], np.diff(cuts)) - np.arange(len(group)) - 1
+    turns = np.cumsum(after) // CODE_PAIRS
+    for rows in np.split(np.arange(len(group)), np.flatnonzero(np.diff(turns)) + 1):
+        n = after[rows]
+        a = np.repeat(rows, n)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+        near = np.bitwise_count(codes[a] ^ codes[b]).sum(axis=1) <= MOST_BITS
+        near &= (group[a, 1] == group[a, 2]) | (block[a] != block[b])
+        a, b = a[near], b[near]
+        differ, here = parts[a] ^ parts[b], part[a]
+        first = (np.bitwise_count(differ) <= 2).argmax(axis=1) == here
+        a, b, bits, here = a[first], b[first], differ[first, here[first]], here[first]
+        lowest = bits & (~bits + np.uint16(1))
+        halfway = np.minimum(parts[a, here] ^ lowest, parts[b, here] ^ lowest) == value[a]
+        yield a[halfway], b[halfway]
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, pairs in _groups(batches):
-        yield from table.filter(pa.array(pairs.any(axis=1))).combine_chunks().to_batches()
+    """The rows that are to be compared with another at their table entry."""
+    for table in whole_groups(batches, ["key", "x", "y"], 20_000):
+        some = np.zeros(len(table), bool)
+        for a, b in _pairs(table):
+            some[a] = some[b] = True
+        yield from table.filter(pa.array(some)).combine_chunks().to_batches()
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each vector how many others it is linked with here (copies counted), and the smallest
     vector that it reaches over these links."""
-    for table, pairs in _groups(batches):
-        vectors = _units(table["embedding"])
-        linked = pairs & (vectors @ vectors.T >= LEAST)
-        ids = table["id"].to_numpy()
-        root = ids.copy()
-        while True:
-            lower = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-            if (lower == root).all():
-                break
-            root = lower
-        some = linked.any(axis=1)
-        columns = [ids[some], root[some], (linked @ table["copies"].to_numpy())[some]]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["id", "root", "links"])
+    for table in whole_groups(batches, ["key", "x", "y"], 20_000):
+        vectors, links = _units(table["embedding"]), []
+        for a, b in _pairs(table):
+            for k in range(0, len(a), VECTOR_PAIRS):
+                x, y = a[k : k + VECTOR_PAIRS], b[k : k + VECTOR_PAIRS]
+                linked = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= LEAST
+                links.append(np.stack([x[linked], y[linked]]))
+        a, b = np.hstack([*links, np.zeros((2, 0), np.int64)])
+        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
+        count, root = np.zeros(len(ids), np.int64), ids.copy()
+        np.add.at(count, a, copies[b])
+        np.add.at(count, b, copies[a])
+        while (root[a] != root[b]).any():
+            lower = np.minimum(root[a], root[b])
+            np.minimum.at(root, a, lower)
+            np.minimum.at(root, b, lower)
+        some = count > 0
+        yield pa.RecordBatch.from_arrays([pa.array(x[some], pa.int64()) for x in (ids, root, count)], ["id", "root", "links"])
 
 
 def near_vectors(vectors: DataFrame) -> DataFrame:
@@ -125,22 +134,25 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     named = stored(fit.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")).select("*", *names), "vectors")
     classes = stored(named.groupBy("h1", "h2").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.min_by("embedding", "vec_id").alias("embedding")), "classes")
     sample = classes.select("embedding").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()
-    rotation = learn_rotation(_units(sample["embedding"])) if sample.num_rows else None
+    rotations = [learn_rotation(_units(sample["embedding"]), seed=r) for r in range(ROTATIONS)] if sample.num_rows else []
+    both = [f"code{r}" for r in range(ROTATIONS)]
+    of_codes = ", ".join(f"{c} long" for c in both)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.uint64(1) << np.arange(PARTS * PART_BITS, dtype=np.uint64)
         for batch in batches:
             if batch.num_rows:
-                codes = ((_units(batch.column("embedding")) @ rotation > 0) * places).sum(axis=1, dtype=np.uint64)
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(codes.view(np.int64))], ["id", "code"])
+                units = _units(batch.column("embedding"))
+                codes = [((units @ rotation > 0) * places).sum(axis=1, dtype=np.uint64).view(np.int64) for rotation in rotations]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, codes)], ["id", *both])
 
-    codes = classes.select("id", "embedding").mapInArrow(encode, "id long, code long")
+    codes = classes.select("id", "embedding").mapInArrow(encode, f"id long, {of_codes}")
     flips = F.array(*[*[F.lit(x).cast("long") for x in (0, *(1 << k for k in range(PART_BITS)))]])
-    values = F.array(*[F.shiftrightunsigned("code", k * PART_BITS).bitwiseAND(F.lit(2**PART_BITS - 1)) for k in range(PARTS)])
+    values = F.array(*[F.shiftrightunsigned(c, k * PART_BITS).bitwiseAND(F.lit(2**PART_BITS - 1)) for c in both for k in range(PARTS)])
     entries = stored(
-        codes.select("id", "code", F.posexplode(values).alias("part", "value"))
-        .select("id", "code", "part", "value", F.explode(flips).alias("flip"))
-        .select("id", "code", (F.col("part") * 2**PART_BITS + F.col("value").bitwiseXOR(F.col("flip"))).cast("long").alias("key")),
+        codes.select("id", *both, F.posexplode(values).alias("part", "value"))
+        .select("id", *both, "part", "value", F.explode(flips).alias("flip"))
+        .select("id", *both, (F.col("part") * 2**PART_BITS + F.col("value").bitwiseXOR(F.col("flip"))).cast("long").alias("key")),
         "entries",
     )
     blocks = entries.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -149,11 +161,11 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     placed = (
         entries.join(blocks, "key")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        .select("id", "code", "key", "block", others)
-        .select("id", "code", "key", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+        .select("id", *both, "key", "block", others)
+        .select("id", *both, "key", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
     )
     group = ["key", "x", "y"]
-    row = "id long, code long, key long, block long, x long, y long"
+    row = f"id long, {of_codes}, key long, block long, x long, y long"
     met = stored(placed.repartition(*group).sortWithinPartitions(*group).mapInArrow(_candidates, row), "candidates")
     compared = stored(
         met.join(classes.select("id", "copies", "embedding"), "id").repartition(*group).sortWithinPartitions(*group).mapInArrow(_compare, "id long, root long, links long"),

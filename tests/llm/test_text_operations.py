@@ -237,6 +237,19 @@ def test_near_vectors_equal_brute_force(spark):
     assert out[60]["component_id"] == out[80]["component_id"] == 0
 
 
+def test_near_vectors_find_pairs_that_are_just_similar_enough(spark):
+    draw = np.random.default_rng(8)
+    left, other = draw.normal(size=(2, 4000, 64))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    other -= (other * left).sum(axis=1, keepdims=True) * left
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = draw.uniform(0.9001, 0.92, size=(4000, 1))
+    rows = np.vstack([left, cosine * left + np.sqrt(1 - cosine**2) * other])
+    made = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    out = near_vectors.near_vectors(made).filter("n_links = 1 and component_id = vec_id % 4000").count()
+    assert out >= 0.998 * len(rows)
+
+
 def test_empty_tables(docs):
     none = docs.filter("false")
     results = [near_text.near_duplicates(none), packing.pack(none), mixing.mix(none), site_lines.drop_site_boilerplate(none), secrets.find_secrets(none), repeated_passages.drop_repeated_passages(none), fingerprints.with_next_document(none)]
