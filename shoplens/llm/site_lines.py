@@ -49,7 +49,7 @@ def drop_site_boilerplate(
 ) -> DataFrame:
     """All rows, with boilerplate lines taken out of ``text`` and the number taken in ``n_dropped``.
 
-    A page that consists of nothing else keeps its text. Null and empty texts stay as they are.
+    A page that consists of nothing else stays with an empty text. Null and empty texts stay as they are.
     A column ``n_chars`` is set to the new length; all other columns are untouched. Lines are
     compared by a 64-bit hash within their site.
     """
@@ -57,7 +57,7 @@ def drop_site_boilerplate(
     drop, kept, of = (free_name(docs, x) for x in ("site_lines", "kept_lines", "of_site"))
     lines = F.split(text, "\n")
     kept_lines = F.filter(lines, lambda x: ~F.array_contains(F.col(drop), F.xxhash64(x)))
-    changed = F.exists(kept, lambda x: F.trim(x) != "") & (F.size(kept) < F.size(lines))
+    changed = F.size(kept) < F.size(lines)
     # Without boilerplate on the site there is nothing to split.
     joined = docs.join(
         boilerplate.select(F.col("site").alias(of), F.col("lines").alias(drop)), F.col(site).eqNullSafe(F.col(of)), "left"
