@@ -4,13 +4,15 @@ Every five-word sequence of a text votes, as often as it occurs, on each bit of
 with the bits of its own hash; the majority decides (SimHash). The share of equal bits then
 estimates the cosine between the texts' sequence counts.
 
-Fingerprints within 3 bits of each other agree in at least one of four blocks of 32 bits. Four
-tables, each led by another block, therefore find all such pairs.
+Fingerprints within 7 bits of each other agree in at least two of nine blocks. There is a table
+for every two blocks, led by these, so the tables together find all such pairs. Seven bits stand
+for a cosine of 0.985, or about one changed word in 500.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.shared import WORD, documents, stored
 
 BITS = 128
-RADIUS = 3
+RADIUS = 7
 # Documents in one range of ids, about, when neighbours are looked up.
 RANGE_ROWS = 2_000
 COARSE = 200
@@ -78,19 +80,30 @@ def likeness(bits: Column) -> Column:
     return F.greatest(F.cos(bits * (math.pi / BITS)), F.lit(0.0))
 
 
+def table_masks(radius: int) -> list[tuple[int, int]]:
+    """For each table the bits that lead it, as masks of ``high`` and ``low``.
+
+    With two blocks more than bits that may differ, two blocks are always equal.
+    """
+    cuts = [i * BITS // (radius + 2) for i in range(radius + 3)]
+    blocks = [(1 << end) - (1 << start) for start, end in zip(cuts, cuts[1:])]
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    return [(signed((a | b) >> 64), signed((a | b) & ((1 << 64) - 1))) for a, b in combinations(blocks, 2)]
+
+
 def close_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """All pairs of different fingerprints (``high``, ``low``) that differ in at most ``radius`` (up to 3) bits.
+    """All pairs of different fingerprints (``high``, ``low``) that differ in at most ``radius`` bits.
 
     Returns ``a_high``, ``a_low``, ``b_high``, ``b_low``, each pair once. Documents with equal
     fingerprints are one fingerprint here, however many they are.
     """
-    blocks = [F.shiftrightunsigned("high", 32), F.col("high").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned("low", 32), F.col("low").bitwiseAND(F.lit((1 << 32) - 1))]
-    tables = prints.select("high", "low").distinct().select("high", "low", F.posexplode(F.array(*blocks)).alias("table", "block"))
-    sides = [tables.select("table", "block", F.col("high").alias(f"{x}_high"), F.col("low").alias(f"{x}_low")) for x in "ab"]
+    leads = [F.xxhash64(F.lit(i), F.col("high").bitwiseAND(F.lit(h)), F.col("low").bitwiseAND(F.lit(l))) for i, (h, l) in enumerate(table_masks(radius))]
+    tables = prints.select("high", "low").distinct().select("high", "low", F.explode(F.array(*leads)).alias("lead"))
+    sides = [tables.select("lead", F.col("high").alias(f"{x}_high"), F.col("low").alias(f"{x}_low")) for x in "ab"]
     ordered = (F.col("a_high") < F.col("b_high")) | (F.col("a_high") == F.col("b_high")) & (F.col("a_low") < F.col("b_low"))
     near = distance("a_high", "a_low", "b_high", "b_low") <= radius
     left, right = sides[0].alias("a"), sides[1].alias("b")
-    met = left.join(right, (F.col("a.table") == F.col("b.table")) & (F.col("a.block") == F.col("b.block")) & ordered & near)
+    met = left.join(right, (F.col("a.lead") == F.col("b.lead")) & ordered & near)
     return met.select("a_high", "a_low", "b_high", "b_low").distinct()
 
 
@@ -130,19 +143,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, and how they tell an edited text from an unrelated one.
 
     The edited text has its second half replaced by the beginning of the next document.
-    ``n_near`` counts the other fingerprints within 3 bits.
+    ``n_near`` counts the other fingerprints within 7 bits. A document without an id has no next one.
     """
     size, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"), F.substring(F.col("next_text"), F.lit(1), half))
     both = (
         with_next_document(documents(spark, folder))
-        .withColumn("edited", edited)
-        .select("doc_id", "next_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.posexplode(F.array("text", "edited")).alias("is_edited", "text"))
+        .withColumns({"edited": edited, "row": F.monotonically_increasing_id()})
+        .select("row", "doc_id", "next_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.posexplode(F.array("text", "edited")).alias("is_edited", "text"))
     )
     prints = stored(with_fingerprint(both), "fingerprints")
     own = prints.filter("is_edited = 0").drop("is_edited")
-    changed = prints.filter("is_edited = 1").select(F.col("doc_id").alias("e_id"), F.col("high").alias("e_high"), F.col("low").alias("e_low"))
-    after = own.select(F.col("doc_id").alias("n_id"), F.col("high").alias("n_high"), F.col("low").alias("n_low"))
+    changed = prints.filter("is_edited = 1").select(F.col("row").alias("e_row"), F.col("high").alias("e_high"), F.col("low").alias("e_low"))
+    after = own.select(F.col("doc_id").alias("n_id"), F.col("high").alias("n_high"), F.col("low").alias("n_low")).dropDuplicates(["n_id"])
     pairs = close_fingerprints(own)
     near = (
         pairs.select(F.explode(F.array(F.struct(F.col("a_high").alias("high"), F.col("a_low").alias("low")), F.struct(F.col("b_high").alias("high"), F.col("b_low").alias("low")))).alias("p"))
@@ -151,7 +164,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     )
     written = lambda high, low: F.lower(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
     return (
-        own.join(changed, F.col("doc_id") == F.col("e_id"))
+        own.join(changed, F.col("row") == F.col("e_row"))
         .join(after, F.col("next_id") == F.col("n_id"), "left")
         .join(near, ["high", "low"], "left")
         .select(

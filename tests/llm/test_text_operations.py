@@ -143,17 +143,23 @@ def test_fingerprints(spark, docs):
     draw = random.Random(2)
     made = [(draw.getrandbits(63), draw.getrandbits(63)) for _ in range(40)]
     made += [(a ^ (1 << draw.randrange(63)), b ^ (1 << draw.randrange(63)) ^ (1 << draw.randrange(63))) for a, b in made]
+    for a, b in made[:40]:
+        both = a << 64 | b
+        for bit in draw.sample([x for x in range(127) if x != 63], draw.randint(4, 9)):
+            both ^= 1 << bit
+        made.append((both >> 64, both & (1 << 64) - 1))
     found = fingerprints.close_fingerprints(spark.createDataFrame(made, "high long, low long")).collect()
-    want = {tuple(sorted((a, b))) for a in made for b in made if a != b and (a[0] ^ b[0]).bit_count() + (a[1] ^ b[1]).bit_count() <= 3}
+    want = {tuple(sorted((a, b))) for a in made for b in made if a != b and (a[0] ^ b[0]).bit_count() + (a[1] ^ b[1]).bit_count() <= 7}
     assert {tuple(sorted((tuple(r)[:2], tuple(r)[2:]))) for r in found} == want
 
 
 def test_site_lines(spark):
     rows = [(i, f"Home | About\nStory {i} of this site\n\nMore {i}", "a") for i in range(20)]
-    rows += [(20 + i, "Copied page\nwith two lines", "a") for i in range(9)] + [(40, None, "a"), (41, "", None), (42, "Home | About\nalone", "b")]
+    rows += [(20 + i, "Copied page\nwith two lines", "a") for i in range(9)] + [(40, None, "a"), (41, "", None), (42, "Home | About\nalone", "b"), (43, "Home | About", "a")]
     out = {r["doc_id"]: r for r in site_lines.drop_site_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert out[3]["text"] == "Story 3 of this site\n\nMore 3" and out[3]["n_dropped"] == 1
     assert out[25]["text"] == "Copied page\nwith two lines" and out[40]["text"] is None and out[42]["text"] == "Home | About\nalone"
+    assert out[43]["text"] == "" and out[43]["n_dropped"] == 1
 
 
 def test_mix_meets_targets(spark):
