@@ -102,7 +102,8 @@ def close_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     sides = [tables.select("lead", F.col("high").alias(f"{x}_high"), F.col("low").alias(f"{x}_low")) for x in "ab"]
     ordered = (F.col("a_high") < F.col("b_high")) | (F.col("a_high") == F.col("b_high")) & (F.col("a_low") < F.col("b_low"))
     near = distance("a_high", "a_low", "b_high", "b_low") <= radius
-    left, right = sides[0].alias("a"), sides[1].alias("b")
+    # The planner takes the tables for as small as the fingerprints that they repeat, and would broadcast them.
+    left, right = sides[0].alias("a").hint("merge"), sides[1].alias("b")
     met = left.join(right, (F.col("a.lead") == F.col("b.lead")) & ordered & near)
     return met.select("a_high", "a_low", "b_high", "b_low").distinct()
 
@@ -134,7 +135,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     down = Window.partitionBy("range").orderBy(F.desc("doc_id"), "text")
     return (
         placed.withColumns({"next_id": F.lead("doc_id").over(down), "next_text": F.lead("text").over(down)})
-        .join(edges, F.col("range") == F.col("of"), "left")
+        .join(edges.hint("merge"), F.col("range") == F.col("of"), "left")
         .select("doc_id", "text", F.coalesce("next_id", "edge_id").alias("next_id"), F.coalesce("next_text", "edge_text", F.lit("")).alias("next_text"))
     )
 

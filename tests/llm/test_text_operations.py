@@ -153,6 +153,12 @@ def test_fingerprints(spark, docs):
     assert {tuple(sorted((tuple(r)[:2], tuple(r)[2:]))) for r in found} == want
 
 
+def test_fingerprint_tables_stay_on_executors(spark):
+    pairs = fingerprints.close_fingerprints(spark.createDataFrame([(1, 1), (1, 3)], "high long, low long"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [(1, 1, 1, 3)]
+
+
 def test_site_lines(spark):
     rows = [(i, f"Home | About\nStory {i} of this site\n\nMore {i}", "a") for i in range(20)]
     rows += [(20 + i, "Copied page\nwith two lines", "a") for i in range(9)] + [(40, None, "a"), (41, "", None), (42, "Home | About\nalone", "b"), (43, "Home | About", "a")]
