@@ -46,13 +46,10 @@ def cut_before_end(t: ShopTables, days: int = SCORED_DAYS) -> Column:
     return single_value(t.sessions.agg(F.max("created_at") - F.make_dt_interval(F.lit(days))))
 
 
-def learn_propensity(t: ShopTables, cut: Column, days: int = LEARNED_DAYS) -> PipelineModel:
-    """A logistic regression of whether sessions of the given days before ``cut`` led to an order.
+def kinds_of_visits(t: ShopTables, cut: Column, days: int = LEARNED_DAYS) -> DataFrame:
+    """Sessions of the given days before ``cut`` by their traits and whether they led to an order, with their number.
 
-    Rows of all three tables created from ``cut`` on are left out. Sessions that are alike are counted
-    first, so the regression works on their distinct kinds, which grow with campaigns and pages and
-    not with traffic. One visit of either outcome without any trait is added, so that there is
-    always something to learn from.
+    One visit of either outcome without any trait is added, so that there is always something to learn from.
     """
     past = F.col("created_at") < cut
     recent = t.sessions.filter(past & (F.col("created_at") >= cut - F.make_dt_interval(F.lit(days))))
@@ -63,8 +60,19 @@ def learn_propensity(t: ShopTables, cut: Column, days: int = LEARNED_DAYS) -> Pi
         .agg(F.count(F.lit(1)).cast("double").alias("visits"))
     )
     prior = t.spark.range(2).select(*[F.lit("none").alias(c) for c in TRAITS], F.col("id").cast("double").alias("label"), F.lit(1.0).alias("visits"))
-    # In one fixed order, so that sums of doubles come out the same each time.
-    counted = kinds.unionByName(prior).coalesce(1).sortWithinPartitions(*TRAITS, "label").persist()
+    # In one fixed order, so that sums of doubles come out the same each time. The counts are shuffled
+    # once more, as one task that coalesces them would hold the memory of all that counted.
+    return kinds.unionByName(prior).repartition(1).sortWithinPartitions(*TRAITS, "label", F.desc("visits"))
+
+
+def learn_propensity(t: ShopTables, cut: Column, days: int = LEARNED_DAYS) -> PipelineModel:
+    """A logistic regression of whether sessions of the given days before ``cut`` led to an order.
+
+    Rows of all three tables created from ``cut`` on are left out. Sessions that are alike are counted
+    first, so the regression works on their distinct kinds, which grow with campaigns and pages and
+    not with traffic.
+    """
+    counted = kinds_of_visits(t, cut, days).persist()
     numbers, flags = [f"{c}_number" for c in TRAITS], [f"{c}_flags" for c in TRAITS]
     steps = [
         StringIndexer(inputCols=list(TRAITS), outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),

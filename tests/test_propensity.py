@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from shoplens.plans.propensity import KEY, cut_before_end, learn_propensity, score_visits
+from shoplens.plans.propensity import KEY, cut_before_end, kinds_of_visits, learn_propensity, score_visits
 from shoplens.sources.tables import SCHEMAS, ShopTables, shop_tables
 
 
@@ -48,6 +48,13 @@ def test_buyers_score_higher(learned):
     assert mean[True] > mean[False]
 
 
+def test_visits_are_counted_side_by_side(learned):
+    t, cut, _ = learned
+    kinds = kinds_of_visits(t, cut)
+    assert "Coalesce 1" not in kinds._jdf.queryExecution().executedPlan().toString()
+    assert kinds.rdd.getNumPartitions() == 1
+
+
 def test_no_visits_at_all(spark):
     empty = ShopTables(spark, lambda name: spark.createDataFrame([], SCHEMAS[name]))
     cut = cut_before_end(empty)
