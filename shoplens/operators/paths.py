@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from shoplens.operators.sequences import hour_number
 
 BATCH_ROWS = 200_000
+# Pageviews that one task sorts, about.
+TASK_ROWS = 500_000
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -102,10 +104,11 @@ def steps_in_order(pageviews: DataFrame, pages: Sequence[Sequence[str]]) -> Data
         step.cast("int").alias("step"),
     )
     order = ("at", "view")
-    spread = views.repartition("session", "hour").dropDuplicates(["session", "hour", "view"]).sortWithinPartitions("session", "hour", *order)
+    tasks = max(pageviews.sparkSession.sparkContext.defaultParallelism, pageviews.count() // TASK_ROWS + 1)
+    spread = views.repartition(tasks, "session", "hour").dropDuplicates(["session", "hour", "view"]).sortWithinPartitions("session", "hour", *order)
     thin = spread.mapInArrow(_thinned(steps), "session long, at timestamp_ntz, view long, step int")
     return (
-        thin.repartition("session")
+        thin.repartition(tasks, "session")
         .sortWithinPartitions("session", *order)
         .mapInArrow(_progress(steps), "session long, seconds array<double>")
         .withColumnRenamed("session", "website_session_id")

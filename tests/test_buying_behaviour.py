@@ -14,7 +14,7 @@ import pytest
 from oracle import duck
 
 from shoplens import jobs
-from shoplens.operators import bootstrap
+from shoplens.operators import bootstrap, paths
 from shoplens.operators.baskets import association_rules
 from shoplens.operators.change_points import best_periods, steady_periods
 from shoplens.operators.paths import steps_in_order
@@ -95,6 +95,14 @@ def test_steps_count_in_order_only(spark):
     assert found == {s: in_order([r[1:] for r in rows if r[0] == s]) for s in range(1, 150)}
 
 
+def test_more_views_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(paths, "TASK_ROWS", 10)
+    views = spark.range(1000).selectExpr("id as website_pageview_id", "timestamp_ntz'2014-01-06 10:00:00' as created_at", "id % 300 as website_session_id", "'/products' as pageview_url")
+    found = steps_in_order(views, PAGES)
+    assert found.rdd.getNumPartitions() == 101
+    assert found.count() == 300
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_ordered_funnel_narrows(spark, data_root, tables):
     rows = jobs.ordered_funnel(spark, f"{data_root}/{tables}").collect()
