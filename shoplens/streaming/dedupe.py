@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "bucket"
+PART = "part"
+
+# Rows that one task compares with what is stored, about.
+TASK_ROWS = 250_000
+# Rows of a range that go to a task together, at most about. Small parts spread evenly over the tasks.
+PART_ROWS = 30_000
 
 
 def id_range(key: str, ids: int) -> Column:
@@ -20,6 +26,21 @@ def id_range(key: str, ids: int) -> Column:
     return F.floor(F.col(key) / F.lit(ids)).cast("long")
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key isn't stored yet, once each; both sides have the range of their key.
+
+    The more rows there are, the more tasks share them, so that none holds more than its part. Tasks
+    get whole ranges, or large parts of them, as each writes a file for every range that it has.
+    """
+    ranges = rows.select(BUCKET).unionAll(stored.select(BUCKET)).groupBy(BUCKET).count()
+    total, largest = ranges.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // TASK_ROWS + 1)
+    part = F.pmod(F.xxhash64(key), F.lit(largest // PART_ROWS + 1))
+    new, known = [df.withColumn(PART, part).repartition(tasks, BUCKET, PART) for df in (rows, stored.select(BUCKET, key))]
+    together = [BUCKET, PART, key]
+    return new.dropDuplicates(together).join(known, together, "left_anti").drop(PART)
+
+
 class GrowingTable:
     """Rows of ``schema`` under ``path``, in folders by the columns ``by``; rows are only ever added."""
 
@@ -46,8 +67,7 @@ class DedupedTable:
         """Add the rows whose key isn't stored yet, once each. Rows without a key are left out."""
         new = rows.filter(F.col(self.key).isNotNull()).withColumn(BUCKET, id_range(self.key, self.bucket_ids))
         touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        known = self.table.rows().filter(F.col(BUCKET).isin(touched)).select(self.key)
-        self.table.add(new.dropDuplicates([self.key]).join(known, self.key, "left_anti"))
+        self.table.add(not_stored(new, self.table.rows().filter(F.col(BUCKET).isin(touched)), self.key))
 
     def read(self) -> DataFrame:
         return self.table.rows().select(*self.table.columns)

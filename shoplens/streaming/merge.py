@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.measures import MONEY_T, period_columns, rate
 from shoplens.operators.traffic import session_outcomes
-from shoplens.streaming.dedupe import BUCKET, GrowingTable, id_range
+from shoplens.streaming.dedupe import BUCKET, GrowingTable, id_range, not_stored
 
 KEY = "website_session_id"
 BATCH = "batch"
@@ -106,7 +106,9 @@ class SessionOutcomeMerger:
         touched = [r[0] for r in arrived[0].select(BUCKET).union(arrived[1].select(BUCKET)).distinct().collect()]
         near = F.col(BUCKET).isin(touched)
         old = [self._whole(table).filter(near) for table in (self._sessions, self._orders)]
-        unknown = [df.dropDuplicates([key]).join(known.select(key), key, "left_anti") for df, known, key in zip(arrived, old, (KEY, "order_id"))]
+        # An order is known by its own id, whatever session it names, so its range doesn't tell where its copies are.
+        new_orders = arrived[1].dropDuplicates(["order_id"]).join(old[1].select("order_id"), "order_id", "left_anti")
+        unknown = [not_stored(arrived[0], old[0], KEY), new_orders]
         with ThreadPoolExecutor(2) as pool:  # two independent Spark jobs
             list(pool.map(GrowingTable.add, (self._sessions, self._orders), unknown))
         new = [table.rows().filter(near & (F.col(BATCH) == batch)) for table in (self._sessions, self._orders)]

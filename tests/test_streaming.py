@@ -10,6 +10,7 @@ from oracle import assert_same_rows, duck
 from shoplens import jobs
 from shoplens.plans import report_sql
 from shoplens.sources.tables import table_path
+from shoplens.streaming import dedupe
 from shoplens.streaming import jobs as streams
 
 QUARTERLY = [
@@ -68,6 +69,18 @@ def test_streaming_quarterly_efficiency_restart(spark, data_root, work_dir):
     assert _rows(streams.quarterly_from_monthly(again.monthly()), QUARTERLY) == got
 
 
+def test_larger_batches_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 50)
+    monkeypatch.setattr(dedupe, "PART_ROWS", 10)
+    ranged = dedupe.id_range("id", 700).alias(dedupe.BUCKET)
+    arrived = spark.range(1000).select("id", ranged)
+    stored = spark.range(0, 2000, 3).select("id", ranged)
+    new = dedupe.not_stored(arrived.unionAll(arrived), stored, "id")
+    assert new.rdd.getNumPartitions() == 2667 // 50 + 1
+    assert sorted(r["id"] for r in new.collect()) == [i for i in range(1000) if i % 3]
+    assert dedupe.not_stored(arrived.limit(0), stored.limit(0), "id").count() == 0
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_streaming_page_views_one_pass(spark, data_root, work_dir, tables):
     d = f"{data_root}/{tables}"
