@@ -6,9 +6,9 @@ key (the first column) is NULL, or whose key appears on more than one distinct r
 go to a quarantine table with the reason; the rest are written as the clean table,
 whose keys are then unique and never NULL. Values are kept exactly as read.
 
-A raw table is read once. Copies are collapsed by a hash aggregate over all columns
-(partially aggregated in the map tasks, so a row delivered many times costs little),
-and conflicting keys are found by counting the distinct rows of each key in a window.
+The values of a raw table are read once. Copies are collapsed in two steps, first among
+rows that were read together, so a row delivered many times is counted by many tasks.
+Conflicting keys are found by counting the distinct rows of each key in a window.
 """
 
 from __future__ import annotations
@@ -37,18 +37,27 @@ LOAD_SUMMARY = T.StructType(
 )
 
 
+# Raw rows that one task compares, about.
+TASK_ROWS = 250_000
+
+
 def tag_rows(raw: DataFrame) -> DataFrame:
     """Each distinct row of a raw table once, with ``copies`` (times read) and ``reason``.
 
     The first column is the key. ``reason`` is NULL for a clean row, ``null key`` or
     ``conflicting key`` for a quarantined one.
     """
-    key = F.col(raw.columns[0])
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    key = raw.columns[0]
+    no_key = F.col(key).isNull()
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // TASK_ROWS + 1)
     # Rows without a key are spread by their other values, as there may be many.
-    same_key = Window.partitionBy(key, F.when(key.isNull(), F.xxhash64(*raw.columns)))
-    reason = F.when(key.isNull(), "null key").when(F.count(F.lit(1)).over(same_key) > 1, "conflicting key")
-    return distinct.withColumn("reason", reason)
+    same_key = [key, "_spread"]
+    dealt = raw.withColumns({"_spread": F.when(no_key, F.xxhash64(*raw.columns)), "_read_in": F.spark_partition_id()})
+    counted = dealt.repartition(tasks, *same_key, "_read_in").groupBy(*dealt.columns).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = counted.repartition(tasks, *same_key).groupBy(*raw.columns, "_spread").agg(F.sum("copies").alias("copies"))
+    conflicting = F.count(F.lit(1)).over(Window.partitionBy(*same_key)) > 1
+    reason = F.when(no_key, "null key").when(conflicting, "conflicting key")
+    return distinct.withColumn("reason", reason).drop("_spread")
 
 
 def _clean(tagged: DataFrame, cols: list[str]) -> DataFrame:

@@ -66,6 +66,15 @@ def test_null_repeated_and_conflicting_keys(spark, work_dir):
     }
 
 
+def test_larger_tables_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(load, "TASK_ROWS", 50)
+    # Made-up rows: 500 ids twice each, and one more row delivered 1,000 times.
+    raw = spark.range(1000).selectExpr("id % 500 as id", "'a' as name").unionAll(spark.range(1000).selectExpr("-1L as id", "'b' as name"))
+    tagged = load.tag_rows(raw)
+    assert tagged.rdd.getNumPartitions() == 2000 // 50 + 1
+    assert {tuple(r) for r in tagged.collect()} == {(i, "a", 2, None) for i in range(500)} | {(-1, "b", 1000, None)}
+
+
 def test_schema_mismatch_fails(spark, data_root, work_dir):
     src = os.path.join(data_root, "sf0.001", "products.parquet")
     bad = os.path.join(work_dir, "products.parquet")
