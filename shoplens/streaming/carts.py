streaming_abandoned_carts: combine each session's facts once, without sorting

Symptom: With 19 million sessions and 51 million pageviews in a batch, tasks spilled 3,906 MB to disk (22.9 GB in memory), and one held up to 1,191 MB.
Evidence: Spark sorted all rows of a batch to find each session's latest product page, joined them to the stored visits three times over, and kept the whole batch in the memory that the sorts needed.
Fix: Facts are combined by hash as plain numbers, once per batch; only visits stored by earlier batches are joined to them. What is read again waits on disk, and tasks write whole id ranges.
Effect: at 1 GB of input CPU 1209 -> 737 s, shuffle 2.50 -> 1.49 GB, spill 0.35 -> 0.00 GB, read 114.65 -> 18.67 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 839 -> 268 MB; at 6 GB of input CPU 4692 -> 2508 s, shuffle 21.10 -> 11.42 GB, spill 18.16 -> 0.00 GB, read 300.13 -> 89.07 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 1309 -> 537 MB; with hot keys, at 1 GB of input CPU 1092 -> 635 s, shuffle 2.24 -> 1.24 GB, spill 0.14 -> 0.00 GB, read 59.88 -> 13.73 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 839 -> 268 MB.

@@ -8,6 +8,7 @@ pageview delivered twice and rows in any order all leave the result as it is.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,9 @@ KEY = "website_session_id"
 # Session or user ids per stored range.
 DEFAULT_BUCKET_IDS = 1 << 22
 
+# Stands for the id of a view that has none, and comes before all others.
+NO_ID = -(1 << 63)
+
 STEPS = ("cart", "shipping", "billing")
 CART_PAGES = (CART, SHIPPING, *BILLING_PAGES, *PRODUCT_PAGES)
 
@@ -39,9 +43,21 @@ BUYERS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("or
 
 
 def _known(rows: DataFrame) -> DataFrame:
-    """All that the rows of each session say, in one row."""
-    latest = ["user_id", "step", "product", *(["bought"] if "bought" in rows.columns else [])]
-    return rows.groupBy(KEY).agg(F.min("cart_at").alias("cart_at"), *[F.max(c).alias(c) for c in latest])
+    """All that the rows of each session say, in one row.
+
+    The latest view of each product page is a column of its own until the end: Spark combines plain
+    numbers by hash, but would sort all rows to find the latest of structs with text.
+    """
+    latest = ["user_id", "step", *(["bought"] if "bought" in rows.columns else [])]
+    view, url = F.col("product.website_pageview_id"), F.col("product.pageview_url")
+    by_page = {f"view_{i}": page for i, page in enumerate(PRODUCT_PAGES)}
+    found = rows.groupBy(KEY).agg(
+        F.min("cart_at").alias("cart_at"),
+        *[F.max(c).alias(c) for c in latest],
+        *[F.max(F.when(url == page, F.coalesce(view, F.lit(NO_ID)))).alias(c) for c, page in by_page.items()],
+    )
+    seen = [F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias(PAGE.names[0]), F.lit(page).alias(PAGE.names[1]))) for c, page in by_page.items()]
+    return found.withColumn("product", F.greatest(*seen)).drop(*by_page)
 
 
 def _last_orders(rows: DataFrame) -> DataFrame:
@@ -66,12 +82,14 @@ class AbandonedCarts:
         self._carts = GrowingTable(spark, f"{folder}/carts", CARTS, [BUCKET])
 
     def _add(self, table: GrowingTable, rows: DataFrame, key: str) -> None:
-        table.add(rows.withColumn(BUCKET, id_range(key, self.bucket_ids)))
+        # Whole ranges go to a task together, as each task writes a file for every range that it has.
+        table.add(rows.withColumn(BUCKET, id_range(key, self.bucket_ids)).hint("rebalance", BUCKET))
 
     def _near(self, table: GrowingTable, keys: DataFrame, key: str) -> DataFrame:
-        """The stored rows of these keys."""
+        """The rows of these keys that are stored by now."""
         ranges = [r[0] for r in keys.select(id_range(key, self.bucket_ids)).distinct().collect()]
-        return keep_keys(table.rows().filter(F.col(BUCKET).isin(ranges)).drop(BUCKET), keys, key)
+        stored = table.rows().filter(F.col(BUCKET).isin(ranges)).drop(BUCKET)
+        return stored.limit(0) if stored.isEmpty() else keep_keys(stored, keys, key)
 
     def merge(self, sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> None:
         """Take in one batch of rows of the three tables; any of them may be empty."""
@@ -83,19 +101,25 @@ class AbandonedCarts:
             step.alias("step"),
             F.when(url.isin(*PRODUCT_PAGES), F.struct("website_pageview_id", "pageview_url")).alias("product"),
         )
-        arrived = _known(sessions.select(KEY, "user_id").unionByName(seen, allowMissingColumns=True))
+        # These rows, and the carts among them, are read several times. They wait on disk, as joins need the memory.
+        arrived = _known(sessions.select(KEY, "user_id").unionByName(seen, allowMissingColumns=True)).persist(StorageLevel.DISK_ONLY)
         ordered = _last_orders(orders.select("user_id", F.col("created_at").alias("ordered_at")))
-        self._add(self._visits, arrived, KEY)
-        self._add(self._buyers, ordered, "user_id")
-
         # Visits that this batch tells more about, against all orders of their visitors.
-        told = _known(self._near(self._visits, arrived, KEY)).filter("user_id is not null and cart_at is not null")
-        buyers = _last_orders(self._near(self._buyers, told, "user_id"))
-        changed = told.join(buyers, "user_id", "left").withColumn("bought", _was_bought())
-        # Carts stored earlier, against this batch's orders.
-        waiting = _known(self._near(self._carts, ordered, "user_id")).filter("not bought")
-        sold = waiting.join(ordered, "user_id").filter(_was_bought()).withColumn("bought", F.lit(True))
-        self._add(self._carts, changed.select(*CARTS.names).unionByName(sold.select(*CARTS.names)), "user_id")
+        earlier = self._near(self._visits, arrived, KEY)
+        told = _known(earlier.unionByName(arrived)).filter("user_id is not null and cart_at is not null").persist(StorageLevel.DISK_ONLY)
+        try:
+            self._add(self._buyers, ordered, "user_id")
+            buyers = _last_orders(self._near(self._buyers, told, "user_id"))
+            changed = told.join(buyers, "user_id", "left").withColumn("bought", _was_bought())
+            # Carts stored earlier, against this batch's orders.
+            waiting = _known(self._near(self._carts, ordered, "user_id")).filter("not bought")
+            sold = waiting.join(ordered, "user_id").filter(_was_bought()).withColumn("bought", F.lit(True))
+            self._add(self._carts, changed.select(*CARTS.names).unionByName(sold.select(*CARTS.names)), "user_id")
+            # Last, as Spark computes again what it keeps of a table that is written to.
+            self._add(self._visits, arrived, KEY)
+        finally:
+            told.unpersist()
+            arrived.unpersist()
 
     def read(self) -> DataFrame:
         """One row per session with a cart that its visitor hasn't bought since."""

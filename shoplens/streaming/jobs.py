@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,7 +198,7 @@ def stream_abandoned_carts(
     carts = AbandonedCarts(spark, os.path.join(state_root, "state"), bucket_ids)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch.persist(StorageLevel.DISK_ONLY)
         try:
             carts.merge(*[batch.filter(F.col(name).isNotNull()).select(f"{name}.*") for name in paths])
         finally:

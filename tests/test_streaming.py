@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -10,7 +11,7 @@ from oracle import assert_same_rows, duck
 from shoplens import jobs
 from shoplens.plans import report_sql
 from shoplens.sources.tables import table_path
-from shoplens.streaming import dedupe
+from shoplens.streaming import carts, dedupe
 from shoplens.streaming import jobs as streams
 
 QUARTERLY = [
@@ -127,3 +128,18 @@ def test_abandoned_carts_in_any_order_and_restarted(spark, data_root, work_dir):
     final = {r[0] for r in carts.read().collect()}
     assert early - final  # later orders removed carts
     assert_same_rows(carts.read(), duck(d), report_sql("streaming_abandoned_carts"))
+
+
+def test_session_facts_combine_without_sorting(spark):
+    # Made-up rows: session 1 in three parts, session 2 with a view that lacks its id, session 3 with a repeated id.
+    page = lambda number: carts.PRODUCT_PAGES[number]
+    rows = [
+        (1, 7, None, None, None), (1, None, datetime(2014, 1, 2), 0, (5, page(1))), (1, None, datetime(2014, 1, 1), 2, (4, page(0))),
+        (2, None, None, None, (None, page(0))), (3, None, None, None, (9, page(0))), (3, None, None, None, (9, page(1))), (None, 8, None, None, None),
+    ]
+    known = carts._known(spark.createDataFrame(rows, carts.VISITS))
+    found = {tuple(r) for r in known.select("website_session_id", "user_id", "cart_at", "step", "product.pageview_url").collect()}
+    last = max(page(0), page(1))
+    assert found == {(1, 7, datetime(2014, 1, 1), 2, page(1)), (2, None, None, None, page(0)), (3, None, None, None, last), (None, 8, None, None, None)}
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
