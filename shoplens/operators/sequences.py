page_transitions: shuffle the views of a session once

Symptom: For 0.07 GB of pageviews, 382 MB were written to shuffles and 667 MB read from them.
Evidence: Every session was cut into pieces, so its last views and its pairs of pages were shuffled again, and all of it was computed a second time for each page's total.
Fix: Sessions stay whole and their pairs are counted where the views lie. Only sessions of more than 10,000 views are cut; their ids, one for so many views at most, are broadcast. The counted pairs are kept in the checkpoint folder for the totals.
Effect: at 1 GB of input CPU 1019 -> 550 s, shuffle 3.99 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.90 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 772 -> 806 MB; at 6 GB of input CPU 5474 -> 2072 s, shuffle 23.97 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 5.37 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1077 -> 592 s, shuffle 3.60 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.86 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -11,12 +11,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_next(rows: DataFrame, group: str, order: str, value: str, span: int) -> DataFrame:
+def long_groups(rows: DataFrame, group: str, length: int) -> DataFrame:
+    """The groups with more than ``length`` rows.
+
+    There can be only one for so many rows of the table: with a large ``length`` they fit in a broadcast.
+    """
+    return rows.groupBy(group).count().filter(F.col("count") > length).select(group)
+
+
+def with_next(rows: DataFrame, group: str, order: str, value: str, span: int | None = None) -> DataFrame:
     """``group``, ``value`` and ``next``, the value of the group's next row by ``order``; NULL on its last.
 
     ``order`` is a whole number; rows of a group that repeat it count once. A piece holds the rows
-    of ``span`` consecutive numbers.
+    of ``span`` consecutive numbers. Without ``span`` groups stay whole: all rows of a group are then in
+    one partition, also of the result, so that it can be grouped further without a shuffle.
     """
+    if span is None:
+        whole = rows.select(group, order, value).repartition(group).dropDuplicates([group, order])
+        return whole.select(group, value, F.lead(value).over(Window.partitionBy(group).orderBy(order)).alias("next"))
     pieces = (
         rows.select(group, order, value, F.floor(F.col(order) / span).alias("piece"))
         .repartition(group, "piece")

@@ -7,23 +7,37 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.measures import MONEY_T, money_ratio, period_columns, rate
 from shoplens.operators.joins import keep_keys
-from shoplens.operators.sequences import first_that_holds, with_next, with_visits_before
+from shoplens.operators.sequences import first_that_holds, long_groups, with_next, with_visits_before
 from shoplens.plans.defaults import marketing_channels
 from shoplens.sources.tables import ShopTables
 
-# Pageview ids in one piece of a session. Only a crawler's session has more than one or two.
+# Views of a session from which on it is cut into pieces. Only a crawler's session has so many.
+LONG_SESSION = 10_000
+# Pageview ids in one piece.
 PIECE_IDS = 1 << 20
 
 
-def page_transitions(t: ShopTables, piece_ids: int = PIECE_IDS) -> DataFrame:
-    """From every page to the next one viewed in the same session, or to none: views, sessions, share."""
-    views = t.pageviews.filter(F.col("website_session_id").isNotNull())
-    steps = with_next(views, "website_session_id", "website_pageview_id", "pageview_url", piece_ids)
+def page_transitions(t: ShopTables, piece_ids: int = PIECE_IDS, long_session: int = LONG_SESSION) -> DataFrame:
+    """From every page to the next one viewed in the same session, or to none: views, sessions, share.
+
+    A session's views are shuffled once, and its pairs of pages counted where they are. Only long
+    sessions are spread over several tasks.
+    """
+    key = "website_session_id"
+    views = t.pageviews.filter(F.col(key).isNotNull())
+    long = F.broadcast(long_groups(views, key, long_session))
+    columns = (key, "website_pageview_id", "pageview_url")
+    pair = (key, F.col("pageview_url").alias("from_page"), F.col("next").alias("to_page"))
+    # A whole session's rows lie together. Marking one row of each pair takes less memory than a table of counts.
+    first = F.row_number().over(Window.partitionBy(key, "from_page", "to_page").orderBy(key)) == 1
+    whole = with_next(views.join(long, key, "left_anti"), *columns).select(*pair)
+    cut = with_next(views.join(long, key, "left_semi"), *columns, piece_ids).groupBy(*pair)
     pairs = (
-        steps.groupBy("website_session_id", F.col("pageview_url").alias("from_page"), F.col("next").alias("to_page"))
-        .agg(F.count(F.lit(1)).alias("views"))
+        whole.select("from_page", "to_page", F.lit(1).cast("long").alias("views"), first.cast("long").alias("sessions"))
+        .unionByName(cut.agg(F.count(F.lit(1)).alias("views"), F.lit(1).cast("long").alias("sessions")).drop(key))
         .groupBy("from_page", "to_page")
-        .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("sessions"))
+        .agg(F.sum("views").alias("views"), F.sum("sessions").alias("sessions"))
+        .checkpoint()  # read twice below
     )
     # Many pages can follow one page, so its total is joined rather than taken over a window.
     totals = pairs.groupBy("from_page").agg(F.sum("views").alias("all_views"))

@@ -7,12 +7,12 @@ import random
 
 import pytest
 
-from shoplens.operators.sequences import with_next, with_visits_before
+from shoplens.operators.sequences import long_groups, with_next, with_visits_before
 
 START = dt.datetime(2014, 1, 1)
 
 
-@pytest.mark.parametrize("span", [1, 3, 1000])
+@pytest.mark.parametrize("span", [1, 3, 1000, None])
 def test_next_row_across_pieces(spark, span):
     draw = random.Random(span)
     rows = [(draw.choice([1, 1, 1, 2, 3]), i, draw.choice("abc")) for i in draw.sample(range(200), 90)] + [(4, 500, "z")]
@@ -25,6 +25,15 @@ def test_next_row_across_pieces(spark, span):
     assert sorted(map(str, map(tuple, with_next(df, "grp", "id", "url", span).collect()))) == sorted(map(str, want))
 
 
+def test_whole_groups_are_shuffled_once(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 3, "a"), (1, 4, "b"), (2, None, "a"), (2, None, "a"), (2, 5, "c")], "grp int, id long, url string")
+    pairs = with_next(df, "grp", "id", "url").groupBy("grp", "url", "next").count()
+    assert {tuple(r) for r in pairs.collect()} == {(1, "a", "b", 2), (1, "b", "a", 1), (1, "b", None, 1), (2, "a", "c", 1), (2, "c", None, 1)}
+    initial = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert initial.count("Exchange ") == 1
+    assert [r[0] for r in long_groups(df, "grp", 3).collect()] == [1]
+
+
 def test_facts_before_a_row(spark):
     draw = random.Random(1)
     moment = lambda: START + dt.timedelta(minutes=10 * draw.randrange(0, 6 * 24 * 3))

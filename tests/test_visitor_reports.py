@@ -38,8 +38,8 @@ def test_page_transitions(shop):
     pages = {1: ["/home", "/home", "/cart"], 2: ["/home"], None: ["/home"]}
     views = [dict(website_session_id=s, pageview_url=p) for s, own in pages.items() for p in own]
     views = [v | dict(website_pageview_id=i, created_at=at("2014-01-01")) for i, v in enumerate(views)]
-    for piece in (1, 2, 100):
-        found = plain(visitors.page_transitions(shop(website_pageviews=views + views[:2]), piece))
+    for piece, long in ((1, 0), (2, 0), (100, 0), (1, 3), (1, visitors.LONG_SESSION)):
+        found = plain(visitors.page_transitions(shop(website_pageviews=views + views[:2]), piece, long))
         assert found == {("/home", "/home", 1, 1, 0.3333), ("/home", "/cart", 1, 1, 0.3333), ("/home", None, 1, 1, 0.3333), ("/cart", None, 1, 1, 1.0)}
 
 
